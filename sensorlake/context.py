@@ -21,6 +21,11 @@ def work_root(spark: SparkSession) -> str:
     folder: the setting must be present on the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

@@ -102,7 +102,7 @@ f AS (
     [j->'temp', j->'Temp', j->'humidity', j->'Humidity', j->'pressure', j->'Pressure'] AS vals
   FROM d WHERE obj),
 g AS (
-  SELECT *, list_bool_and(list_transform(vals, v -> v IS NULL OR json_type(v) = 'NULL'
+  SELECT *, list_bool_and(list_transform(vals, lambda v: v IS NULL OR json_type(v) = 'NULL'
           OR json_type(v) IN ('UBIGINT', 'BIGINT', 'DOUBLE')
           OR (json_type(v) = 'VARCHAR' AND regexp_full_match(v->>'$',
               '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')))) AS ok
