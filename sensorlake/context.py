@@ -58,3 +58,16 @@ def broadcast_if_at_most(df: DataFrame, known_rows: int,
                          max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` when its row count, already known, is within the bound."""
     return F.broadcast(df) if known_rows <= max_rows else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over at least ``min_partitions`` tasks (default: all cores).
+
+    Large tables arrive as many files and row groups, so on a cluster this is a
+    no-op; a table stored as one big row group would otherwise be scanned,
+    parsed and pre-aggregated by a single task.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -41,6 +41,10 @@ class HourGrid:
     def size(self) -> int:
         return self.n + 1
 
+    def bounds(self, t: Column) -> Column:
+        """Plain range test covering every hour; Parquet can skip row groups with it."""
+        return (t > F.lit(self.origin)) & (t < F.lit(self.origin + self.size * self.width))
+
     def index(self, t: Column) -> Column:
         """Hour strictly containing ``t`` (null on an edge or outside every hour)."""
         i = open_bucket_index(t, self.origin, self.width)
@@ -73,7 +77,8 @@ def hourly_means(readings: DataFrame, grid: HourGrid, value_col: str = "value",
                  time_col: str = "time") -> DataFrame:
     """Mean value of each hour of the grid, ``i, hour_start, tmp``; empty hours give null."""
     i = grid.index(F.col(time_col))
-    means = (readings.select(i.alias("i"), nan_to_null(value_col).alias("v"))
+    means = (readings.where(grid.bounds(F.col(time_col)))
+             .select(i.alias("i"), nan_to_null(value_col).alias("v"))
              .where(F.col("i").isNotNull())
              .groupBy("i").agg(F.avg("v").alias("tmp")))
     return (grid.table(readings.sparkSession).join(means, "i", "left")

@@ -27,7 +27,8 @@ def busiest_endpoint(events: DataFrame) -> str | None:
 
 def events_in_hours(events: DataFrame, grid: HourGrid) -> DataFrame:
     """Events lying strictly inside an hour of the grid, with that hour's index ``i``."""
-    return (events.withColumn("i", grid.index(F.col("timestamp")))
+    return (events.where(grid.bounds(F.col("timestamp")))
+            .withColumn("i", grid.index(F.col("timestamp")))
             .where(F.col("i").isNotNull()))
 
 

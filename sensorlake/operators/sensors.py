@@ -9,7 +9,7 @@ batch.  Arrival order is ``(msg_partition, msg_offset)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
@@ -122,24 +122,24 @@ def pair_deltas(firsts: DataFrame, devices: DataFrame,
     ``firsts`` holds one labelled row per (batch, serial).  A pair needs both
     sensors in the batch; with ``require_all_baselines`` a batch gives rows only
     when every baseline of the device table reported in it.
+
+    The input is read once: a window per batch gathers that batch's baseline
+    readings (at most the device table's baselines) next to every compared
+    sensor's row, which then expands into one row per baseline.
     """
-    base = firsts.where(F.col("role") == "baseline").select(
-        "batch", F.col("label").alias("baseline"),
-        *[F.col(m).alias(f"b_{m}") for m in MEASURES])
-    comp = firsts.where(F.col("role") == "compared").select(
-        "batch", F.col("label").alias("compared"),
-        *[F.col(m).alias(f"c_{m}") for m in MEASURES])
+    reading = F.struct(F.col("label").alias("label"),
+                       *[F.col(m).alias(m) for m in MEASURES])
+    bases = F.collect_list(F.when(F.col("role") == "baseline", reading)) \
+        .over(Window.partitionBy("batch"))
+    rows = firsts.withColumn("bases", bases).where(F.col("role") == "compared")
     if require_all_baselines:
-        n_base = devices.where(F.col("role") == "baseline").select("serial").distinct()
-        need = n_base.agg(F.count(F.lit(1)).alias("need"))
-        full = (base.groupBy("batch").agg(F.count(F.lit(1)).alias("have"))
-                .join(F.broadcast(need), F.col("have") == F.col("need"))
-                .select("batch"))
-        base = base.join(full, "batch", "left_semi")
-    pairs = base.join(comp, "batch", "inner")
-    return pairs.select("batch", "baseline", "compared",
-                        *[(F.col(f"b_{m}") - F.col(f"c_{m}")).alias(f"{m}_delta")
-                          for m in MEASURES])
+        need = (devices.where(F.col("role") == "baseline").agg(
+            F.count_distinct("serial").alias("n")).scalar())
+        rows = rows.where(F.size("bases") == need)
+    pairs = rows.select("batch", F.col("label").alias("compared"), *MEASURES,
+                        F.explode("bases").alias("b"))
+    return pairs.select("batch", F.col("b.label").alias("baseline"), "compared",
+                        *[(F.col(f"b.{m}") - F.col(m)).alias(f"{m}_delta") for m in MEASURES])
 
 
 def delta_payloads(deltas: DataFrame) -> DataFrame:

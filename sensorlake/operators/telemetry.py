@@ -82,7 +82,9 @@ def rule_flags(df: DataFrame) -> DataFrame:
     no_value = ((F.col("dbl_v").isNull() | F.isnan("dbl_v")) & F.col("long_v").isNull())
     return df.withColumns({
         "bad_time": F.coalesce(F.col("ts") < MIN_VALID_TS, F.lit(False)),
-        "bad_key": F.coalesce(F.col("key") != F.trim(F.lower(F.col("key"))), F.lit(False)),
+        "bad_key": F.coalesce(
+            F.col("key") != F.regexp_replace(F.lower(F.col("key")), r"^\s+|\s+$", ""),
+            F.lit(False)),
         "no_value": no_value,
     })
 

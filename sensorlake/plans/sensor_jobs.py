@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.context import new_run_dir
+from sensorlake.context import new_run_dir, spread
 from sensorlake.operators import sensors
 from sensorlake.sinks import DryRunTransport, deliver, write_table
 from sensorlake.sources import read_tables_dir
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_tables_dir(spark, tables_dir, "sensor_feed")
+    # JSON decoding is per-row CPU work: make sure every core takes part.
+    return spread(read_tables_dir(spark, tables_dir, "sensor_feed"))
 
 
 def _devices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,12 +65,17 @@ def sensor_pair_deltas(spark: SparkSession, tables_dir: str,
 
 def delta_payloads(spark: SparkSession, tables_dir: str, transport=None,
                    status_path: str | None = None) -> DataFrame:
-    """One flat JSON payload per batch and pair; each is posted and its status stored."""
+    """One flat JSON payload per batch and pair; each is posted and its status stored.
+
+    The payloads are stored once under ``status_path`` (a new run folder by
+    default), posted from storage and returned from storage.
+    """
     deltas = sensor_pair_deltas(spark, tables_dir, require_all_baselines=False)
-    payloads = sensors.delta_payloads(deltas)
-    status_path = status_path or new_run_dir(spark, "delta_payloads")
+    work = status_path or new_run_dir(spark, "delta_payloads")
+    write_table(sensors.delta_payloads(deltas), f"{work}/payloads")
+    payloads = spark.read.parquet(f"{work}/payloads")
     deliver(payloads, "body", ["batch", "baseline", "compared"],
-            transport or DryRunTransport(), status_path)
+            transport or DryRunTransport(), f"{work}/deliveries")
     return payloads
 
 

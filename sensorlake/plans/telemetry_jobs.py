@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.context import new_run_dir
+from sensorlake.context import new_run_dir, spread
 from sensorlake.operators import buckets, telemetry
 from sensorlake.sinks import write_jsonl, write_snapshot, write_table
 from sensorlake.sources import read_tables_dir
@@ -92,7 +92,8 @@ def telemetry_validation(spark: SparkSession, tables_dir: str,
     df = _telemetry(spark, tables_dir)
     quarantine = quarantine or new_run_dir(spark, "telemetry_quarantine")
     write_table(telemetry.broken_rows(df), quarantine)
-    return telemetry.validation_counts(df)
+    # Grouping whole rows reduces little map-side: spread it over every core.
+    return telemetry.validation_counts(spread(df))
 
 
 def approx_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +101,8 @@ def approx_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return telemetry.daily_value_quantiles(_telemetry(spark, tables_dir))
+    # Sketch updates are per-row CPU work: spread them over every core.
+    return telemetry.daily_value_quantiles(spread(_telemetry(spark, tables_dir)))
 
 
 def daily_wind_means(spark: SparkSession, tables_dir: str, key: str = "windspeedms",
@@ -144,11 +146,11 @@ FROM v GROUP BY entity_id, key, day
 
 TELEMETRY_DEDUP_SQL = "SELECT DISTINCT * FROM telemetry"
 
-TELEMETRY_VALIDATION_SQL = """
+TELEMETRY_VALIDATION_SQL = r"""
 WITH g AS (SELECT entity_id, entity_type, key, ts, dbl_v, long_v, count(*) AS c
            FROM telemetry GROUP BY ALL)
 SELECT 'bad_time' AS reason, coalesce(sum(c) FILTER (WHERE ts < 946684800000), 0)::BIGINT AS rows FROM g
-UNION ALL SELECT 'bad_key', coalesce(sum(c) FILTER (WHERE key <> trim(lower(key))), 0)::BIGINT FROM g
+UNION ALL SELECT 'bad_key', coalesce(sum(c) FILTER (WHERE key <> regexp_replace(lower(key), '^\s+|\s+$', '', 'g')), 0)::BIGINT FROM g
 UNION ALL SELECT 'no_value', coalesce(sum(c) FILTER (WHERE (dbl_v IS NULL OR isnan(dbl_v))
                                                     AND long_v IS NULL), 0)::BIGINT FROM g
 UNION ALL SELECT 'repeated', coalesce(sum(c - 1), 0)::BIGINT FROM g

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.context import new_run_dir
+from sensorlake.context import new_run_dir, spread
 from sensorlake.operators import weather
 from sensorlake.sinks import DryRunTransport, deliver, write_table
 from sensorlake.sources import read_tables_dir
@@ -14,15 +14,24 @@ FEED_COLUMNS = ["response_id", "ts", "date", "humidity", "pressure", "temp", "bo
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weather.parse_responses(read_tables_dir(spark, tables_dir, "weather_api_responses"))
+    # JSON parsing is per-row CPU work: make sure every core takes part.
+    raw = spread(read_tables_dir(spark, tables_dir, "weather_api_responses"))
+    return weather.parse_responses(raw)
 
 
 def current_weather_feed(spark: SparkSession, tables_dir: str, transport=None,
                          status_path: str | None = None) -> DataFrame:
-    """Telemetry records from stored responses; each body is posted and its status stored."""
-    records = weather.telemetry_records(_parsed(spark, tables_dir)).select(*FEED_COLUMNS)
-    status_path = status_path or new_run_dir(spark, "current_weather_feed")
-    deliver(records, "body", ["response_id"], transport or DryRunTransport(), status_path)
+    """Telemetry records from stored responses; each body is posted and its status stored.
+
+    Records are stored once under ``status_path`` (a new run folder by default),
+    posted from storage and returned from storage.
+    """
+    work = status_path or new_run_dir(spark, "current_weather_feed")
+    write_table(weather.telemetry_records(_parsed(spark, tables_dir)).select(*FEED_COLUMNS),
+                f"{work}/records")
+    records = spark.read.parquet(f"{work}/records")
+    deliver(records, "body", ["response_id"], transport or DryRunTransport(),
+            f"{work}/deliveries")
     return records
 
 
