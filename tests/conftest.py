@@ -39,13 +39,18 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_connection(folder: str):
+    """DuckDB with one view per table of ``folder``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    d = tables_dir("sf0.01")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{d}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck():
+    con = duck_connection(tables_dir("sf0.01"))
     yield con
     con.close()
 

@@ -10,7 +10,9 @@ from sensorlake.plans import stream_jobs as ST
 from sensorlake.plans import telemetry_jobs as T
 from sensorlake.plans import weather_jobs as W
 from sensorlake.plans import weather_report as R
-from tests.conftest import assert_same_rows, tables_dir
+import os
+
+from tests.conftest import assert_same_rows, duck_connection, tables_dir
 
 CASES = {
     "telemetry_series": (T.telemetry_series, T.TELEMETRY_SERIES_SQL),
@@ -65,3 +67,21 @@ def test_matches_reference_sql(spark, duck, name):
     job, sql = CASES[name]
     result = job(spark, tables_dir("sf0.01"))
     assert_same_rows(result, duck.execute(sql), rel=1e-9)
+
+
+@pytest.fixture(scope="module")
+def odd_duck():
+    folder = tables_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    con = duck_connection(folder)
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_dirty_rows(spark, odd_duck, name):
+    """The same comparison on the small tables full of nulls, repeats and odd keys."""
+    job, sql = CASES[name]
+    result = job(spark, tables_dir("odd"))
+    assert_same_rows(result, odd_duck.execute(sql), rel=1e-9)
