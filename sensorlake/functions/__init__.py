@@ -12,6 +12,7 @@ from sensorlake.functions.time import (
     epoch_seconds_to_timestamp,
     format_epoch_seconds,
     range_label,
+    to_epoch,
     utc_date_of_millis,
     utc_date_of_seconds,
     utc_wall_time,
@@ -20,6 +21,6 @@ from sensorlake.functions.time import (
 __all__ = [
     "envelope_body", "epoch_seconds_to_timestamp", "format_epoch_seconds",
     "full_iso_time", "is_decimal_text", "level_values", "month_prefix_regex",
-    "nan_to_null", "percent_label", "range_label", "starts_with_date",
+    "nan_to_null", "percent_label", "range_label", "starts_with_date", "to_epoch",
     "time_in_month", "utc_date_of_millis", "utc_date_of_seconds", "utc_wall_time",
 ]

@@ -19,6 +19,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Microseconds per unit of the integer encodings.
+_MICROS = {"s": 1_000_000, "ms": 1_000, "us": 1}
+
+
+def to_epoch(c, from_unit: str, to_unit: str) -> Column:
+    """Convert an instant between ``timestamp`` and epoch ``s``/``ms``/``us`` integers.
+
+    Converting to a coarser unit rounds down (toward the past).
+    """
+    c = _col(c)
+    micros = (F.unix_micros(c) if from_unit == "timestamp"
+              else c.cast("long") * F.lit(_MICROS[from_unit]))
+    if to_unit == "timestamp":
+        return F.timestamp_micros(micros)
+    return F.floor(micros / F.lit(_MICROS[to_unit])).cast("long")
+
+
 def epoch_seconds_to_timestamp(seconds) -> Column:
     """Epoch seconds (integer) as a ``TIMESTAMP`` instant."""
     return F.timestamp_seconds(_col(seconds))

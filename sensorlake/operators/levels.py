@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sensorlake.context import broadcast_if_at_most
 from sensorlake.functions import envelope_body, level_values, percent_label
 from sensorlake.operators.buckets import HourGrid
+from sensorlake.operators.frames import complete_cases, mask_not_below
 
 LEVELS = (0, 1, 2, 3)
 LEVEL_COLUMNS = [f"level_{k}" for k in LEVELS]
@@ -102,16 +103,12 @@ def envelopes(matrix: DataFrame, grid: HourGrid) -> DataFrame:
 
 def complete_hours(matrix: DataFrame) -> DataFrame:
     """Hours with a temperature and all four level counts."""
-    cond = F.col("tmp").isNotNull()
-    for c in LEVEL_COLUMNS:
-        cond = cond & F.col(c).isNotNull()
-    return matrix.where(cond)
+    return complete_cases(matrix, ["tmp", *LEVEL_COLUMNS])
 
 
 def mask_at_least(matrix: DataFrame, limit: float = 25) -> DataFrame:
     """Each of tmp and level_0..3 kept when below ``limit``, else null; rows kept."""
-    return matrix.withColumns({c: F.when(F.col(c) < limit, F.col(c))
-                               for c in ["tmp", *LEVEL_COLUMNS]})
+    return mask_not_below(matrix, ["tmp", *LEVEL_COLUMNS], limit)
 
 
 def scatter_points(matrix: DataFrame, limit: float = 25) -> DataFrame:

@@ -83,3 +83,12 @@ def parse_observation_documents(docs: DataFrame, id_col: str = "doc_id",
     """
     return docs.select(F.col(id_col).cast("long").alias("doc_id"),
                        F.col(body_col).alias("body")).mapInPandas(_parse_batches, PARSED_SCHEMA)
+
+
+def read_xml_documents(spark, path: str) -> DataFrame:
+    """XML files under ``path`` as documents: ``doc_id`` (hash of the file path), ``body``.
+
+    Each file is one document read whole; Spark spreads the files over tasks.
+    """
+    raw = spark.read.option("wholetext", "true").text(path)
+    return raw.select(F.xxhash64(F.input_file_name()).alias("doc_id"), F.col("value").alias("body"))
