@@ -35,3 +35,14 @@ def order_by_time(df: DataFrame, col: str, ascending: bool = True) -> DataFrame:
     """Final output order by a time column (sort only results, never inputs)."""
     c = F.col(col)
     return df.orderBy(c.asc_nulls_last() if ascending else c.desc_nulls_last())
+
+
+def with_columns_once(df: DataFrame, exprs: dict) -> DataFrame:
+    """Add columns whose expressions must be evaluated exactly once per row.
+
+    A later filter on a plain projected column is pushed below the projection
+    with the column's expression substituted into it, once per reference; for
+    a JSON parse that multiplies the most expensive step of the job.  Producing
+    the columns from a one-row generator keeps them opaque to that rewrite.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))

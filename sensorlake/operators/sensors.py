@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sensorlake import schemas
 from sensorlake.context import checked_broadcast
 from sensorlake.functions import is_decimal_text
+from sensorlake.operators.frames import with_columns_once
 
 POSITION = ["msg_partition", "msg_offset"]
 MEASURES = ["temp", "humidity", "pressure"]
@@ -42,8 +43,9 @@ def decode_messages(feed: DataFrame, value_col: str = "msg_value",
     """
     raw = F.col(value_col)
     parsed = F.from_json(raw, schemas.SENSOR_MESSAGE_TEXT).cast(schemas.SENSOR_MESSAGE_RENAMED)
-    df = feed.select(*POSITION, "msg_time", *keep,
-                     F.json_object_keys(raw).isNotNull().alias("_object"), parsed.alias("m"))
+    carried = [*POSITION, "msg_time", *keep] + ([] if value_col in keep else [value_col])
+    df = with_columns_once(feed.select(*carried),
+                           {"_object": F.json_object_keys(raw).isNotNull(), "m": parsed})
     spelled = [f"m.{name}_{case}" for name in MEASURES for case in ("lc", "uc")]
     good = F.col("_object")
     for c in spelled:
@@ -167,8 +169,10 @@ def late_messages(good: DataFrame, max_lag_seconds: int = 60) -> DataFrame:
     """Messages received more than ``max_lag_seconds`` after their device time."""
     lag = (F.floor(F.unix_micros("msg_time") / F.lit(1_000_000))
            - device_time_seconds(F.col("date"))).cast("long")
-    return (good.select(*POSITION, "serial", "msg_time", lag.alias("lag_seconds"))
-            .where(F.col("lag_seconds") > max_lag_seconds))
+    timed = with_columns_once(good.select(*POSITION, "serial", "msg_time", "date"),
+                              {"lag_seconds": lag})
+    return (timed.where(F.col("lag_seconds") > max_lag_seconds)
+            .select(*POSITION, "serial", "msg_time", "lag_seconds"))
 
 
 def hourly_device_means(good: DataFrame) -> DataFrame:
@@ -182,12 +186,13 @@ def hourly_device_means(good: DataFrame) -> DataFrame:
 
 def window_partials(good: DataFrame, width_seconds: int = 600) -> DataFrame:
     """Per serial and device-clock window: count and sums, to be merged across batches."""
-    t = device_time_seconds(F.col("date"))
-    start = F.floor(t / F.lit(width_seconds)) * F.lit(width_seconds)
+    timed = with_columns_once(good.where(F.col("serial").isNotNull()),
+                              {"_t": device_time_seconds(F.col("date"))})
+    start = F.floor(F.col("_t") / F.lit(width_seconds)) * F.lit(width_seconds)
     aggs = [F.count(F.lit(1)).alias("messages")]
     for m in MEASURES:
         aggs += [F.sum(m).alias(f"{m}_sum"), F.count(m).alias(f"{m}_n")]
-    return (good.where(F.col("serial").isNotNull() & t.isNotNull())
+    return (timed.where(F.col("_t").isNotNull())
             .groupBy("serial", start.cast("long").alias("window_s")).agg(*aggs))
 
 

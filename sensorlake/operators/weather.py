@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.functions import envelope_body, format_epoch_seconds, nan_to_null
+from sensorlake.operators.frames import with_columns_once
 
 # Local time of the sites: a fixed UTC+3, used only for the date text.
 LOCAL_OFFSET_SECONDS = 10_800
@@ -27,8 +28,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``main``.  ``city`` is ``city_id``, else the body's integer ``id``.
     """
     body = F.from_json("body", schemas.WEATHER_BODY)
-    df = responses.select("*", F.json_object_keys("body").isNotNull().alias("_object"),
-                          body.alias("b"))
+    df = with_columns_once(responses, {"_object": F.json_object_keys("body").isNotNull(),
+                                       "b": body})
     valid = F.col("_object") & F.col("b.dt").isNotNull() & F.col("b.main").isNotNull()
     return df.select(
         "response_id", "fetched_at", "city_id", "body",
