@@ -126,10 +126,11 @@ def views_contents(spark: SparkSession) -> DataFrame:
 
 
 def validation_counts(obs: DataFrame) -> DataFrame:
-    """Four rows ``(reason, rows)``: bad_time, no_value, bad_type, repeated (one shuffle)."""
-    flagged = rule_flags(obs)
-    per_row = flagged.groupBy(*OBSERVATION_COLUMNS, "bad_time", "no_value", "bad_type") \
-        .agg(F.count(F.lit(1)).alias("c"))
+    """Four rows ``(reason, rows)``: bad_time, no_value, bad_type, repeated (one shuffle).
+
+    Rules are evaluated once per distinct row after grouping, weighted by its count.
+    """
+    per_row = rule_flags(obs.groupBy(*OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("c")))
 
     def rows_if(flag):
         return F.coalesce(F.sum(F.when(F.col(flag), F.col("c"))), F.lit(0)).cast("long")

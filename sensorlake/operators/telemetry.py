@@ -92,11 +92,11 @@ def rule_flags(df: DataFrame) -> DataFrame:
 def validation_counts(df: DataFrame) -> DataFrame:
     """Four rows ``(reason, rows)``: bad_time, bad_key, no_value and repeated.
 
-    One shuffle: rows are grouped by all columns (which also gives the distinct
-    count), and the per-row rules are constant within a group.
+    One shuffle: rows are grouped by their six columns, which gives the
+    distinct count; the per-row rules depend only on those columns, so they are
+    evaluated once per distinct row after the shuffle and weighted by its count.
     """
-    per_row = rule_flags(df).groupBy(*TELEMETRY_COLUMNS, "bad_time", "bad_key", "no_value") \
-        .agg(F.count(F.lit(1)).alias("c"))
+    per_row = rule_flags(df.groupBy(*TELEMETRY_COLUMNS).agg(F.count(F.lit(1)).alias("c")))
 
     def rows_if(flag):
         return F.coalesce(F.sum(F.when(F.col(flag), F.col("c"))), F.lit(0)).cast("long")
