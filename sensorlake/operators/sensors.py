@@ -196,12 +196,17 @@ def window_partials(good: DataFrame, width_seconds: int = 600) -> DataFrame:
             .groupBy("serial", start.cast("long").alias("window_s")).agg(*aggs))
 
 
-def merge_window_partials(partials: DataFrame) -> DataFrame:
-    """Window means from any number of partial tables (sums and counts add up)."""
+def sum_window_partials(partials: DataFrame) -> DataFrame:
+    """Partial window rows added up per (serial, window); same columns as the input."""
     aggs = [F.sum("messages").cast("long").alias("messages")]
     for m in MEASURES:
-        aggs += [F.sum(f"{m}_sum").alias(f"{m}_sum"), F.sum(f"{m}_n").alias(f"{m}_n")]
-    merged = partials.groupBy("serial", "window_s").agg(*aggs)
+        aggs += [F.sum(f"{m}_sum").alias(f"{m}_sum"), F.sum(f"{m}_n").cast("long").alias(f"{m}_n")]
+    return partials.groupBy("serial", "window_s").agg(*aggs)
+
+
+def merge_window_partials(partials: DataFrame) -> DataFrame:
+    """Window means from any number of partial tables (sums and counts add up)."""
+    merged = sum_window_partials(partials)
     return merged.select("serial", F.timestamp_seconds("window_s").alias("window_start"),
                          "messages",
                          *[F.when(F.col(f"{m}_n") > 0, F.col(f"{m}_sum") / F.col(f"{m}_n"))

@@ -1,0 +1,97 @@
+"""Per-epoch partial results of a stream, compacted generation by generation.
+
+Epoch ``N`` of a stream writes its partial result to
+``parts/gen=G/epoch=N`` (``G = N // compact_every``), overwriting whatever a
+failed earlier attempt of the same epoch left there.  After the last epoch of
+generation ``G`` the log writes ``compact/gen=G``: the merge of
+``compact/gen=G-1`` and every part of ``G``.  A reader therefore touches one
+compacted table and at most ``compact_every`` part folders, however long the
+stream has been running.  ``merge`` must map partial rows to partial rows of
+the same schema (a ``min`` or a ``sum`` per key), so merging in any grouping
+gives the same result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class EpochLog:
+    def __init__(self, base: str, schema: str, merge: Callable[[DataFrame], DataFrame],
+                 compact_every: int = 100):
+        self.base = base.rstrip("/")
+        self.schema = schema
+        self.merge = merge
+        self.compact_every = compact_every
+
+    def _gen(self, epoch: int) -> int:
+        return epoch // self.compact_every
+
+    def _parts(self, gen: int) -> str:
+        return f"{self.base}/parts/gen={gen}"
+
+    def _compact(self, gen: int) -> str:
+        return f"{self.base}/compact/gen={gen}"
+
+    def _read(self, spark: SparkSession, path: str) -> DataFrame | None:
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException:
+            return None
+
+    def _columns(self, spark: SparkSession) -> list[str]:
+        return spark.createDataFrame([], self.schema).columns
+
+    def _view(self, spark: SparkSession, compact_gen: int | None, parts_gen: int,
+              before_epoch: int | None = None) -> DataFrame:
+        cols = self._columns(spark)
+        pieces = []
+        if compact_gen is not None:
+            compacted = self._read(spark, self._compact(compact_gen))
+            if compacted is not None:
+                pieces.append(compacted.select(*cols))
+        parts = self._read(spark, self._parts(parts_gen))
+        if parts is not None:
+            if before_epoch is not None:
+                parts = parts.where(F.col("epoch") < before_epoch)
+            pieces.append(parts.select(*cols))
+        if not pieces:
+            return spark.createDataFrame([], self.schema)
+        out = pieces[0]
+        for p in pieces[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def write(self, df: DataFrame, epoch: int) -> None:
+        """Store epoch ``epoch``'s partial rows; compact when it closes a generation."""
+        gen = self._gen(epoch)
+        df.write.mode("overwrite").parquet(f"{self._parts(gen)}/epoch={epoch}")
+        if (epoch + 1) % self.compact_every == 0:
+            spark = df.sparkSession
+            merged = self.merge(self.as_of(spark, epoch))
+            merged.write.mode("overwrite").parquet(self._compact(gen))
+
+    def epoch(self, spark: SparkSession, epoch: int) -> DataFrame:
+        """The partial rows written by one epoch."""
+        return spark.read.parquet(f"{self._parts(self._gen(epoch))}/epoch={epoch}")
+
+    def as_of(self, spark: SparkSession, epoch: int, include_epoch: bool = True) -> DataFrame:
+        """All partial rows up to ``epoch`` (or strictly before it)."""
+        gen = self._gen(epoch)
+        return self._view(spark, gen - 1 if gen > 0 else None, gen,
+                          None if include_epoch else epoch)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """All partial rows written so far (merge them for the result)."""
+        compacted = self._read(spark, f"{self.base}/compact")
+        last = None
+        if compacted is not None:
+            row = compacted.select(F.max("gen")).first()
+            last = None if row is None or row[0] is None else int(row[0])
+        if last is None:
+            return self._view(spark, None, 0)
+        return self._view(spark, last, last + 1)

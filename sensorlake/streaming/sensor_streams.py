@@ -10,6 +10,7 @@ from pyspark.sql.utils import AnalysisException
 from sensorlake.operators import sensors
 from sensorlake.sinks import DryRunTransport, deliver
 from sensorlake.sources import read_sensor_stream
+from sensorlake.streaming.epoch_log import EpochLog
 from sensorlake.streaming.runner import epoch_path, start
 
 VIEW_COLUMNS = ["msg_partition", "msg_offset", "serial", "date", *sensors.MEASURES]
@@ -83,7 +84,9 @@ def run_archive(spark: SparkSession, source: str, archive: str, quarantine: str,
 # --------------------------------------------------------------- comparison
 
 FIRSTS_SCHEMA = ("batch long, serial string, label string, role string, msg_partition int, "
-                 "msg_offset long, temp double, humidity double, pressure double, epoch int")
+                 "msg_offset long, temp double, humidity double, pressure double")
+# Epochs per compacted generation of a stream's partial results.
+COMPACT_EVERY = 100
 
 
 def merged_first_readings(partials: DataFrame) -> DataFrame:
@@ -99,14 +102,14 @@ def run_live_deltas(spark: SparkSession, source: str, devices: DataFrame, work_d
                     run_seconds: float | None = None, **source_options):
     """Per batch: first readings, baseline-minus-compared deltas, posted payloads.
 
-    Layout under ``work_dir``: ``firsts/epoch=N`` (partial first readings),
-    ``quarantine/epoch=N`` (malformed messages), ``deliveries/epoch=N``
+    Layout under ``work_dir``: ``firsts`` (an ``EpochLog`` of partial first
+    readings), ``quarantine/epoch=N`` (malformed messages), ``deliveries/epoch=N``
     (statuses of the payloads posted for the batches that epoch touched) and
     ``checkpoint``.
     """
     stream = read_sensor_stream(spark, source, **source_options)
     transport = transport or DryRunTransport()
-    firsts_path = f"{work_dir}/firsts"
+    firsts = _firsts_log(work_dir)
     device_rows = devices.select("serial", "label", "role")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
@@ -118,12 +121,12 @@ def run_live_deltas(spark: SparkSession, source: str, devices: DataFrame, work_d
             labelled = sensors.label_devices(good, device_rows)
             partial = sensors.first_readings(labelled, ["serial", "label", "role"],
                                              sensors.arrival_batch(batch_seconds))
-            partial.write.mode("overwrite").parquet(epoch_path(firsts_path, epoch_id))
+            firsts.write(partial, epoch_id)
         finally:
             decoded.unpersist()
         spark_ = batch.sparkSession
-        touched = spark_.read.parquet(epoch_path(firsts_path, epoch_id)).select("batch").distinct()
-        partials = spark_.read.parquet(firsts_path).join(touched, "batch", "left_semi")
+        touched = firsts.epoch(spark_, epoch_id).select("batch").distinct()
+        partials = firsts.as_of(spark_, epoch_id).join(touched, "batch", "left_semi")
         deltas = sensors.pair_deltas(merged_first_readings(partials), device_rows)
         deliver(sensors.delta_payloads(deltas), "body", ["batch", "baseline", "compared"],
                 transport, epoch_path(f"{work_dir}/deliveries", epoch_id))
@@ -131,10 +134,14 @@ def run_live_deltas(spark: SparkSession, source: str, devices: DataFrame, work_d
     return start(stream, handle, f"{work_dir}/checkpoint", "live_sensor_deltas", run_seconds)
 
 
+def _firsts_log(work_dir: str) -> EpochLog:
+    return EpochLog(f"{work_dir}/firsts", FIRSTS_SCHEMA, merged_first_readings, COMPACT_EVERY)
+
+
 def live_deltas_result(spark: SparkSession, work_dir: str, devices: DataFrame,
                        require_all_baselines: bool = False) -> DataFrame:
     """Deltas over everything the stream has committed so far."""
-    partials = _read_epochs(spark, f"{work_dir}/firsts", FIRSTS_SCHEMA)
+    partials = _firsts_log(work_dir).current(spark)
     return sensors.pair_deltas(merged_first_readings(partials),
                                devices.select("serial", "label", "role"), require_all_baselines)
 
@@ -143,7 +150,12 @@ def live_deltas_result(spark: SparkSession, work_dir: str, devices: DataFrame,
 
 WINDOW_PARTIALS_SCHEMA = ("serial string, window_s long, messages long, temp_sum double, "
                           "temp_n long, humidity_sum double, humidity_n long, "
-                          "pressure_sum double, pressure_n long, epoch int")
+                          "pressure_sum double, pressure_n long")
+
+
+def _windows_log(work_dir: str) -> EpochLog:
+    return EpochLog(f"{work_dir}/partials", WINDOW_PARTIALS_SCHEMA,
+                    sensors.sum_window_partials, COMPACT_EVERY)
 
 
 def run_event_time_windows(spark: SparkSession, source: str, work_dir: str,
@@ -156,15 +168,15 @@ def run_event_time_windows(spark: SparkSession, source: str, work_dir: str,
     """
     stream = read_sensor_stream(spark, source, **source_options)
 
+    log = _windows_log(work_dir)
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
         good = sensors.good_messages(sensors.decode_messages(batch))
-        sensors.window_partials(good, width_seconds).write.mode("overwrite").parquet(
-            epoch_path(f"{work_dir}/partials", epoch_id))
+        log.write(sensors.window_partials(good, width_seconds), epoch_id)
 
     return start(stream, handle, f"{work_dir}/checkpoint", "sensor_event_time_windows",
                  run_seconds)
 
 
 def event_time_windows_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    partials = _read_epochs(spark, f"{work_dir}/partials", WINDOW_PARTIALS_SCHEMA)
-    return sensors.merge_window_partials(partials)
+    return sensors.merge_window_partials(_windows_log(work_dir).current(spark))

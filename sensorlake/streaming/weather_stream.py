@@ -13,17 +13,18 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from sensorlake import schemas
 from sensorlake.operators import weather
 from sensorlake.sinks import DryRunTransport, deliver
 from sensorlake.sources import read_table_stream
+from sensorlake.streaming.epoch_log import EpochLog
 from sensorlake.streaming.runner import epoch_path, start
 
 PARTIAL_COLUMNS = ["city", "dt", "fetched_at", "response_id", "temp", "pressure", "humidity"]
 PARTIAL_SCHEMA = ("city long, dt long, fetched_at timestamp, response_id long, temp double, "
-                  "pressure double, humidity double, epoch int")
+                  "pressure double, humidity double")
+COMPACT_EVERY = 100
 RESULT_COLUMNS = ["city", "dt", "response_id", "ts", "date", "humidity", "pressure", "temp",
                   "body"]
 
@@ -45,7 +46,7 @@ def run_current_weather_stream(spark: SparkSession, source: str, work_dir: str,
     stream = read_table_stream(spark, source, schemas.WEATHER_API_RESPONSES,
                                max_files_per_trigger)
     transport = transport or DryRunTransport()
-    partials = f"{work_dir}/partials"
+    log = _log(work_dir)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         parsed = weather.parse_responses(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -53,13 +54,12 @@ def run_current_weather_stream(spark: SparkSession, source: str, work_dir: str,
             (parsed.where(~F.col("valid"))
              .select("response_id", "fetched_at", "city_id", "body")
              .write.mode("overwrite").parquet(epoch_path(f"{work_dir}/quarantine", epoch_id)))
-            _best(parsed.where(F.col("valid") & F.col("city").isNotNull())) \
-                .write.mode("overwrite").parquet(epoch_path(partials, epoch_id))
+            log.write(_best(parsed.where(F.col("valid") & F.col("city").isNotNull())), epoch_id)
         finally:
             parsed.unpersist()
         s = batch.sparkSession
-        mine = s.read.parquet(epoch_path(partials, epoch_id))
-        earlier = s.read.parquet(partials).where(F.col("epoch") < epoch_id)
+        mine = log.epoch(s, epoch_id)
+        earlier = log.as_of(s, epoch_id, include_epoch=False)
         new = mine.join(earlier.select("city", "dt"), ["city", "dt"], "left_anti")
         deliver(_records(new), "body", ["city", "dt"], transport,
                 epoch_path(f"{work_dir}/deliveries", epoch_id))
@@ -68,9 +68,9 @@ def run_current_weather_stream(spark: SparkSession, source: str, work_dir: str,
                  run_seconds)
 
 
+def _log(work_dir: str) -> EpochLog:
+    return EpochLog(f"{work_dir}/partials", PARTIAL_SCHEMA, _best, COMPACT_EVERY)
+
+
 def current_weather_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    try:
-        parts = spark.read.parquet(f"{work_dir}/partials")
-    except AnalysisException:
-        parts = spark.createDataFrame([], PARTIAL_SCHEMA)
-    return _records(_best(parts))
+    return _records(_best(_log(work_dir).current(spark)))

@@ -1,0 +1,28 @@
+"""The compacting epoch log gives the same merged result whatever the compaction cadence."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from sensorlake.streaming.epoch_log import EpochLog
+from tests.helpers import scratch_dir
+
+SCHEMA = "k string, v long"
+
+
+def _sum(df):
+    return df.groupBy("k").agg(F.sum("v").alias("v"))
+
+
+def test_compaction_keeps_results(spark):
+    batches = [[("a", i), ("b", 1)] for i in range(7)]
+    results = []
+    for every in (2, 3, 100):
+        log = EpochLog(scratch_dir("log-"), SCHEMA, _sum, compact_every=every)
+        for epoch, rows in enumerate(batches):
+            log.write(spark.createDataFrame(rows, SCHEMA), epoch)
+        results.append(sorted(tuple(r) for r in _sum(log.current(spark)).collect()))
+        before = sorted(tuple(r) for r in _sum(log.as_of(spark, 5, include_epoch=False))
+                        .collect())
+        assert before == [("a", sum(range(5))), ("b", 5)]
+    assert results[0] == results[1] == results[2] == [("a", 21), ("b", 7)]

@@ -59,7 +59,9 @@ class _Rows:
         return self._rows
 
 
-def test_live_deltas_restart_equals_batch(spark):
+def test_live_deltas_restart_equals_batch(spark, monkeypatch):
+    # Compact every two epochs so that the replay also crosses compactions.
+    monkeypatch.setattr(sensor_streams, "COMPACT_EVERY", 2)
     folder = _split_feed(spark, "sensor_feed", ["msg_partition", "msg_offset"])
     devices = read_tables_dir(spark, tables_dir("sf0.01"), "sensor_devices")
     staged = _stage(folder, 1)
@@ -105,7 +107,8 @@ def test_event_time_windows_equal_batch(spark):
     assert_same_rows(got, _Rows(want), rel=1e-9)
 
 
-def test_weather_stream_posts_each_observation_once(spark):
+def test_weather_stream_posts_each_observation_once(spark, monkeypatch):
+    monkeypatch.setattr(weather_stream, "COMPACT_EVERY", 2)
     # Segments in reverse call order: later polls arrive first.
     folder = _split_feed(spark, "weather_api_responses", [F.col("response_id").desc()])
     work = scratch_dir("weather-")
