@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from sensorlake.context import new_run_dir
 from sensorlake.operators import buckets, levels
-from sensorlake.sinks import DryRunTransport, append_by_name, deliver, write_snapshot
+from sensorlake.sinks import (
+    DryRunTransport, append_by_name, deliver, read_snapshot, write_snapshot,
+)
 from sensorlake.sources import read_tables_dir
 
 DEFAULT_DAY = dt.date(2017, 7, 7)
@@ -135,6 +137,11 @@ def run_level_temperature(spark: SparkSession, tables_dir: str, endpoint: str |
     return LevelTemperatureRun(stored.select(*MATRIX_COLUMNS), statuses, f"{work_dir}/snapshot")
 
 
+def scatter_points_from_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The chart job: scatter points read from a stored hourly level snapshot."""
+    return levels.scatter_points(read_snapshot(spark, snapshot))
+
+
 def hourly_level_temperature(spark: SparkSession, tables_dir: str, endpoint: str | None = None,
                              transport=None) -> DataFrame:
     return run_level_temperature(spark, tables_dir, endpoint, transport).matrix

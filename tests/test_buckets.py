@@ -164,3 +164,11 @@ def test_share_trend_fits_a_line(spark, level_folder):
     assert got[0]["hours"] == 2
     assert got[0]["slope"] == pytest.approx(slope)
     assert got[0]["intercept"] == pytest.approx(1 / 16 - slope * 15)
+
+
+def test_chart_job_reads_the_snapshot(spark, level_folder):
+    run = level_jobs.run_level_temperature(spark, level_folder, "e1")
+    assert run.statuses.count() == 3
+    from_snapshot = level_jobs.scatter_points_from_snapshot(spark, run.snapshot).collect()
+    direct = level_jobs.level_scatter_points(spark, level_folder, "e1").collect()
+    assert sorted(map(tuple, from_snapshot)) == sorted(map(tuple, direct))
