@@ -93,26 +93,34 @@ def weekly_means(series: DataFrame, origin_ms: int = WEEKLY_ORIGIN_MS,
     weeks from the origin to the series' last reading.  Readings exactly on a
     week edge count in neither week; a week without values has a null mean.
     Output: ``Device, Time frame, Datatype, Avg value`` plus ``week`` for order.
+
+    One scan: rows are aggregated per series and week (edge and pre-origin rows
+    land in a null week that only contributes the last time), then per series
+    into the last time and a map of week means, which holds at most one entry
+    per week of the time span.  The full week list is generated from ``n`` and
+    looked up in that map, so empty weeks need no join.
     """
     keys = ["entity_id", "key"]
-    weeks = (series.groupBy(*keys).agg(F.max("ts").alias("last_ts"))
-             .select(*keys, F.floor((F.col("last_ts") - F.lit(origin_ms)) / F.lit(width_ms))
-                     .alias("n"))
-             .where(F.col("n") > 0)
-             .select(*keys, F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1))
-                     .alias("week")))
     idx = open_bucket_index(F.col("ts"), origin_ms, width_ms)
-    means = (series.select(*keys, idx.alias("week"), nan_to_null("dbl_v").alias("v"))
-             .where(F.col("week").isNotNull())
-             .groupBy(*keys, "week").agg(F.avg("v").alias("avg")))
+    per_week = (series.select(*keys, "ts", idx.alias("week"), nan_to_null("dbl_v").alias("v"))
+                .groupBy(*keys, "week")
+                .agg(F.max("ts").alias("last_ts"), F.avg("v").alias("avg")))
+    entry = F.when(F.col("week").isNotNull(), F.struct(F.col("week").cast("long"), "avg"))
+    per_series = per_week.groupBy(*keys).agg(
+        F.max("last_ts").alias("last_ts"),
+        F.map_from_entries(F.collect_list(entry)).alias("means"))
+    n = F.floor((F.col("last_ts") - F.lit(origin_ms)) / F.lit(width_ms))
+    weeks = (per_series.where(n > 0)
+             .select(*keys, "means",
+                     F.explode(F.sequence(F.lit(0).cast("long"), n - 1)).alias("week")))
     start_s = (F.lit(origin_ms) + F.col("week") * F.lit(width_ms)) / 1000
     end_s = start_s + F.lit(width_ms // 1000)
     fmt = "dd.MM.yyyy HH:mm:ss"
     label = range_label(format_epoch_seconds(start_s.cast("long"), fmt),
                         format_epoch_seconds(end_s.cast("long"), fmt), "-")
-    return (weeks.join(means, keys + ["week"], "left")
-            .select(F.col("entity_id").alias("Device"), label.alias("Time frame"),
-                    F.col("key").alias("Datatype"), F.col("avg").alias("Avg value"), "week"))
+    return weeks.select(F.col("entity_id").alias("Device"), label.alias("Time frame"),
+                        F.col("key").alias("Datatype"),
+                        F.element_at("means", F.col("week")).alias("Avg value"), "week")
 
 
 def closed_daily_means(series: DataFrame, width_ms: int = DAY_MS,

@@ -188,3 +188,21 @@ SELECT entity_id, key, ts, dbl_v, long_v FROM (
          ORDER BY ts DESC, dbl_v DESC NULLS LAST, long_v DESC NULLS LAST) AS rn
   FROM telemetry) WHERE rn = 1
 """
+
+
+WEEKLY_MEANS_SQL = """
+WITH s AS (SELECT entity_id, key, (max(ts) - 1495411200000) // 604800000 AS n
+           FROM telemetry GROUP BY entity_id, key),
+w AS (SELECT s.entity_id, s.key, r.week FROM s, range(0, s.n) r(week) WHERE s.n > 0),
+m AS (SELECT entity_id, key, (ts - 1495411200000) // 604800000 AS week,
+             avg(CASE WHEN isnan(dbl_v) THEN NULL ELSE dbl_v END) AS a
+      FROM telemetry WHERE ts > 1495411200000 AND (ts - 1495411200000) % 604800000 <> 0
+      GROUP BY ALL)
+SELECT w.entity_id AS "Device",
+       strftime(make_timestamp((1495411200000 + w.week * 604800000) * 1000), '%d.%m.%Y %H:%M:%S')
+       || '-' ||
+       strftime(make_timestamp((1495411200000 + (w.week + 1) * 604800000) * 1000),
+                '%d.%m.%Y %H:%M:%S') AS "Time frame",
+       w.key AS "Datatype", m.a AS "Avg value", w.week
+FROM w LEFT JOIN m USING (entity_id, key, week)
+"""

@@ -19,6 +19,7 @@ CASES = {
     "metric_series": (T.metric_series, T.METRIC_SERIES_SQL),
     "telemetry_time_range": (T.telemetry_time_range, T.TELEMETRY_TIME_RANGE_SQL),
     "series_extent": (T.series_extent, T.SERIES_EXTENT_SQL),
+    "weekly_means": (T.weekly_report, T.WEEKLY_MEANS_SQL),
     "telemetry_daily_rollup": (T.telemetry_daily_rollup, T.TELEMETRY_DAILY_ROLLUP_SQL),
     "telemetry_dedup": (T.telemetry_dedup, T.TELEMETRY_DEDUP_SQL),
     "telemetry_validation": (T.telemetry_validation, T.TELEMETRY_VALIDATION_SQL),
