@@ -296,3 +296,82 @@ FROM level_logs WHERE date IS NOT NULL GROUP BY date, endpoint_keyhash
 LEVEL_EVENTS_ON_DATE_SQL = "SELECT * FROM level_logs WHERE date = DATE '2017-07-07'"
 
 EVENTS_ON_DATE_COUNT_SQL = "SELECT count(*) AS events FROM level_logs WHERE date = DATE '2017-07-07'"
+
+_MATRIX_SQL = _HOURS_SQL + _BUSIEST + """
+, mx AS (SELECT s, make_timestamp(s * 1000000) AS hour_start, any_value(tmp) AS tmp,
+         count(*) AS total,
+         nullif(count(*) FILTER (WHERE level = 0), 0) AS level_0,
+         nullif(count(*) FILTER (WHERE level = 1), 0) AS level_1,
+         nullif(count(*) FILTER (WHERE level = 2), 0) AS level_2,
+         nullif(count(*) FILTER (WHERE level = 3), 0) AS level_3
+         FROM ev GROUP BY s)
+"""
+
+COMPLETE_LEVEL_HOURS_SQL = _MATRIX_SQL + """
+SELECT hour_start, tmp, level_0, level_1, level_2, level_3 FROM mx
+WHERE tmp IS NOT NULL AND level_0 IS NOT NULL AND level_1 IS NOT NULL
+  AND level_2 IS NOT NULL AND level_3 IS NOT NULL
+"""
+
+MASKED_LEVEL_MATRIX_SQL = _MATRIX_SQL + """
+SELECT hour_start, CASE WHEN tmp < 25 THEN tmp END AS tmp,
+       CASE WHEN level_0 < 25 THEN level_0 END AS level_0,
+       CASE WHEN level_1 < 25 THEN level_1 END AS level_1,
+       CASE WHEN level_2 < 25 THEN level_2 END AS level_2,
+       CASE WHEN level_3 < 25 THEN level_3 END AS level_3
+FROM mx
+"""
+
+LEVEL_SCATTER_POINTS_SQL = _MATRIX_SQL + """
+, c AS (SELECT * FROM mx WHERE tmp IS NOT NULL AND level_0 IS NOT NULL AND level_1 IS NOT NULL
+        AND level_2 IS NOT NULL AND level_3 IS NOT NULL AND tmp < 25),
+p AS (SELECT hour_start, tmp, 0 AS level, level_0 AS events FROM c
+      UNION ALL SELECT hour_start, tmp, 1, level_1 FROM c
+      UNION ALL SELECT hour_start, tmp, 2, level_2 FROM c
+      UNION ALL SELECT hour_start, tmp, 3, level_3 FROM c)
+SELECT hour_start, tmp, level, events FROM p WHERE events < 25
+"""
+
+_CORR = """
+SELECT {k} AS level, count(*) AS hours,
+       CASE WHEN count(*) >= 2 AND min(tmp) < max(tmp) AND min(level_{k}) < max(level_{k})
+            THEN corr(tmp, level_{k}) END AS pearson_r
+FROM c"""
+
+LEVEL_TEMPERATURE_CORRELATION_SQL = _MATRIX_SQL + """
+, c AS (SELECT * FROM mx WHERE tmp IS NOT NULL AND level_0 IS NOT NULL
+        AND level_1 IS NOT NULL AND level_2 IS NOT NULL AND level_3 IS NOT NULL)
+""" + " UNION ALL ".join(_CORR.format(k=k) for k in range(4))
+
+_TREND = """
+SELECT {k} AS level, count(*) AS hours,
+       CASE WHEN count(*) >= 2 AND min(tmp) < max(tmp)
+            THEN regr_slope(coalesce(level_{k}, 0) / total, tmp) END AS slope,
+       CASE WHEN count(*) >= 2 AND min(tmp) < max(tmp)
+            THEN regr_intercept(coalesce(level_{k}, 0) / total, tmp) END AS intercept
+FROM t"""
+
+LEVEL_SHARE_TREND_SQL = _MATRIX_SQL + """
+, t AS (SELECT * FROM mx WHERE tmp IS NOT NULL)
+""" + " UNION ALL ".join(_TREND.format(k=k) for k in range(4))
+
+HOURLY_LEVEL_ENVELOPES_SQL = _MATRIX_SQL + """
+SELECT s * 1000 AS ts,
+       '{"ts":' || (s * 1000) || ',"values":{' || concat_ws(',',
+           CASE WHEN level_0 IS NOT NULL THEN '"type0":' || level_0 END,
+           CASE WHEN level_1 IS NOT NULL THEN '"type1":' || level_1 END,
+           CASE WHEN level_2 IS NOT NULL THEN '"type2":' || level_2 END,
+           CASE WHEN level_3 IS NOT NULL THEN '"type3":' || level_3 END) || '}}' AS body
+FROM mx
+"""
+
+ENDPOINT_HOURLY_LEVELS_SQL = _HOURS_SQL + """
+, ev AS (SELECT l.*, hourly.s, hourly.tmp FROM level_logs l JOIN hourly
+         ON l.timestamp > hourly.s AND l.timestamp < hourly.s + 3600)
+SELECT endpoint_keyhash, make_timestamp(s * 1000000) AS hour_start, any_value(tmp) AS tmp,
+       nullif(count(*) FILTER (WHERE level = 0), 0) AS level_0,
+       nullif(count(*) FILTER (WHERE level = 1), 0) AS level_1,
+       nullif(count(*) FILTER (WHERE level = 2), 0) AS level_2,
+       nullif(count(*) FILTER (WHERE level = 3), 0) AS level_3
+FROM ev GROUP BY endpoint_keyhash, s
+"""

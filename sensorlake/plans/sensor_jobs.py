@@ -162,3 +162,68 @@ SENSOR_PAIR_DELTAS_SQL = SENSOR_PAIR_DELTAS_ALL_SQL.replace(
   AND b.batch IN (SELECT batch FROM lf WHERE role = 'baseline' GROUP BY batch
                   HAVING count(*) = (SELECT count(*) FROM sensor_devices WHERE role = 'baseline'))
 """
+
+DECODE_SENSOR_MESSAGES_SQL = _DECODED_SQL + """
+SELECT f.msg_partition, f.msg_offset, f.msg_time, good.msg_offset IS NOT NULL AS good,
+       good.serial, good.date, good.temp, good.humidity, good.pressure
+FROM sensor_feed f LEFT JOIN good USING (msg_partition, msg_offset)
+"""
+
+QUARANTINE_SENSOR_MESSAGES_SQL = _DECODED_SQL + """
+SELECT f.msg_partition, f.msg_offset, f.msg_time, f.msg_value
+FROM sensor_feed f ANTI JOIN good USING (msg_partition, msg_offset)
+"""
+
+SENSOR_LATE_MESSAGES_SQL = _DECODED_SQL + """
+, timed AS (
+  SELECT *, (epoch_us(msg_time) // 1000000)
+            - (epoch(try_strptime(date, '%Y-%m-%d %H:%M:%S')) - 10800) AS lag
+  FROM good WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'))
+SELECT msg_partition, msg_offset, serial, msg_time, lag::BIGINT AS lag_seconds
+FROM timed WHERE lag > 60
+"""
+
+SENSOR_DELTA_DAILY_SUMMARY_SQL = """
+WITH d AS (""" + SENSOR_PAIR_DELTAS_ALL_SQL.strip() + """)
+SELECT DATE '1970-01-01' + CAST(floor(batch * 3600 / 86400) AS INTEGER) AS day, baseline, compared,
+       count(*) AS batches, avg(temp_delta) AS temp_delta, avg(humidity_delta) AS humidity_delta,
+       avg(pressure_delta) AS pressure_delta
+FROM d GROUP BY ALL
+"""
+
+LIVE_SENSOR_VIEW_SQL = _DECODED_SQL + """
+SELECT msg_partition, msg_offset, serial, date, temp, humidity, pressure FROM good
+"""
+
+SENSOR_FEED_ARCHIVE_SQL = _DECODED_SQL + """
+SELECT msg_partition, msg_offset, msg_time,
+       DATE '1970-01-01' + CAST(epoch_us(msg_time) // 86400000000 AS INTEGER) AS msg_date,
+       serial, date, temp, humidity, pressure
+FROM good
+"""
+
+SENSOR_EVENT_TIME_WINDOWS_SQL = _DECODED_SQL + """
+, timed AS (
+  SELECT *, epoch(try_strptime(date, '%Y-%m-%d %H:%M:%S'))::BIGINT - 10800 AS t
+  FROM good WHERE serial IS NOT NULL
+    AND regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'))
+SELECT serial, make_timestamp((t // 600) * 600 * 1000000) AS window_start, count(*) AS messages,
+       avg(temp) AS temp, avg(humidity) AS humidity, avg(pressure) AS pressure
+FROM timed WHERE t IS NOT NULL GROUP BY serial, t // 600
+"""
+
+
+def _json_number(expr: str) -> str:
+    return f"coalesce(CAST(round({expr}, 10) AS VARCHAR), 'null')"
+
+
+DELTA_PAYLOADS_SQL = """
+WITH d AS (""" + SENSOR_PAIR_DELTAS_ALL_SQL.strip() + """)
+SELECT batch, baseline, compared,
+       '{"' || baseline || 'Temp - ' || compared || '":' || """ + _json_number("temp_delta") + """
+       || ',"' || baseline || 'Humidity - ' || compared || '":' || """ + \
+    _json_number("humidity_delta") + """
+       || ',"' || baseline || 'Pressure - ' || compared || '":' || """ + \
+    _json_number("pressure_delta") + """ || '}' AS body
+FROM d
+"""

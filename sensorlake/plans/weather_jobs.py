@@ -117,3 +117,34 @@ SELECT station, make_timestamp((time // 3600) * 3600 * 1000000) AS hour_start, c
 FROM (SELECT station, time, CASE WHEN isnan(value) THEN NULL ELSE value END AS v FROM temp_readings)
 GROUP BY ALL
 """
+
+WEATHER_API_HOURLY_CITY_TEMPS_SQL = """
+WITH d AS (""" + WEATHER_RESPONSE_DEDUP_SQL.strip() + """)
+SELECT city, make_timestamp((dt // 3600) * 3600 * 1000000) AS hour_start,
+       count(*) AS observations, avg(temp) AS temp
+FROM d GROUP BY ALL
+"""
+
+_RECORD_COLUMNS = """
+       dt * 1000 AS ts,
+       strftime(make_timestamp((dt + 10800) * 1000000), '%d.%m.%Y %H:%M:%S') AS date,
+       humidity, pressure, temp,
+       '{"ts":' || (dt * 1000) || ',"values":{"date":"'
+       || strftime(make_timestamp((dt + 10800) * 1000000), '%d.%m.%Y %H:%M:%S')
+       || '","humidity":' || coalesce(CAST(humidity AS VARCHAR), 'null')
+       || ',"pressure":' || coalesce(CAST(pressure AS VARCHAR), 'null')
+       || ',"temp":' || coalesce(CAST(temp AS VARCHAR), 'null') || '}}' AS body
+"""
+
+CURRENT_WEATHER_FEED_SQL = _PARSED_SQL + """
+, valid AS (SELECT p.response_id, (p.body::JSON->>'dt')::BIGINT AS dt,
+                   TRY_CAST(p.body::JSON->>'$.main.temp' AS DOUBLE) AS temp,
+                   TRY_CAST(p.body::JSON->>'$.main.pressure' AS DOUBLE) AS pressure,
+                   TRY_CAST(p.body::JSON->>'$.main.humidity' AS DOUBLE) AS humidity
+            FROM p WHERE obj AND json_type(p.body::JSON, '$.dt') IN ('UBIGINT', 'BIGINT')
+                     AND json_type(p.body::JSON, '$.main') = 'OBJECT')
+SELECT response_id,""" + _RECORD_COLUMNS + "FROM valid"
+
+CURRENT_WEATHER_STREAM_SQL = """
+WITH d AS (""" + WEATHER_RESPONSE_DEDUP_SQL.strip() + """)
+SELECT city, dt, response_id,""" + _RECORD_COLUMNS + "FROM d"

@@ -31,6 +31,30 @@ CASES = {
     "hourly_level_shares": (L.hourly_level_shares, L.HOURLY_LEVEL_SHARES_SQL),
     "hourly_level_temperature": (L.hourly_level_temperature, L.HOURLY_LEVEL_TEMPERATURE_SQL),
     "level_tallies": (L.level_tallies, L.LEVEL_TALLIES_SQL),
+    "complete_level_hours": (L.complete_level_hours, L.COMPLETE_LEVEL_HOURS_SQL),
+    "masked_level_matrix": (L.masked_level_matrix, L.MASKED_LEVEL_MATRIX_SQL),
+    "level_scatter_points": (L.level_scatter_points, L.LEVEL_SCATTER_POINTS_SQL),
+    "level_temperature_correlation": (L.level_temperature_correlation,
+                                      L.LEVEL_TEMPERATURE_CORRELATION_SQL),
+    "level_share_trend": (L.level_share_trend, L.LEVEL_SHARE_TREND_SQL),
+    "hourly_level_envelopes": (L.hourly_level_envelopes, L.HOURLY_LEVEL_ENVELOPES_SQL),
+    "endpoint_hourly_levels": (L.endpoint_hourly_levels, L.ENDPOINT_HOURLY_LEVELS_SQL),
+    "observations_preview": (R.observations_preview, R.OBSERVATIONS_PREVIEW_SQL),
+    "decode_sensor_messages": (S.decode_sensor_messages, S.DECODE_SENSOR_MESSAGES_SQL),
+    "quarantine_sensor_messages": (S.quarantine_sensor_messages,
+                                   S.QUARANTINE_SENSOR_MESSAGES_SQL),
+    "sensor_late_messages": (S.sensor_late_messages, S.SENSOR_LATE_MESSAGES_SQL),
+    "sensor_delta_daily_summary": (S.sensor_delta_daily_summary,
+                                   S.SENSOR_DELTA_DAILY_SUMMARY_SQL),
+    "live_sensor_view": (ST.live_sensor_view, S.LIVE_SENSOR_VIEW_SQL),
+    "delta_payloads": (S.delta_payloads, S.DELTA_PAYLOADS_SQL),
+    "sensor_feed_archive": (ST.sensor_feed_archive, S.SENSOR_FEED_ARCHIVE_SQL),
+    "sensor_event_time_windows": (ST.sensor_event_time_windows,
+                                  S.SENSOR_EVENT_TIME_WINDOWS_SQL),
+    "current_weather_feed": (W.current_weather_feed, W.CURRENT_WEATHER_FEED_SQL),
+    "current_weather_stream": (ST.current_weather_stream, W.CURRENT_WEATHER_STREAM_SQL),
+    "weather_api_hourly_city_temps": (W.weather_api_hourly_city_temps,
+                                      W.WEATHER_API_HOURLY_CITY_TEMPS_SQL),
     "level_daily_tallies": (L.level_daily_tallies, L.LEVEL_DAILY_TALLIES_SQL),
     "level_events_on_date": (L.level_events_on_date, L.LEVEL_EVENTS_ON_DATE_SQL),
     "events_on_date_count": (L.events_on_date_count, L.EVENTS_ON_DATE_COUNT_SQL),
