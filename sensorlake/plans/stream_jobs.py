@@ -13,6 +13,9 @@ from sensorlake.context import new_run_dir, table_path
 from sensorlake.sources import read_tables_dir
 from sensorlake.streaming import sensor_streams, weather_stream
 
+ARCHIVE_SCHEMA = ("msg_partition int, msg_offset bigint, msg_time timestamp, serial string, "
+                  "date string, temp double, humidity double, pressure double, msg_date date")
+
 
 def live_sensor_view(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                      run_seconds: float | None = None) -> DataFrame:
@@ -32,7 +35,7 @@ def sensor_feed_archive(spark: SparkSession, tables_dir: str, work_dir: str | No
     sensor_streams.run_archive(spark, table_path(tables_dir, "sensor_feed"),
                                f"{work_dir}/archive", f"{work_dir}/quarantine",
                                f"{work_dir}/checkpoint")
-    return spark.read.parquet(f"{work_dir}/archive").select(
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{work_dir}/archive").select(
         "msg_partition", "msg_offset", "msg_time", "msg_date", "serial", "date",
         "temp", "humidity", "pressure")
 

@@ -12,6 +12,8 @@ from sensorlake.sinks import write_jsonl, write_snapshot, write_table
 from sensorlake.sources import read_tables_dir
 
 DEFAULT_KEYS = ("temperature", "humidity", "air_pressure")
+ROLLUP_SCHEMA = ("entity_id string, key string, n_rows bigint, n_values bigint, "
+                 "min_value double, max_value double, mean_value double, day date")
 WEEK_LO_MS = 1_497_052_800_000   # 2017-06-10 00:00 UTC
 WEEK_HI_MS = 1_497_657_600_000   # 2017-06-17 00:00 UTC
 
@@ -73,7 +75,7 @@ def telemetry_daily_rollup(spark: SparkSession, tables_dir: str,
     rollup = telemetry.daily_rollup(_telemetry(spark, tables_dir))
     output = output or new_run_dir(spark, "telemetry_daily_rollup")
     write_table(rollup, output, partition_by=["day"], cluster=True)
-    stored = spark.read.parquet(output)
+    stored = spark.read.schema(ROLLUP_SCHEMA).parquet(output)
     return stored.select("entity_id", "key", F.col("day").cast("date").alias("day"), "n_rows",
                          "n_values", "min_value", "max_value", "mean_value")
 

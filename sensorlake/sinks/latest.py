@@ -20,22 +20,29 @@ from sensorlake.operators.telemetry import latest_rank, latest_values
 
 KEYS = ["entity_id", "key"]
 COLUMNS = ["entity_id", "key", "ts", "dbl_v", "long_v"]
+SCHEMA = "entity_id string, key string, ts bigint, dbl_v double, long_v bigint"
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
+    """The newest version holding rows (an empty first version counts as none)."""
     try:
-        row = spark.read.parquet(path).agg(F.max("version")).first()
+        row = spark.read.schema(SCHEMA + ", version int").parquet(path) \
+            .agg(F.max("version")).first()
     except AnalysisException:
         return None
     return None if row is None or row[0] is None else int(row[0])
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest version of the table, or None when nothing was stored yet."""
+def _version(spark: SparkSession, path: str, version: int) -> DataFrame:
+    return spark.read.schema(SCHEMA).parquet(f"{path}/version={version}").select(*COLUMNS)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of the table (no rows when nothing was stored yet)."""
     version = current_version(spark, path)
     if version is None:
-        return None
-    return spark.read.parquet(f"{path}/version={version}").select(*COLUMNS)
+        return spark.createDataFrame([], SCHEMA)
+    return _version(spark, path, version)
 
 
 def merge_latest(telemetry_rows: DataFrame, path: str) -> DataFrame:
@@ -44,9 +51,10 @@ def merge_latest(telemetry_rows: DataFrame, path: str) -> DataFrame:
     incoming = latest_values(telemetry_rows)
     version = current_version(spark, path)
     if version is None:
-        incoming.write.parquet(f"{path}/version=1")
-        return read_latest(spark, path)
-    stored = spark.read.parquet(f"{path}/version={version}").select(*COLUMNS)
+        # Overwrite: an earlier empty or failed first version holds no rows.
+        incoming.write.mode("overwrite").parquet(f"{path}/version=1")
+        return _version(spark, path, 1)
+    stored = _version(spark, path, version)
     old = stored.select(*KEYS, latest_rank().alias("old_rank"))
     upgrades = (incoming.join(old, KEYS, "left")
                 .where(F.col("old_rank").isNull() | (latest_rank() > F.col("old_rank")))
@@ -56,7 +64,7 @@ def merge_latest(telemetry_rows: DataFrame, path: str) -> DataFrame:
         if upgrades.limit(1).count() == 0:
             return stored
         merged = stored.join(upgrades.select(*KEYS), KEYS, "left_anti").unionByName(upgrades)
-        merged.write.parquet(f"{path}/version={version + 1}")
+        merged.write.mode("overwrite").parquet(f"{path}/version={version + 1}")
     finally:
         upgrades.unpersist()
-    return read_latest(spark, path)
+    return _version(spark, path, version + 1)
