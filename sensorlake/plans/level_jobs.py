@@ -86,6 +86,7 @@ def events_to_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_level_counts(spark: SparkSession, tables_dir: str, endpoint: str | None = None
                         ) -> DataFrame:
+    """Events per hour and level value at one endpoint (default: the busiest)."""
     s = hourly_setup(spark, tables_dir, endpoint)
     if s.grid is None:
         return _empty(spark, "hour_start timestamp, level int, events bigint")
@@ -95,6 +96,7 @@ def hourly_level_counts(spark: SparkSession, tables_dir: str, endpoint: str | No
 
 def hourly_level_shares(spark: SparkSession, tables_dir: str, endpoint: str | None = None
                         ) -> DataFrame:
+    """Per hour and level 0..3: total events, level events, share and percent label."""
     s = hourly_setup(spark, tables_dir, endpoint)
     if s.grid is None:
         return _empty(spark, "hour_start timestamp, level int, total bigint, events bigint, "
@@ -144,6 +146,10 @@ def scatter_points_from_snapshot(spark: SparkSession, snapshot: str) -> DataFram
 
 def hourly_level_temperature(spark: SparkSession, tables_dir: str, endpoint: str | None = None,
                              transport=None) -> DataFrame:
+    """Per hour with events at one endpoint: mean temperature and level 0..3 counts.
+
+    Runs the whole pipeline: snapshot, one posted body per hour, delivery statuses.
+    """
     return run_level_temperature(spark, tables_dir, endpoint, transport).matrix
 
 
@@ -162,27 +168,32 @@ def hourly_level_envelopes(spark: SparkSession, tables_dir: str, endpoint: str |
 
 def complete_level_hours(spark: SparkSession, tables_dir: str, endpoint: str | None = None
                          ) -> DataFrame:
+    """Hours of the level table with a temperature and all four level counts."""
     return levels.complete_hours(hourly_level_matrix(spark, tables_dir, endpoint))
 
 
 def masked_level_matrix(spark: SparkSession, tables_dir: str, endpoint: str | None = None
                         ) -> DataFrame:
+    """The level table with every value of 25 or more blanked; rows kept."""
     return levels.mask_at_least(hourly_level_matrix(spark, tables_dir, endpoint))
 
 
 def level_scatter_points(spark: SparkSession, tables_dir: str, endpoint: str | None = None
                          ) -> DataFrame:
+    """Chart points (tmp, level, count) of complete hours after masking large values."""
     return levels.scatter_points(hourly_level_matrix(spark, tables_dir, endpoint))
 
 
 def level_temperature_correlation(spark: SparkSession, tables_dir: str,
                                   endpoint: str | None = None) -> DataFrame:
+    """Per level 0..3: Pearson r between the hour's mean temperature and its count."""
     complete = levels.complete_hours(hourly_level_matrix(spark, tables_dir, endpoint))
     return levels.level_temperature_correlation(complete)
 
 
 def level_share_trend(spark: SparkSession, tables_dir: str, endpoint: str | None = None
                       ) -> DataFrame:
+    """Per level 0..3: least-squares line of the hour's level share against temperature."""
     s = hourly_setup(spark, tables_dir, endpoint)
     m = _matrix(s, keep_total=True)
     if m is None:
@@ -217,18 +228,22 @@ def _level_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def level_tallies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events at each level 3, 2, 1 and 0 over all endpoints and dates (0 if never seen)."""
     return levels.level_tallies(_level_logs(spark, tables_dir))
 
 
 def level_daily_tallies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored date and endpoint: all events and the count at each level 0..3."""
     return levels.daily_tallies(_level_logs(spark, tables_dir))
 
 
 def level_events_on_date(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Level events whose stored date is the given day."""
     return levels.on_date(_level_logs(spark, tables_dir), day)
 
 
 def events_on_date_count(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """How many level events were logged on the given day, all levels together."""
     return levels.on_date(_level_logs(spark, tables_dir), day).agg(
         F.count(F.lit(1)).alias("events"))
 

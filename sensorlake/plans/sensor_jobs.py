@@ -30,6 +30,7 @@ def _good(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_sensor_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sensor message with its well-formed flag and typed fields."""
     return sensors.decode_messages(_feed(spark, tables_dir))
 
 
@@ -42,16 +43,19 @@ def quarantine_sensor_messages(spark: SparkSession, tables_dir: str,
 
 
 def labelled_sensor_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good messages of known sensors with their label and role."""
     labelled = sensors.label_devices(_good(spark, tables_dir), _devices(spark, tables_dir))
     return labelled.select(*sensors.POSITION, "serial", "label", "role", *sensors.MEASURES)
 
 
 def first_reading_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each serial's first good message per hour batch, by arrival order."""
     good = _good(spark, tables_dir).where(F.col("serial").isNotNull())
     return sensors.first_readings(good, ["serial"])
 
 
 def labelled_first_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known sensors' first good message per hour batch, with label and role."""
     labelled = sensors.label_devices(_good(spark, tables_dir), _devices(spark, tables_dir))
     return sensors.first_readings(labelled, ["serial", "label", "role"])
 
@@ -80,19 +84,23 @@ def delta_payloads(spark: SparkSession, tables_dir: str, transport=None,
 
 
 def unknown_sensor_serials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serials missing from the device table: good messages and first and last arrival."""
     return sensors.unknown_serials(_good(spark, tables_dir), _devices(spark, tables_dir))
 
 
 def sensor_late_messages(spark: SparkSession, tables_dir: str, max_lag_seconds: int = 60
                          ) -> DataFrame:
+    """Messages that reached the broker more than max_lag_seconds after their device time."""
     return sensors.late_messages(_good(spark, tables_dir), max_lag_seconds)
 
 
 def sensor_device_hourly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per serial and UTC hour of arrival: messages and mean readings."""
     return sensors.hourly_device_means(_good(spark, tables_dir))
 
 
 def sensor_delta_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and sensor pair: batches and mean deltas."""
     deltas = sensor_pair_deltas(spark, tables_dir, require_all_baselines=False)
     return sensors.daily_delta_summary(deltas)
 

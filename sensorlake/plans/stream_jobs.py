@@ -19,6 +19,7 @@ ARCHIVE_SCHEMA = ("msg_partition int, msg_offset bigint, msg_time timestamp, ser
 
 def live_sensor_view(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                      run_seconds: float | None = None) -> DataFrame:
+    """Stream the topic, expose each batch as the SQL view data, and return the stored rows."""
     work_dir = work_dir or new_run_dir(spark, "live_sensor_view")
     sensor_streams.run_live_view(spark, table_path(tables_dir, "sensor_feed"),
                                  f"{work_dir}/view", f"{work_dir}/checkpoint",
@@ -31,6 +32,7 @@ def live_sensor_view(spark: SparkSession, tables_dir: str, work_dir: str | None
 
 def sensor_feed_archive(spark: SparkSession, tables_dir: str, work_dir: str | None = None
                         ) -> DataFrame:
+    """Stream the topic into a msg_date-partitioned archive (bad messages quarantined)."""
     work_dir = work_dir or new_run_dir(spark, "sensor_feed_archive")
     sensor_streams.run_archive(spark, table_path(tables_dir, "sensor_feed"),
                                f"{work_dir}/archive", f"{work_dir}/quarantine",
@@ -42,6 +44,7 @@ def sensor_feed_archive(spark: SparkSession, tables_dir: str, work_dir: str | No
 
 def live_sensor_deltas(spark: SparkSession, tables_dir: str, transport=None,
                        work_dir: str | None = None) -> DataFrame:
+    """Stream the comparison of baseline and compared sensors; returns the final deltas."""
     work_dir = work_dir or new_run_dir(spark, "live_sensor_deltas")
     devices = read_tables_dir(spark, tables_dir, "sensor_devices")
     sensor_streams.run_live_deltas(spark, table_path(tables_dir, "sensor_feed"), devices,
@@ -51,6 +54,7 @@ def live_sensor_deltas(spark: SparkSession, tables_dir: str, transport=None,
 
 def sensor_event_time_windows(spark: SparkSession, tables_dir: str,
                               work_dir: str | None = None) -> DataFrame:
+    """Stream ten-minute device-clock window means per sensor, late messages included."""
     work_dir = work_dir or new_run_dir(spark, "sensor_event_time_windows")
     sensor_streams.run_event_time_windows(spark, table_path(tables_dir, "sensor_feed"),
                                           work_dir)
@@ -59,6 +63,7 @@ def sensor_event_time_windows(spark: SparkSession, tables_dir: str,
 
 def current_weather_stream(spark: SparkSession, tables_dir: str, transport=None,
                            work_dir: str | None = None) -> DataFrame:
+    """Stream weather responses into one posted telemetry record per (city, dt)."""
     work_dir = work_dir or new_run_dir(spark, "current_weather_stream")
     weather_stream.run_current_weather_stream(
         spark, table_path(tables_dir, "weather_api_responses"), work_dir, transport)

@@ -39,11 +39,13 @@ def metric_series(spark: SparkSession, tables_dir: str, key: str = "windspeedms"
 
 def telemetry_time_range(spark: SparkSession, tables_dir: str, lo: int = WEEK_LO_MS,
                          hi: int = WEEK_HI_MS, closed: bool = False) -> DataFrame:
+    """Telemetry rows with ts inside (lo, hi), or [lo, hi] when closed."""
     return telemetry.time_range(_telemetry(spark, tables_dir), "ts", lo, hi, closed)
 
 
 def series_extent(spark: SparkSession, tables_dir: str,
                   origin_ms: int = buckets.WEEKLY_ORIGIN_MS) -> DataFrame:
+    """Per device metric: first and last ts, rows, and whole weeks since the weekly origin."""
     return telemetry.series_extent(_telemetry(spark, tables_dir), origin_ms, buckets.WEEK_MS)
 
 
@@ -98,10 +100,12 @@ def telemetry_validation(spark: SparkSession, tables_dir: str,
 
 
 def approx_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: estimated distinct reporting devices (within 1-2%) and exact rows."""
     return telemetry.active_devices(_telemetry(spark, tables_dir))
 
 
 def approx_daily_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device metric and UTC day: value count and approximate p50 and p95."""
     # Sketch updates are per-row CPU work: spread them over every core.
     return telemetry.daily_value_quantiles(spread(_telemetry(spark, tables_dir)))
 

@@ -46,10 +46,12 @@ def weather_response_dedup(spark: SparkSession, tables_dir: str,
 
 
 def weather_api_hourly_city_temps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and UTC hour of dt: observations and mean temperature."""
     return weather.hourly_city_temps(weather.dedup_responses(_parsed(spark, tables_dir)))
 
 
 def station_hourly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and UTC clock hour: readings and mean, min and max temperature."""
     return weather.station_hourly_means(read_tables_dir(spark, tables_dir, "temp_readings"))
 
 

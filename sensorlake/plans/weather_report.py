@@ -25,58 +25,71 @@ def _obs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hot_days(spark: SparkSession, tables_dir: str, above: float = ops.HOT_ABOVE) -> DataFrame:
+    """Observation rows of type tmax above the threshold (default 20)."""
     return ops.hot_days(_obs(spark, tables_dir), above)
 
 
 def cold_days(spark: SparkSession, tables_dir: str, below: float = ops.COLD_BELOW) -> DataFrame:
+    """Observation rows of type tmin below the threshold (default -20)."""
     return ops.cold_days(_obs(spark, tables_dir), below)
 
 
 def precipitation_days(spark: SparkSession, tables_dir: str, at_least: float = 0.0) -> DataFrame:
+    """Observation rows of type rrday at or above the threshold (0 counts; negative is none)."""
     return ops.precipitation_days(_obs(spark, tables_dir), at_least)
 
 
 def snow_cover_days(spark: SparkSession, tables_dir: str, at_least: float = 0.0) -> DataFrame:
+    """Observation rows of type snow at or above the threshold (0 counts; negative is none)."""
     return ops.snow_cover_days(_obs(spark, tables_dir), at_least)
 
 
 def daily_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily mean temperature (tday) rows as recorded."""
     return ops.daily_temperatures(_obs(spark, tables_dir))
 
 
 def observations_in_month(spark: SparkSession, tables_dir: str, year: int = REPORT_YEAR,
                           month: int = REPORT_MONTH) -> DataFrame:
+    """Observation rows whose time text starts with a full timestamp in the month."""
     # Rows are copied as stored, NaN included.
     raw = read_tables_dir(spark, tables_dir, "observations")
     return ops.in_month(raw, year, month)
 
 
 def observation_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total number of observation rows."""
     return ops.observation_count(_obs(spark, tables_dir))
 
 
 def count_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of observation rows per type (exact text)."""
     return ops.count_by_type(_obs(spark, tables_dir))
 
 
 def observation_days(spark: SparkSession, tables_dir: str, types_per_day: int = 5) -> DataFrame:
+    """Observation rows divided by the types per day (not distinct dates)."""
     return ops.observation_days(_obs(spark, tables_dir), types_per_day)
 
 
 def observation_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smallest and largest well-formed time text and the span label joining them."""
     return ops.observation_span(_obs(spark, tables_dir))
 
 
 def month_mean_temperature(spark: SparkSession, tables_dir: str, year: int = REPORT_YEAR,
                            month: int = REPORT_MONTH) -> DataFrame:
+    """Mean daily temperature over the tday rows of one month."""
     return ops.month_mean(_obs(spark, tables_dir), year, month)
 
 
 def overall_mean_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of every tday row, whatever its date."""
     return ops.overall_mean(_obs(spark, tables_dir))
 
 
 def observations_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The first n observation rows by time, place, type and value."""
     return ops.preview(_obs(spark, tables_dir), n)
 
 
@@ -96,10 +109,12 @@ def observations_validation(spark: SparkSession, tables_dir: str,
 
 
 def monthly_observation_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per place, type and yyyy-MM: mean value and number of values."""
     return ops.monthly_means(_obs(spark, tables_dir))
 
 
 def extreme_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per place and year: hot, cold, precipitation and snow-cover day counts."""
     return ops.extreme_day_counts(_obs(spark, tables_dir))
 
 
@@ -113,6 +128,7 @@ def run_weather_report(spark: SparkSession, observations_path: str, year: int =
 
 def daily_weather_report(spark: SparkSession, tables_dir: str, year: int = REPORT_YEAR,
                          month: int = REPORT_MONTH) -> DataFrame:
+    """One-row weather summary of the stored observations table (see run_weather_report)."""
     return run_weather_report(spark, table_path(tables_dir, "observations"), year, month,
                               format="parquet")
 
@@ -137,6 +153,7 @@ def run_xml_to_jsonl(spark: SparkSession, docs: DataFrame, output: str,
 
 def xml_observations_to_jsonl(spark: SparkSession, tables_dir: str,
                               work_dir: str | None = None) -> DataFrame:
+    """XML observation documents as Time, Type, Value rows, written as JSON lines."""
     work_dir = work_dir or new_run_dir(spark, "xml_observations")
     docs = read_tables_dir(spark, tables_dir, "obs_xml")
     return run_xml_to_jsonl(spark, docs, f"{work_dir}/jsonl", f"{work_dir}/bad_documents")
