@@ -55,8 +55,9 @@ MATRIX_SCHEMA = ("hour_start timestamp, tmp double, level_0 bigint, level_1 bigi
                  "level_2 bigint, level_3 bigint")
 
 
-def _matrix(setup: HourlySetup, keep_total: bool = False, keys: tuple[str, ...] = ()
-            ) -> DataFrame | None:
+def setup_matrix(setup: HourlySetup, keep_total: bool = False, keys: tuple[str, ...] = ()
+                 ) -> DataFrame | None:
+    """The hourly level table of a set-up (None when there are no readings)."""
     if setup.grid is None:
         return None
     aligned = levels.events_in_hours(setup.events, setup.grid)
@@ -108,7 +109,7 @@ def hourly_level_shares(spark: SparkSession, tables_dir: str, endpoint: str | No
 def hourly_level_matrix(spark: SparkSession, tables_dir: str, endpoint: str | None = None
                         ) -> DataFrame:
     """The hourly level and temperature table, computed without side effects."""
-    m = _matrix(hourly_setup(spark, tables_dir, endpoint))
+    m = setup_matrix(hourly_setup(spark, tables_dir, endpoint))
     return _empty(spark, MATRIX_SCHEMA) if m is None else m.select(*MATRIX_COLUMNS)
 
 
@@ -129,7 +130,7 @@ def run_level_temperature(spark: SparkSession, tables_dir: str, endpoint: str |
     """
     work_dir = work_dir or new_run_dir(spark, "hourly_level_temperature")
     s = hourly_setup(spark, tables_dir, endpoint)
-    m = _matrix(s)
+    m = setup_matrix(s)
     if m is None:
         return LevelTemperatureRun(_empty(spark, MATRIX_SCHEMA), None, "")
     stored = write_snapshot(m.withColumn("origin", F.lit(s.grid.origin)), f"{work_dir}/snapshot")
@@ -157,7 +158,7 @@ def hourly_level_envelopes(spark: SparkSession, tables_dir: str, endpoint: str |
                            transport=None, status_path: str | None = None) -> DataFrame:
     """One telemetry body per hour with events; each is posted and its status stored."""
     s = hourly_setup(spark, tables_dir, endpoint)
-    m = _matrix(s)
+    m = setup_matrix(s)
     if m is None:
         return _empty(spark, "ts bigint, body string")
     bodies = levels.envelopes(m, s.grid)
@@ -195,7 +196,7 @@ def level_share_trend(spark: SparkSession, tables_dir: str, endpoint: str | None
                       ) -> DataFrame:
     """Per level 0..3: least-squares line of the hour's level share against temperature."""
     s = hourly_setup(spark, tables_dir, endpoint)
-    m = _matrix(s, keep_total=True)
+    m = setup_matrix(s, keep_total=True)
     if m is None:
         m = _empty(spark, MATRIX_SCHEMA + ", total bigint")
     return levels.level_share_trend(m)
@@ -204,7 +205,7 @@ def level_share_trend(spark: SparkSession, tables_dir: str, endpoint: str | None
 def endpoint_hourly_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly level table of every endpoint at once."""
     s = hourly_setup(spark, tables_dir, all_endpoints=True)
-    m = _matrix(s, keys=("endpoint_keyhash",))
+    m = setup_matrix(s, keys=("endpoint_keyhash",))
     if m is None:
         return _empty(spark, "endpoint_keyhash string, " + MATRIX_SCHEMA)
     return m.select("endpoint_keyhash", *MATRIX_COLUMNS)
@@ -215,7 +216,7 @@ def level_matrix_snapshot_append(spark: SparkSession, tables_dir: str,
                                  ) -> DataFrame:
     """Append this run's hourly rows, by column name, to a chart snapshot; return it."""
     s = hourly_setup(spark, tables_dir, endpoint)
-    m = _matrix(s)
+    m = setup_matrix(s)
     snapshot = snapshot or new_run_dir(spark, "level_matrix_snapshot")
     rows = (_empty(spark, MATRIX_SCHEMA) if m is None else m.select(*MATRIX_COLUMNS))
     run = rows.withColumns({"endpoint_keyhash": F.lit(s.endpoint),

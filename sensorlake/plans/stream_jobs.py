@@ -24,7 +24,7 @@ def live_sensor_view(spark: SparkSession, tables_dir: str, work_dir: str | None
     sensor_streams.run_live_view(spark, table_path(tables_dir, "sensor_feed"),
                                  f"{work_dir}/view", f"{work_dir}/checkpoint",
                                  run_seconds=run_seconds)
-    return sensor_streams._read_epochs(
+    return sensor_streams.read_epochs(
         spark, f"{work_dir}/view",
         "msg_partition int, msg_offset long, serial string, date string, temp double, "
         "humidity double, pressure double").select(*sensor_streams.VIEW_COLUMNS)

@@ -69,7 +69,7 @@ def telemetry_delivery(spark: SparkSession, tables_dir: str, transport=None,
     parts = []
     setup = level_jobs.hourly_setup(spark, tables_dir)
     if setup.grid is not None:
-        matrix = level_jobs._matrix(setup)
+        matrix = level_jobs.setup_matrix(setup)
         parts.append(levels.envelopes(matrix, setup.grid).select(
             F.concat(F.lit("level|"), F.col("ts").cast("string")).alias("id"), "body"))
     deltas = sensor_jobs.sensor_pair_deltas(spark, tables_dir, require_all_baselines=False)

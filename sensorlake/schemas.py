@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType, DateType, DoubleType, IntegerType, LongType, StringType,
+    DateType, DoubleType, IntegerType, LongType, StringType,
     StructField, StructType, TimestampType,
 )
 
@@ -67,8 +67,3 @@ WEATHER_BODY = StructType([
     StructField("main", _schema(("temp", DoubleType()), ("pressure", DoubleType()),
                                 ("humidity", DoubleType()))),
 ])
-
-DECODED_SENSOR_MESSAGE = _schema(
-    ("msg_partition", IntegerType()), ("msg_offset", LongType()), ("msg_time", TimestampType()),
-    ("good", BooleanType()), ("serial", StringType()), ("date", StringType()),
-    ("temp", DoubleType()), ("humidity", DoubleType()), ("pressure", DoubleType()))

@@ -16,7 +16,8 @@ from sensorlake.streaming.runner import epoch_path, start
 VIEW_COLUMNS = ["msg_partition", "msg_offset", "serial", "date", *sensors.MEASURES]
 
 
-def _read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All ``epoch=N`` folders under ``path`` (no rows, with ``schema``, before the first)."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
