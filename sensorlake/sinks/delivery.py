@@ -9,9 +9,9 @@ a task that is retried after an executor loss posts its bodies again.
 
 from __future__ import annotations
 
+import http.client
 import time
-import urllib.error
-import urllib.request
+import urllib.parse
 from collections.abc import Iterator
 
 import sys
@@ -30,26 +30,55 @@ STATUS_SCHEMA = "delivery_id string, body string, status string, http_status int
 
 
 class HttpTransport:
-    """POSTs JSON to ``url``; a 2xx answer is success, 408/429/5xx and I/O errors are retried."""
+    """POSTs JSON to ``url`` over one keep-alive connection per task.
+
+    A 2xx answer is success; 408, 429, 5xx and connection errors are retried
+    (after an error the connection is reopened).  The connection is never
+    pickled: each task that receives the transport opens its own.
+    """
 
     retry_codes = {408, 429, 500, 502, 503, 504}
 
     def __init__(self, url: str, timeout: float = 10.0, headers: dict | None = None):
+        parts = urllib.parse.urlsplit(url)
         self.url = url
+        self.https = parts.scheme == "https"
+        self.host = parts.hostname
+        self.port = parts.port
+        self.path = (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
         self.timeout = timeout
         self.headers = {"Content-Type": "application/json", **(headers or {})}
+        self._conn = None
+
+    def __getstate__(self):
+        state = dict(self.__dict__)
+        state["_conn"] = None
+        return state
+
+    def _connection(self):
+        if self._conn is None:
+            cls = http.client.HTTPSConnection if self.https else http.client.HTTPConnection
+            self._conn = cls(self.host, self.port, timeout=self.timeout)
+        return self._conn
+
+    def close(self) -> None:
+        if self._conn is not None:
+            self._conn.close()
+            self._conn = None
 
     def send(self, body: str) -> tuple[int | None, str | None, bool]:
         """``(http status, error, retryable)`` of one POST."""
-        req = urllib.request.Request(self.url, data=body.encode("utf-8"),
-                                     headers=self.headers, method="POST")
         try:
-            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-                return resp.status, None, False
-        except urllib.error.HTTPError as exc:
-            return exc.code, str(exc.reason)[:200], exc.code in self.retry_codes
-        except (urllib.error.URLError, TimeoutError, OSError) as exc:
+            conn = self._connection()
+            conn.request("POST", self.path, body=body.encode("utf-8"), headers=self.headers)
+            resp = conn.getresponse()
+            resp.read()
+        except (OSError, http.client.HTTPException) as exc:
+            self.close()
             return None, str(exc)[:200], True
+        if 200 <= resp.status < 300:
+            return resp.status, None, False
+        return resp.status, str(resp.reason)[:200], resp.status in self.retry_codes
 
 
 class DryRunTransport:
@@ -68,6 +97,14 @@ def _post_partition(transport, max_attempts: int, backoff_seconds: float):
     dry = isinstance(transport, DryRunTransport)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        try:
+            yield from _post_batches(batches)
+        finally:
+            close = getattr(transport, "close", None)
+            if close is not None:
+                close()
+
+    def _post_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for delivery_id, body in zip(batch["delivery_id"], batch["body"]):
@@ -75,7 +112,7 @@ def _post_partition(transport, max_attempts: int, backoff_seconds: float):
                 while attempts < max_attempts:
                     attempts += 1
                     code, error, retry = transport.send(body)
-                    if not retry:
+                    if not retry or attempts == max_attempts:
                         break
                     time.sleep(backoff_seconds * (2 ** (attempts - 1)))
                 if dry and error is None:

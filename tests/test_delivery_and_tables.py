@@ -117,3 +117,15 @@ def test_quantiles_rank_error_within_one_percent(spark, telemetry_pdf):
             assert values.min() <= v <= values.max()
             assert (values < v).sum() <= q * n + 0.01 * n
             assert (values <= v).sum() >= q * n - 0.01 * n
+
+
+def test_http_transport_reports_refused_connections(spark):
+    from sensorlake.sinks import HttpTransport
+    # Port 9 on the loopback address has no listener: every attempt is refused.
+    transport = HttpTransport("http://127.0.0.1:9/telemetry", timeout=2.0)
+    bodies = spark.createDataFrame([(1, "{}"), (2, "{}")], "id long, body string")
+    rows = deliver(bodies, "body", ["id"], transport, f"{scratch_dir()}/s", max_attempts=2,
+                   backoff_seconds=0.0).collect()
+    assert [(r["status"], r["attempts"], r["http_status"]) for r in rows] == \
+        [("failed", 2, None), ("failed", 2, None)]
+    assert all(r["error"] for r in rows)
