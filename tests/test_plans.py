@@ -38,3 +38,17 @@ def test_aggregations_combine_before_the_shuffle(spark):
     telemetry_table = read_tables_dir(spark, tables_dir("sf0.01"), "telemetry")
     plan = _plan(telemetry.daily_rollup(telemetry_table))
     assert "partial_" in plan or plan.count("HashAggregate") >= 2
+
+
+def _formatted(df) -> str:
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(),
+                                                             "formatted")
+
+
+def test_level_scan_gets_endpoint_and_hour_bounds(spark):
+    plan = _formatted(level_jobs.hourly_level_matrix(spark, tables_dir("sf0.01")))
+    scans = plan.split("Scan parquet")
+    level_scan = [part for part in scans if "level_logs.parquet" in part][0]
+    pushed = [line for line in level_scan.splitlines() if line.startswith("PushedFilters")][0]
+    assert "EqualTo(endpoint_keyhash," in pushed
+    assert "GreaterThan(timestamp," in pushed and "LessThan(timestamp," in pushed
