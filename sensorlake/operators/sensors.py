@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sensorlake import schemas
 from sensorlake.context import checked_broadcast
 from sensorlake.functions import is_decimal_text
-from sensorlake.operators.frames import with_columns_once
+from sensorlake.operators.frames import first_per_group, with_columns_once
 
 POSITION = ["msg_partition", "msg_offset"]
 MEASURES = ["temp", "humidity", "pressure"]
@@ -106,15 +106,14 @@ def arrival_batch(seconds: int = REPLAY_BATCH_SECONDS) -> Column:
 
 
 def first_readings(msgs: DataFrame, keys: list[str], batch: Column | None = None) -> DataFrame:
-    """Per (batch, keys): the message with the smallest (partition, offset).
+    """Per (batch, keys): the message with the smallest (partition, offset), nulls kept.
 
-    ``min`` of a struct led by the position is a partial aggregate, so a busy
-    sensor is reduced map-side before the shuffle.
+    ``first_per_group`` reduces each task's rows map-side before the shuffle,
+    so a busy sensor never lands whole on one task.
     """
     batch = arrival_batch() if batch is None else batch
-    first = F.min(F.struct(*[F.col(c) for c in POSITION + MEASURES])).alias("f")
-    return (msgs.withColumn("batch", batch).groupBy("batch", *keys).agg(first)
-            .select("batch", *keys, *[F.col(f"f.{c}").alias(c) for c in POSITION + MEASURES]))
+    rows = msgs.select(batch.alias("batch"), *keys, *POSITION, *MEASURES)
+    return first_per_group(rows, ["batch", *keys], POSITION)
 
 
 def pair_deltas(firsts: DataFrame, devices: DataFrame,
