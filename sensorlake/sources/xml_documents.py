@@ -91,4 +91,5 @@ def read_xml_documents(spark, path: str) -> DataFrame:
     Each file is one document read whole; Spark spreads the files over tasks.
     """
     raw = spark.read.option("wholetext", "true").text(path)
-    return raw.select(F.xxhash64(F.input_file_name()).alias("doc_id"), F.col("value").alias("body"))
+    return raw.select(F.xxhash64(F.col("_metadata.file_path")).alias("doc_id"),
+                      F.col("value").alias("body"))
