@@ -23,14 +23,30 @@ COLUMNS = ["entity_id", "key", "ts", "dbl_v", "long_v"]
 SCHEMA = "entity_id string, key string, ts bigint, dbl_v double, long_v bigint"
 
 
+def _committed(spark: SparkSession, path: str, version: int) -> bool:
+    """Whether the write of ``version`` finished (its job left the ``_SUCCESS`` marker)."""
+    try:
+        spark.read.text(f"{path}/version={version}/_SUCCESS").count()
+    except AnalysisException:
+        return False
+    return True
+
+
 def current_version(spark: SparkSession, path: str) -> int | None:
-    """The newest version holding rows (an empty first version counts as none)."""
+    """The newest committed version holding rows (an empty first version counts as none).
+
+    A version whose write was cut short (no ``_SUCCESS`` marker) is skipped; the
+    next merge writes over it.
+    """
     try:
-        row = spark.read.schema(SCHEMA + ", version int").parquet(path) \
-            .agg(F.max("version")).first()
+        versions = [r[0] for r in spark.read.schema(SCHEMA + ", version int").parquet(path)
+                    .select("version").distinct().orderBy(F.desc("version")).collect()]
     except AnalysisException:
         return None
-    return None if row is None or row[0] is None else int(row[0])
+    for version in versions:
+        if version is not None and _committed(spark, path, version):
+            return int(version)
+    return None
 
 
 def _version(spark: SparkSession, path: str, version: int) -> DataFrame:

@@ -129,3 +129,25 @@ def test_http_transport_reports_refused_connections(spark):
     assert [(r["status"], r["attempts"], r["http_status"]) for r in rows] == \
         [("failed", 2, None), ("failed", 2, None)]
     assert all(r["error"] for r in rows)
+
+
+def test_latest_skips_a_version_cut_short(spark):
+    df = spark.createDataFrame([("x", "DEVICE", "k", 1, 1.0, None)],
+                               "entity_id string, entity_type string, key string, ts long, "
+                               "dbl_v double, long_v long")
+    path = scratch_dir("latest-cut-")
+    merge_latest(df, path)
+    # Files of a version whose write never committed: no _SUCCESS marker.
+    later = df.withColumn("ts", F.lit(9).cast("long"))
+    staging = f"{scratch_dir()}/staging"
+    later.select("entity_id", "key", "ts", "dbl_v", "long_v").write.parquet(staging)
+    import os
+    import shutil
+    os.makedirs(f"{path}/version=2")
+    for name in os.listdir(staging):
+        if name.endswith(".parquet"):
+            shutil.copy(f"{staging}/{name}", f"{path}/version=2/{name}")
+    assert current_version(spark, path) == 1
+    merged = merge_latest(df.withColumn("ts", F.lit(5).cast("long")), path)
+    assert [r["ts"] for r in merged.collect()] == [5]
+    assert current_version(spark, path) == 2
