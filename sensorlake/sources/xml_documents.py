@@ -41,9 +41,10 @@ def _number(text: str | None) -> float | None:
 
 
 def _element_text(elements: list, index: int) -> str | None:
+    """Text of the element at ``index`` as written; null when it is missing or empty."""
     if index >= len(elements):
         return None
-    return elements[index].text or ""
+    return elements[index].text
 
 
 def parse_document(doc_id: int, body: str | None) -> list[tuple]:

@@ -81,6 +81,7 @@ GOOD_DOC = """<w:root xmlns:w="urn:w" xmlns:o="urn:o">
   <w:member><o:obs><o:loc>p</o:loc><o:time>t</o:time><o:name>tmin</o:name><o:val> 12.5 </o:val></o:obs></w:member>
   <w:member><o:obs><o:loc>p</o:loc><o:time>t</o:time><o:name>tmax</o:name><o:val>12,5</o:val></o:obs></w:member>
   <w:member><o:obs><o:loc>p</o:loc></o:obs></w:member>
+  <w:member><o:obs><o:loc>p</o:loc><o:time></o:time><o:name>tday</o:name><o:val>2</o:val></o:obs></w:member>
 </w:root>"""
 
 
@@ -93,7 +94,8 @@ def test_xml_documents_by_position(spark):
         (1, 2, "2015-05-01T00:00:00Z", "snow", None),
         (1, 3, "t", "tmin", 12.5),
         (1, 4, "t", "tmax", None),
-        (1, 5, None, None, None)]
+        (1, 5, None, None, None),
+        (1, 6, None, "tday", 2.0)]
     bad = [r for r in rows if not r[5]]
     assert [r[0] for r in bad] == [2]
 
