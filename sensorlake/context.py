@@ -60,14 +60,21 @@ def broadcast_if_at_most(df: DataFrame, known_rows: int,
     return F.broadcast(df) if known_rows <= max_rows else df
 
 
+# Scans with at least this many partitions are never spread: re-shuffling a
+# table that already keeps many tasks busy costs more than it saves.
+SPREAD_MAX_PARTITIONS = 64
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over at least ``min_partitions`` tasks (default: all cores).
+    """Round-robin a thinly partitioned input over more tasks before per-row heavy work.
 
-    Large tables arrive as many files and row groups, so on a cluster this is a
-    no-op; a table stored as one big row group would otherwise be scanned,
-    parsed and pre-aggregated by a single task.
+    A table stored as one big row group is scanned by a single task, which
+    would also do all of its JSON parsing or sketch updates.  Inputs scanned by
+    ``min(cores, SPREAD_MAX_PARTITIONS)`` tasks or more are returned unchanged,
+    so on a cluster large tables are never re-shuffled.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    target = min_partitions or min(cores, SPREAD_MAX_PARTITIONS)
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
