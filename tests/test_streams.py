@@ -98,8 +98,11 @@ def test_archive_restart_has_each_message_once(spark):
 def test_event_time_windows_equal_batch(spark):
     folder = _split_feed(spark, "sensor_feed", ["msg_time"])
     work = scratch_dir("windows-")
-    sensor_streams.run_event_time_windows(spark, _stage(folder, PARTS), work,
-                                          max_files_per_trigger=1)
+    staged = _stage(folder, 1)
+    sensor_streams.run_event_time_windows(spark, staged, work, max_files_per_trigger=1)
+    for p in range(2, PARTS + 1):
+        _add_segment(folder, staged, p)
+    sensor_streams.run_event_time_windows(spark, staged, work, max_files_per_trigger=1)
     got = sensor_streams.event_time_windows_result(spark, work)
     feed = read_tables_dir(spark, tables_dir("sf0.01"), "sensor_feed")
     good = sensors.good_messages(sensors.decode_messages(feed))
@@ -112,8 +115,10 @@ def test_weather_stream_posts_each_observation_once(spark, monkeypatch):
     # Segments in reverse call order: later polls arrive first.
     folder = _split_feed(spark, "weather_api_responses", [F.col("response_id").desc()])
     work = scratch_dir("weather-")
-    weather_stream.run_current_weather_stream(spark, _stage(folder, PARTS), work,
-                                              max_files_per_trigger=1)
+    staged = _stage(folder, 2)
+    weather_stream.run_current_weather_stream(spark, staged, work, max_files_per_trigger=1)
+    _add_segment(folder, staged, 3)
+    weather_stream.run_current_weather_stream(spark, staged, work, max_files_per_trigger=1)
     got = weather_stream.current_weather_result(spark, work)
     responses = read_tables_dir(spark, tables_dir("sf0.01"), "weather_api_responses")
     best = weather.dedup_responses(weather.parse_responses(responses))
