@@ -1,9 +1,11 @@
 """Daily weather observations in JSON-lines form.
 
-Each line is ``{"place": .., "Time": .., "Type": .., "Value": ..}``; key case
-varies between producers, which Spark's JSON reader tolerates because column
-resolution is case-insensitive.  NaN values are turned into null on input so
-that means skip them and comparisons never treat NaN as large.
+Each line is one object with a place, a time text, a type and a value.  Producers
+spell the keys ``time`` or ``Time`` (likewise place, type and value; the XML
+converter writes ``Time``, ``Type`` and ``Value``), and Spark's JSON reader
+matches keys exactly, so each line is parsed once with both spellings declared
+and the lower-case one wins.  NaN values are turned into null on input so that
+means skip them and comparisons never treat NaN as large.
 """
 
 from __future__ import annotations
@@ -13,6 +15,12 @@ from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.functions import nan_to_null
+from sensorlake.operators.frames import with_columns_once
+
+_FIELDS = [("place", "string"), ("time", "string"), ("type", "string"), ("value", "double")]
+# Both spellings of every key, as parsed, then renamed apart for case-insensitive SQL.
+_LINE_SCHEMA = "struct<" + ",".join(f"{n}:{t},{n.capitalize()}:{t}" for n, t in _FIELDS) + ">"
+_RENAMED = "struct<" + ",".join(f"{n}_lc:{t},{n}_uc:{t}" for n, t in _FIELDS) + ">"
 
 
 def clean_observations(df: DataFrame) -> DataFrame:
@@ -20,11 +28,19 @@ def clean_observations(df: DataFrame) -> DataFrame:
     return df.select("place", "time", "type", nan_to_null("value").alias("value"))
 
 
+def parse_observation_lines(lines: DataFrame, col: str = "value") -> DataFrame:
+    """Observation rows from a column of JSON-lines text, either key spelling."""
+    parsed = F.from_json(F.col(col), _LINE_SCHEMA,
+                         {"allowNonNumericNumbers": "true"}).cast(_RENAMED)
+    rows = with_columns_once(lines.select(col), {"o": parsed})
+    return rows.select(*[F.coalesce(F.col(f"o.{n}_lc"), F.col(f"o.{n}_uc")).alias(n)
+                         for n, _ in _FIELDS])
+
+
 def read_observations(spark: SparkSession, path: str, format: str = "json") -> DataFrame:
-    """Observations from JSON lines (declared schema, no inference) or Parquet."""
+    """Observations from JSON lines (declared schema, no inference) or a table format."""
     if format == "json":
-        raw = (spark.read.schema(schemas.OBSERVATIONS)
-               .option("allowNonNumericNumbers", "true").json(path))
+        raw = parse_observation_lines(spark.read.text(path))
     else:
         raw = spark.read.format(format).load(path).select(
             *[F.col(f.name).cast(f.dataType) for f in schemas.OBSERVATIONS.fields])

@@ -141,3 +141,28 @@ def test_dedup_keeps_earliest_call(spark):
                  .select("city", "dt", "response_id", "temp", "responses").collect())
     assert got == [(7, 1500033600, 0, 2.0, 3)]
     assert parsed.where(F.col("valid") & F.col("city").isNull()).count() == 1
+
+
+def test_report_from_xml_documents_through_json_lines(spark):
+    """XML documents -> JSON lines with Time/Type/Value keys -> the one-row report."""
+    members = "".join(
+        f"<w:member><o:obs><o:loc>p</o:loc><o:time>{t}</o:time><o:name>{ty}</o:name>"
+        f"<o:val>{v}</o:val></o:obs></w:member>"
+        for t, vals in WIDE for ty, v in zip(TYPES, vals))
+    doc = f'<w:root xmlns:w="urn:w" xmlns:o="urn:o">{members}</w:root>'
+    docs = spark.createDataFrame([(1, doc)], "doc_id long, body string")
+    out = scratch_dir("xml-report-")
+    weather_report.run_xml_to_jsonl(spark, docs, f"{out}/jsonl", f"{out}/bad")
+    row = weather_report.run_weather_report(spark, f"{out}/jsonl", 2015, 5).first()
+    assert (row["observation_count"], row["observation_days"]) == (15, 3.0)
+    assert (row["month_mean"], row["overall_mean"]) == (12.0, 2.0)
+    assert row["span"] == "2015-01-10T00:00:00Z - 2015-05-02T00:00:00Z"
+
+
+def test_json_lines_accept_both_key_spellings(spark):
+    path = _jsonl([])
+    with open(path, "a") as fh:
+        fh.write('{"Time": "2015-05-01T00:00:00Z", "Type": "tday", "Value": 1.5}\n')
+        fh.write('{"time": "t", "Time": "T", "type": "snow", "value": NaN}\n')
+    rows = sorted(tuple(r) for r in read_observations(spark, path).collect())
+    assert rows == [(None, "2015-05-01T00:00:00Z", "tday", 1.5), (None, "t", "snow", None)]
