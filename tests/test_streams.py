@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
@@ -22,8 +23,7 @@ def _split_feed(spark, name, order_col, parts=PARTS):
     """The table cut into ``parts`` files by a row number, as arriving topic segments."""
     src = read_tables_dir(spark, tables_dir("sf0.01"), name)
     folder = scratch_dir(f"{name}-stream-")
-    ranked = src.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql.window", fromlist=["Window"]).Window.orderBy(*order_col)))
+    ranked = src.withColumn("_part", F.ntile(parts).over(Window.orderBy(*order_col)))
     for p in range(1, parts + 1):
         (ranked.where(F.col("_part") == p).drop("_part").coalesce(1)
          .write.parquet(os.path.join(folder, f"part{p}")))
