@@ -89,3 +89,34 @@ def test_shares_never_exceed_one(spark, levels_seen):
     assert total <= 1 + 1e-12
     in_range = sum(1 for lv in levels_seen if lv is not None and 0 <= lv <= 3)
     assert math.isclose(total, in_range / len(levels_seen), abs_tol=1e-12)
+
+
+def _naive_weekly(rows, origin, width):
+    """{(entity, key, week): mean or None} by the weekly rule, written as loops."""
+    out = {}
+    series = {}
+    for ent, key, ts, v in rows:
+        series.setdefault((ent, key), []).append((ts, v))
+    for (ent, key), pts in series.items():
+        n = (max(ts for ts, _ in pts) - origin) // width
+        for i in range(max(n, 0)):
+            lo, hi = origin + i * width, origin + (i + 1) * width
+            vs = [v for ts, v in pts if lo < ts < hi and v is not None and not math.isnan(v)]
+            out[(ent, key, i)] = sum(vs) / len(vs) if vs else None
+    return out
+
+
+@SETTINGS
+@given(points=st.lists(st.tuples(st.sampled_from(["d1", "d2"]), st.sampled_from(["t", "h"]),
+                                 st.integers(-1, 4), st.sampled_from([-1, 0, 1, 3600])),
+                       min_size=1, max_size=30), data=st.data())
+def test_weekly_means_equal_loop(spark, points, data):
+    origin, width = buckets.WEEKLY_ORIGIN_MS, buckets.WEEK_MS
+    rows = [(e, k, origin + w * width + d, data.draw(values)) for e, k, w, d in points]
+    df = spark.createDataFrame(rows, "entity_id string, key string, ts long, dbl_v double")
+    got = {(r["Device"], r["Datatype"], r["week"]): r["Avg value"]
+           for r in buckets.weekly_means(df).collect()}
+    want = _naive_weekly(rows, origin, width)
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        assert (got[k] is None and w is None) or math.isclose(got[k], w, abs_tol=1e-9)
