@@ -82,12 +82,18 @@ def split_malformed(decoded_with_value: DataFrame) -> tuple[DataFrame, DataFrame
     return good, bad
 
 
-def label_devices(good: DataFrame, devices: DataFrame) -> DataFrame:
+def device_dimension(devices: DataFrame) -> DataFrame:
+    """``serial, label, role`` of the device table, marked for broadcast after a size check."""
+    return checked_broadcast(devices.select("serial", "label", "role"), MAX_DEVICES)
+
+
+def label_devices(good: DataFrame, devices: DataFrame, checked: bool = False) -> DataFrame:
     """Known sensors' messages with their ``label`` and ``role``; unknown serials dropped.
 
-    The device table is a fixed dimension; it is broadcast after a size check.
+    The device table is a fixed dimension; it is broadcast after a size check
+    (pass ``checked=True`` with the result of ``device_dimension`` to reuse one).
     """
-    dims = checked_broadcast(devices.select("serial", "label", "role"), MAX_DEVICES)
+    dims = devices if checked else device_dimension(devices)
     return good.join(dims, "serial", "inner")
 
 

@@ -111,7 +111,7 @@ def run_live_deltas(spark: SparkSession, source: str, devices: DataFrame, work_d
     stream = read_sensor_stream(spark, source, **source_options)
     transport = transport or DryRunTransport()
     firsts = _firsts_log(work_dir)
-    device_rows = devices.select("serial", "label", "role")
+    device_rows = sensors.device_dimension(devices)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         decoded = sensors.decode_messages(batch, keep=("msg_value",)).persist(
@@ -119,7 +119,7 @@ def run_live_deltas(spark: SparkSession, source: str, devices: DataFrame, work_d
         try:
             good, bad = sensors.split_malformed(decoded)
             bad.write.mode("overwrite").parquet(epoch_path(f"{work_dir}/quarantine", epoch_id))
-            labelled = sensors.label_devices(good, device_rows)
+            labelled = sensors.label_devices(good, device_rows, checked=True)
             partial = sensors.first_readings(labelled, ["serial", "label", "role"],
                                              sensors.arrival_batch(batch_seconds))
             firsts.write(partial, epoch_id)
