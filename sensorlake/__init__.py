@@ -15,6 +15,7 @@ Layout:
   plans/      end-to-end jobs taking table locations and parameters
   sinks/      file, snapshot, quarantine and HTTP delivery writers
   streaming/  Structured Streaming jobs with restart-safe checkpoints
+  session.py  recommended cluster settings; ``python -m sensorlake`` runs any job
 """
 
 __version__ = "0.1.0"
