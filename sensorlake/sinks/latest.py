@@ -32,11 +32,19 @@ def _committed(spark: SparkSession, path: str, version: int) -> bool:
     return True
 
 
+def _write(df: DataFrame, path: str) -> None:
+    """Write one version, with the marker that readers look for whatever the session's default."""
+    (df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+     .parquet(path))
+
+
 def current_version(spark: SparkSession, path: str) -> int | None:
     """The newest committed version holding rows (an empty first version counts as none).
 
     A version whose write was cut short (no ``_SUCCESS`` marker) is skipped; the
-    next merge writes over it.
+    next merge writes over it.  If several versions are stored and none is marked, the
+    markers themselves were lost, and starting afresh would drop the table: that is an
+    error.
     """
     try:
         versions = [r[0] for r in spark.read.schema(SCHEMA + ", version int").parquet(path)
@@ -46,6 +54,8 @@ def current_version(spark: SparkSession, path: str) -> int | None:
     for version in versions:
         if version is not None and _committed(spark, path, version):
             return int(version)
+    if len(versions) > 1 or any(v != 1 for v in versions):
+        raise RuntimeError(f"{path} holds versions {versions} but none is marked complete")
     return None
 
 
@@ -68,7 +78,7 @@ def merge_latest(telemetry_rows: DataFrame, path: str) -> DataFrame:
     version = current_version(spark, path)
     if version is None:
         # Overwrite: an earlier empty or failed first version holds no rows.
-        incoming.write.mode("overwrite").parquet(f"{path}/version=1")
+        _write(incoming, f"{path}/version=1")
         return _version(spark, path, 1)
     stored = _version(spark, path, version)
     old = stored.select(*KEYS, latest_rank().alias("old_rank"))
@@ -80,7 +90,7 @@ def merge_latest(telemetry_rows: DataFrame, path: str) -> DataFrame:
         if upgrades.limit(1).count() == 0:
             return stored
         merged = stored.join(upgrades.select(*KEYS), KEYS, "left_anti").unionByName(upgrades)
-        merged.write.mode("overwrite").parquet(f"{path}/version={version + 1}")
+        _write(merged, f"{path}/version={version + 1}")
     finally:
         upgrades.unpersist()
     return _version(spark, path, version + 1)
