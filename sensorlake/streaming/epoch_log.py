@@ -74,6 +74,8 @@ class EpochLog:
             spark = df.sparkSession
             merged = self.merge(self.as_of(spark, epoch))
             merged.write.mode("overwrite").parquet(self._compact(gen))
+            # A generation may have no rows, so that it is closed is noted apart.
+            spark.range(1).write.mode("overwrite").parquet(f"{self.base}/closed/gen={gen}")
 
     def epoch(self, spark: SparkSession, epoch: int) -> DataFrame:
         """The partial rows written by one epoch."""
@@ -87,10 +89,10 @@ class EpochLog:
 
     def current(self, spark: SparkSession) -> DataFrame:
         """All partial rows written so far (merge them for the result)."""
-        compacted = self._read(spark, f"{self.base}/compact")
+        closed = self._read(spark, f"{self.base}/closed")
         last = None
-        if compacted is not None:
-            row = compacted.select(F.max("gen")).first()
+        if closed is not None:
+            row = closed.select(F.max("gen")).first()
             last = None if row is None or row[0] is None else int(row[0])
         if last is None:
             return self._view(spark, None, 0)
