@@ -75,10 +75,10 @@ class HttpTransport:
             resp.read()
         except (OSError, http.client.HTTPException) as exc:
             self.close()
-            return None, str(exc)[:200], True
+            return None, str(exc), True
         if 200 <= resp.status < 300:
             return resp.status, None, False
-        return resp.status, str(resp.reason)[:200], resp.status in self.retry_codes
+        return resp.status, str(resp.reason), resp.status in self.retry_codes
 
 
 class DryRunTransport:
@@ -89,7 +89,7 @@ class DryRunTransport:
         try:
             json.loads(body)
         except ValueError as exc:
-            return None, f"invalid JSON: {exc}"[:200], False
+            return None, f"invalid JSON: {exc}", False
         return None, None, False
 
 

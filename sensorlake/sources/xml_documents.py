@@ -52,7 +52,7 @@ def parse_document(doc_id: int, body: str | None) -> list[tuple]:
     try:
         root = ET.fromstring(body or "")
     except ET.ParseError as exc:
-        return [(doc_id, None, None, None, None, False, str(exc)[:200])]
+        return [(doc_id, None, None, None, None, False, str(exc))]
     rows = []
     for position, member in enumerate(list(root), start=1):
         children = list(member)
