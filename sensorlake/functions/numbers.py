@@ -32,3 +32,9 @@ def percent_label(share) -> Column:
     ``'%.1f'`` does; shares are at most 1, so no grouping separator appears.
     """
     return F.concat(F.format_number(_col(share) * 100, 1), F.lit("%"))
+
+
+def finite_or_null(c: str | Column) -> Column:
+    """The value, or null where it is NaN or infinite."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(~F.isnan(c) & (F.abs(c) < float("inf")), c)

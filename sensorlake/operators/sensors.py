@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.context import checked_broadcast
-from sensorlake.functions import is_decimal_text
+from sensorlake.functions import is_decimal_text, is_json_object
 from sensorlake.operators.frames import first_per_group, with_columns_once
 
 POSITION = ["msg_partition", "msg_offset"]
@@ -45,7 +45,7 @@ def decode_messages(feed: DataFrame, value_col: str = "msg_value",
     parsed = F.from_json(raw, schemas.SENSOR_MESSAGE_TEXT).cast(schemas.SENSOR_MESSAGE_RENAMED)
     carried = [*POSITION, "msg_time", *keep] + ([] if value_col in keep else [value_col])
     df = with_columns_once(feed.select(*carried),
-                           {"_object": F.json_object_keys(raw).isNotNull(), "m": parsed})
+                           {"_object": is_json_object(raw), "m": parsed})
     spelled = [f"m.{name}_{case}" for name in MEASURES for case in ("lc", "uc")]
     good = F.col("_object")
     for c in spelled:

@@ -13,32 +13,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.functions import envelope_body, format_epoch_seconds, nan_to_null
+from sensorlake.functions import envelope_body, finite_or_null, format_epoch_seconds, is_json_object, nan_to_null
 from sensorlake.operators.frames import with_columns_once
 
 # Local time of the sites: a fixed UTC+3, used only for the date text.
 LOCAL_OFFSET_SECONDS = 10_800
+# Epoch seconds whose date has a year of four digits, in any time zone.
+DATED = (-62_135_500_000, 253_402_200_000)
 DATE_TEXT = "dd.MM.yyyy HH:mm:ss"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Responses with ``valid``, ``city`` and the typed body fields.
 
-    Valid means the body is a JSON object with an integer ``dt`` and an object
-    ``main``.  ``city`` is ``city_id``, else the body's integer ``id``.
+    Valid means the body is a JSON object with an integer ``dt`` in the years 1 to 9999
+    and an object ``main``.  Numbers that are NaN or infinite count as missing.  ``city`` is ``city_id``, else the body's integer ``id``.
     """
     body = F.from_json("body", schemas.WEATHER_BODY)
-    df = with_columns_once(responses, {"_object": F.json_object_keys("body").isNotNull(),
+    df = with_columns_once(responses, {"_object": is_json_object(F.col("body")),
                                        "b": body})
-    valid = F.col("_object") & F.col("b.dt").isNotNull() & F.col("b.main").isNotNull()
+    valid = F.col("_object") & F.col("b.dt").between(*DATED) & F.col("b.main").isNotNull()
     return df.select(
         "response_id", "fetched_at", "city_id", "body",
         F.coalesce(valid, F.lit(False)).alias("valid"),
         F.coalesce(F.col("city_id"), F.col("b.id")).alias("city"),
         F.col("b.dt").alias("dt"),
-        F.col("b.main.temp").alias("temp"),
-        F.col("b.main.pressure").alias("pressure"),
-        F.col("b.main.humidity").alias("humidity"))
+        *[finite_or_null(f"b.main.{n}").alias(n) for n in ("temp", "pressure", "humidity")])
 
 
 def telemetry_records(parsed: DataFrame, offset_seconds: int = LOCAL_OFFSET_SECONDS) -> DataFrame:
