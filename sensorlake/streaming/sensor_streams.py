@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,12 +73,17 @@ def run_archive(spark: SparkSession, source: str, archive: str, quarantine: str,
         w = w.trigger(availableNow=True) if run_seconds is None else \
             w.trigger(processingTime="30 seconds")
         queries.append(w.start())
-    for q in queries:
-        if run_seconds is None:
-            q.awaitTermination()
-        else:
-            q.awaitTermination(run_seconds)
+    ends = None if run_seconds is None else time.monotonic() + run_seconds
+    try:
+        # Whichever query fails or ends first, the other one is not left behind.
+        while any(q.isActive for q in queries) and not any(q.exception() for q in queries):
+            if ends is not None and time.monotonic() >= ends:
+                break
+            next(q for q in queries if q.isActive).awaitTermination(1)
+    finally:
+        for q in queries:
             q.stop()
+    for q in queries:
         if q.exception() is not None:
             raise q.exception()
     return queries
@@ -86,6 +93,7 @@ def run_archive(spark: SparkSession, source: str, archive: str, quarantine: str,
 
 FIRSTS_SCHEMA = ("batch long, serial string, label string, role string, msg_partition int, "
                  "msg_offset long, temp double, humidity double, pressure double")
+LIVE_BATCH_SECONDS = 30
 # Epochs per compacted generation of a stream's partial results.
 COMPACT_EVERY = 100
 
@@ -99,16 +107,21 @@ def merged_first_readings(partials: DataFrame) -> DataFrame:
 
 
 def run_live_deltas(spark: SparkSession, source: str, devices: DataFrame, work_dir: str,
-                    transport=None, batch_seconds: int = sensors.REPLAY_BATCH_SECONDS,
+                    transport=None, batch_seconds: int | None = None,
                     run_seconds: float | None = None, **source_options):
     """Per batch: first readings, baseline-minus-compared deltas, posted payloads.
 
+    A pair is posted when it first appears and again only if its body changes.  Batches
+    last 30 seconds live (with ``run_seconds``) and an hour in replays by default.
+
     Layout under ``work_dir``: ``firsts`` (an ``EpochLog`` of partial first
     readings), ``quarantine/epoch=N`` (malformed messages), ``deliveries/epoch=N``
     (statuses of the payloads posted for the batches that epoch touched) and
     ``checkpoint``.
     """
     stream = read_sensor_stream(spark, source, **source_options)
+    if batch_seconds is None:
+        batch_seconds = sensors.REPLAY_BATCH_SECONDS if run_seconds is None else LIVE_BATCH_SECONDS
     transport = transport or DryRunTransport()
     firsts = _firsts_log(work_dir)
     device_rows = sensors.device_dimension(devices)
@@ -127,9 +140,15 @@ def run_live_deltas(spark: SparkSession, source: str, devices: DataFrame, work_d
             decoded.unpersist()
         spark_ = batch.sparkSession
         touched = firsts.epoch(spark_, epoch_id).select("batch").distinct()
-        partials = firsts.as_of(spark_, epoch_id).join(touched, "batch", "left_semi")
-        deltas = sensors.pair_deltas(merged_first_readings(partials), device_rows)
-        deliver(sensors.delta_payloads(deltas), "body", ["batch", "baseline", "compared"],
+
+        def payloads(partials: DataFrame) -> DataFrame:
+            known = merged_first_readings(partials.join(touched, "batch", "left_semi"))
+            return sensors.delta_payloads(sensors.pair_deltas(known, device_rows))
+
+        posted = payloads(firsts.as_of(spark_, epoch_id, include_epoch=False))
+        new = payloads(firsts.as_of(spark_, epoch_id)).join(
+            posted, ["batch", "baseline", "compared", "body"], "left_anti")
+        deliver(new, "body", ["batch", "baseline", "compared"],
                 transport, epoch_path(f"{work_dir}/deliveries", epoch_id))
 
     return start(stream, handle, f"{work_dir}/checkpoint", "live_sensor_deltas", run_seconds)
