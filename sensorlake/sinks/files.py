@@ -18,12 +18,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite", cluster: bool = False) -> None:
     """Write a Parquet table, optionally partitioned (one folder per partition value).
 
-    ``cluster`` first hash-partitions the rows by the partition columns so each
-    folder gets one file instead of one per task; use it for aggregated
-    outputs whose partitions are of similar size.
+    ``cluster`` first brings each partition's rows together, so that its folder gets
+    few files instead of one per task; adaptive execution splits large partitions.
     """
     if partition_by and cluster:
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
