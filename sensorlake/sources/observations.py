@@ -29,10 +29,10 @@ def clean_observations(df: DataFrame) -> DataFrame:
 
 
 def parse_observation_lines(lines: DataFrame, col: str = "value") -> DataFrame:
-    """Observation rows from a column of JSON-lines text, either key spelling."""
+    """Observation rows from a column of JSON-lines text, either key spelling; blank lines are skipped."""
     parsed = F.from_json(F.col(col), _LINE_SCHEMA,
                          {"allowNonNumericNumbers": "true"}).cast(_RENAMED)
-    rows = with_columns_once(lines.select(col), {"o": parsed})
+    rows = with_columns_once(lines.where(F.col(col).rlike(r"\S")).select(col), {"o": parsed})
     return rows.select(*[F.coalesce(F.col(f"o.{n}_lc"), F.col(f"o.{n}_uc")).alias(n)
                          for n, _ in _FIELDS])
 
