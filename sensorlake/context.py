@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -38,6 +39,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/sensorlake/{job}/{uuid.uuid4().hex}"
 
 
+def standing_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder under the shared work root that runs of ``job`` on ``tables_dir`` have in common."""
+    name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/sensorlake/{job}/{name}"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
@@ -58,23 +65,3 @@ def broadcast_if_at_most(df: DataFrame, known_rows: int,
                          max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` when its row count, already known, is within the bound."""
     return F.broadcast(df) if known_rows <= max_rows else df
-
-
-# Scans with at least this many partitions are never spread: re-shuffling a
-# table that already keeps many tasks busy costs more than it saves.
-SPREAD_MAX_PARTITIONS = 64
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a thinly partitioned input over more tasks before per-row heavy work.
-
-    A table stored as one big row group is scanned by a single task, which
-    would also do all of its JSON parsing or sketch updates.  Inputs scanned by
-    ``min(cores, SPREAD_MAX_PARTITIONS)`` tasks or more are returned unchanged,
-    so on a cluster large tables are never re-shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    target = min_partitions or min(cores, SPREAD_MAX_PARTITIONS)
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

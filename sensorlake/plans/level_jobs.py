@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.context import new_run_dir
+from sensorlake.context import new_run_dir, standing_dir
 from sensorlake.operators import buckets, levels
 from sensorlake.sinks import (
     DryRunTransport, append_by_name, deliver, read_snapshot, write_snapshot,
@@ -214,10 +214,13 @@ def endpoint_hourly_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def level_matrix_snapshot_append(spark: SparkSession, tables_dir: str,
                                  endpoint: str | None = None, snapshot: str | None = None
                                  ) -> DataFrame:
-    """Append this run's hourly rows, by column name, to a chart snapshot; return it."""
+    """Append this run's hourly rows, by column name, to a chart snapshot; return it.
+
+    By default the snapshot belongs to the folder of tables, so every run adds to it.
+    """
     s = hourly_setup(spark, tables_dir, endpoint)
     m = setup_matrix(s)
-    snapshot = snapshot or new_run_dir(spark, "level_matrix_snapshot")
+    snapshot = snapshot or standing_dir(spark, "level_matrix_snapshot", tables_dir)
     rows = (_empty(spark, MATRIX_SCHEMA) if m is None else m.select(*MATRIX_COLUMNS))
     run = rows.withColumns({"endpoint_keyhash": F.lit(s.endpoint),
                             "run_at": F.current_timestamp()})

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.context import new_run_dir, spread
+from sensorlake.context import new_run_dir, standing_dir
 from sensorlake.operators import buckets, telemetry
 from sensorlake.sinks import write_jsonl, write_snapshot, write_table
 from sensorlake.sources import read_tables_dir
@@ -54,7 +54,8 @@ def weekly_report(spark: SparkSession, tables_dir: str, entity_ids=None, keys=No
                   ) -> DataFrame:
     """Weekly mean per device, metric and completed week; written as JSON lines.
 
-    Without ``entity_ids``/``keys`` every series is reported.  The report is
+    Lines are in order of device, metric and week.  Without ``entity_ids``/``keys`` every
+    series is reported.  The report is
     written once to ``output`` (a new run folder by default) and read back.
     """
     df = _telemetry(spark, tables_dir)
@@ -64,11 +65,11 @@ def weekly_report(spark: SparkSession, tables_dir: str, entity_ids=None, keys=No
     if keys is not None:
         allowed["key"] = keys
     series = telemetry.select_series(df, **allowed) if allowed else df
-    report = buckets.weekly_means(series, origin_ms)
+    report = buckets.weekly_means(series, origin_ms).orderBy("Device", "Datatype", "week").drop("week")
     output = output or new_run_dir(spark, "weekly_report")
     write_jsonl(report, output)
     return (spark.read.schema("Device string, `Time frame` string, Datatype string, "
-                              "`Avg value` double, week long").json(output))
+                              "`Avg value` double").json(output))
 
 
 def telemetry_daily_rollup(spark: SparkSession, tables_dir: str,
@@ -106,8 +107,7 @@ def approx_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_daily_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device metric and UTC day: value count and approximate p50 and p95."""
-    # Sketch updates are per-row CPU work: spread them over every core.
-    return telemetry.daily_value_quantiles(spread(_telemetry(spark, tables_dir)))
+    return telemetry.daily_value_quantiles(_telemetry(spark, tables_dir))
 
 
 def daily_wind_means(spark: SparkSession, tables_dir: str, key: str = "windspeedms",
@@ -182,9 +182,12 @@ GROUP BY d.i, e.o
 
 def latest_telemetry_upsert(spark: SparkSession, tables_dir: str,
                             table: str | None = None) -> DataFrame:
-    """Merge the telemetry table into a latest-values table and return the table."""
+    """Merge the telemetry table into a latest-values table and return the table.
+
+    By default the table belongs to the folder of tables, so a second run builds on the first.
+    """
     from sensorlake.sinks.latest import merge_latest
-    table = table or new_run_dir(spark, "latest_telemetry")
+    table = table or standing_dir(spark, "latest_telemetry", tables_dir)
     return merge_latest(_telemetry(spark, tables_dir), table)
 
 
@@ -209,6 +212,6 @@ SELECT w.entity_id AS "Device",
        || '-' ||
        strftime(make_timestamp((1495411200000 + (w.week + 1) * 604800000) * 1000),
                 '%d.%m.%Y %H:%M:%S') AS "Time frame",
-       w.key AS "Datatype", m.a AS "Avg value", w.week
+       w.key AS "Datatype", m.a AS "Avg value"
 FROM w LEFT JOIN m USING (entity_id, key, week)
 """

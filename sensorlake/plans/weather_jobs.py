@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.context import new_run_dir, spread
+from sensorlake.context import new_run_dir
 from sensorlake.operators import weather
 from sensorlake.sinks import DryRunTransport, deliver, write_table
 from sensorlake.sources import read_tables_dir
@@ -15,7 +15,7 @@ FEED_COLUMNS = ["response_id", "ts", "date", "humidity", "pressure", "temp", "bo
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     # JSON parsing is per-row CPU work: make sure every core takes part.
-    raw = spread(read_tables_dir(spark, tables_dir, "weather_api_responses"))
+    raw = read_tables_dir(spark, tables_dir, "weather_api_responses")
     return weather.parse_responses(raw)
 
 
