@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import WORD_CACHE
+from sensorlake.llm.common import WORD_CACHE, checkpoint
 
 # Each line holds terms that can stand in for one another.
 IDENTITY_TERMS = (
@@ -31,7 +31,7 @@ IDENTITY_TERMS = (
 )
 # Rows the model is fitted to at most.  The rows with the smallest hashed ids are taken.
 TRAINING_ROWS = 10_000
-FEATURES = 1 << 22          # hashed features, two for each word or beginning of a word
+FEATURES = 1 << 21          # hashed features, two for each word or beginning of a word
 MAX_FEATURES = 1_000        # most telling features that are fitted
 COUNTERFACTUAL = 1.0        # weight of the penalty for score changes
 SPARSITY = 2e-3             # weight of the absolute-value penalty
@@ -102,49 +102,52 @@ class ToxicityModel:
         return score
 
 
-def _fit(labels: np.ndarray, texts: list[np.ndarray], others: list[np.ndarray | None],
-         counterfactual: float) -> ToxicityModel:
-    """Accelerated proximal gradient descent on the features that tell the labels apart."""
-    n, positive = len(labels), int(labels.sum())
-    if positive in (0, n):
-        return ToxicityModel(-10.0 if positive == 0 else 10.0, {})
-    row = np.repeat(np.arange(n), [len(t) for t in texts])
-    column = np.concatenate(texts)
-    seen = np.bincount(column, minlength=FEATURES)
-    toxic = np.bincount(column, weights=labels[row], minlength=FEATURES)
-    share, clean_share = toxic / positive, (seen - toxic) / (n - positive)
+def _telling(stats: pa.Table, n: int, positive: int) -> np.ndarray:
+    """Features whose share of texts tells the labels apart, best first.
+
+    ``stats`` has feature, seen and toxic: in how many texts, and toxic ones, each occurs.
+    """
+    seen, toxic = stats["seen"].to_numpy(), stats["toxic"].to_numpy()
+    clean = seen - toxic
     error = np.sqrt(seen / n * (1 - seen / n) * (1 / positive + 1 / (n - positive))) + 1e-12
-    ratio = np.log((toxic + 0.5) / (positive + 1) / ((seen - toxic + 0.5) / (n - positive + 1)))
-    evidence = np.abs(share - clean_share) / error * (np.abs(ratio) >= np.log(MIN_RATIO)) * (seen >= 3)
-    kept = np.argsort(-evidence, kind="stable")[:MAX_FEATURES]
-    kept = kept[evidence[kept] >= MIN_EVIDENCE]
-    place = np.full(FEATURES, -1)
-    place[kept] = np.arange(len(kept))
-
-    def matrix(lists: list[np.ndarray]) -> np.ndarray:
+    ratio = np.log((toxic + 0.5) / (positive + 1) / ((clean + 0.5) / (n - positive + 1)))
+    evidence = np.abs(toxic / positive - clean / (n - positive)) / error * (np.abs(ratio) >= np.log(MIN_RATIO))
+    order = np.lexsort((stats["feature"].to_numpy(), -evidence))[:MAX_FEATURES]
+    return stats["feature"].to_numpy()[order[evidence[order] >= MIN_EVIDENCE]]
+
+
+def _fit(rows: pa.Table, kept: np.ndarray, counterfactual: float) -> ToxicityModel:
+    """Accelerated proximal gradient descent over the features ``kept``.
+
+    ``rows`` has toxic, own (features) and other (features with terms swapped, or null).
+    """
+    place = {int(f): i for i, f in enumerate(kept)}
+
+    def matrix(lists: pa.ChunkedArray) -> np.ndarray:
         m = np.zeros((len(lists), len(kept) + 1), np.float32)
         m[:, -1] = 1.0   # the bias
-        for i, fs in enumerate(lists):
-            at = place[fs]
-            m[i, at[at >= 0]] = 1.0
+        for i, features in enumerate(lists.to_pylist()):
+            m[i, [place[f] for f in features]] = 1.0
         return m
 
-    x = matrix(texts)
-    pairs = [i for i, o in enumerate(others) if o is not None]
-    change = x[pairs] - matrix([others[i] for i in pairs]) if pairs else np.zeros((1, x.shape[1]), np.float32)
+    labels = rows["toxic"].to_numpy().astype(np.float32)
+    positive, n = int(labels.sum()), len(labels)
+    x = matrix(rows["own"])
+    swaps = rows["other"].is_valid()
+    change = (x[swaps.to_numpy()] - matrix(rows["other"].filter(swaps)) if rows["other"].null_count < n
+              else np.zeros((1, x.shape[1]), np.float32))
     # Both labels weigh the same, however rare one is.
     weight = np.where(labels == 1, 0.5 / positive, 0.5 / (n - positive)).astype(np.float32)
     curve = 0.25 * _largest(x * np.sqrt(weight)[:, None]) + counterfactual * _largest(change / np.sqrt(len(change)))
     w = ahead = np.zeros(x.shape[1], np.float32)
-    labels = labels.astype(np.float32)
     t = 1.0
     for _ in range(300):
         p = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30)))
         slope = x.T @ (weight * (p - labels)) + counterfactual * change.T @ (change @ ahead) / len(change)
         new = ahead - slope / curve
         new[:-1] = np.sign(new[:-1]) * np.maximum(np.abs(new[:-1]) - SPARSITY / curve, 0)
-        t_new = (1 + np.sqrt(1 + 4 * t * t)) / 2
         new = new.astype(np.float32)
+        t_new = (1 + np.sqrt(1 + 4 * t * t)) / 2
         ahead, w, t = (new + (t - 1) / t_new * (new - w)).astype(np.float32), new, t_new
     return ToxicityModel(float(w[-1]), {int(f): float(v) for f, v in zip(kept, w) if v})
 
@@ -166,13 +169,14 @@ def train(docs: DataFrame, labels: DataFrame, groups: tuple[tuple[str, ...], ...
 
     Null labels and ids are left out, as are ids with contradicting labels.  With one
     label only, or none, every text gets the same score.  At most ``max_rows`` labelled
-    rows are used, chosen by a hash of their ids; their features go to the driver.
+    ids are used, chosen by a hash, with one row each; the driver gets the features that
+    tell the labels apart, of which there are ``MAX_FEATURES`` at most.
     """
     chosen = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
               .agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most")).where("toxic = most")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).select("doc_id", "toxic"))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("body")).join(
-        F.broadcast(chosen), "doc_id")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"),
+                       F.coalesce("text", F.lit("")).cast("binary").alias("body")).join(F.broadcast(chosen), "doc_id")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Words()
@@ -184,17 +188,23 @@ def train(docs: DataFrame, labels: DataFrame, groups: tuple[tuple[str, ...], ...
                 swap = swapped(words, groups, zlib.crc32(str(i).encode()))
                 other.append(None if swap is None else sorted(known.of(swap)))
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), b.column("toxic").cast(pa.int32()), pa.array(own, pa.list_(pa.int32())),
-                 pa.array(other, pa.list_(pa.int32()))], ["doc_id", "toxic", "own", "other"])
+                [b.column("doc_id"), b.column("text_key"), b.column("toxic").cast(pa.int32()),
+                 pa.array(own, pa.list_(pa.int32())), pa.array(other, pa.list_(pa.int32()))],
+                ["doc_id", "text_key", "toxic", "own", "other"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    # Repeated ids can exceed the bound, so it is applied again.
-    got = (rows.mapInArrow(features, f"doc_id {kind}, toxic int, own array<int>, other array<int>")
-           .limit(max_rows).toArrow().sort_by("doc_id"))
-    if not got.num_rows:
-        return ToxicityModel(-10.0, {})
-    arrays = [[None if v is None else np.array(v, np.int64) for v in got[c].to_pylist()] for c in ("own", "other")]
-    return _fit(got["toxic"].to_numpy().astype(np.float64), *arrays, counterfactual)
+    coded = checkpoint(
+        rows.mapInArrow(features, f"doc_id {kind}, text_key bigint, toxic int, own array<int>, other array<int>")
+        .groupBy("doc_id").agg(F.min_by(F.struct("toxic", "own", "other"), "text_key").alias("row")).select("row.*"))
+    n, positive = coded.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if positive in (0, n):
+        return ToxicityModel(10.0 if positive else -10.0, {})
+    stats = (coded.select("toxic", F.explode("own").alias("feature")).groupBy("feature")
+             .agg(F.count("*").alias("seen"), F.sum("toxic").alias("toxic")).where("seen >= 3"))
+    kept = _telling(stats.toArrow(), n, positive)
+    telling = F.array(*[F.lit(int(f)) for f in kept]).cast("array<int>")
+    return _fit(coded.select("toxic", F.array_intersect("own", telling).alias("own"),
+                             F.array_intersect("other", telling).alias("other")).toArrow(), kept, counterfactual)
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
