@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 from math import e, log
 
@@ -38,7 +39,9 @@ ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer menu modal nav navbar navigation newsletter notice notices paywall popup promo promoted "
     "related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary "
-    "contentinfo search".split())
+    "contentinfo search masthead topbar".split())
+# With one of these, a name tells what an element stands beside: "content-with-sidebar".
+BESIDE_WORDS = frozenset("has with no without".split())
 # A start tag closes open elements of these kinds, up to the given ancestors.
 CLOSES = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
           "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
@@ -47,7 +50,7 @@ CLOSES_P = BLOCKS - {"html", "body", "td", "th", "tr", "tbody", "thead", "tfoot"
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-WORD = re.compile(r"[a-z]+")
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
@@ -68,7 +71,14 @@ def _is_aside(tag: str, attributes: str, parent: Element) -> bool:
             parent = parent.parent
         return parent is None   # a page's header, not an article's
     return tag not in ("html", "body", "article", "main") and "=" in attributes and any(
-        not ASIDE_WORDS.isdisjoint(WORD.findall((a or b or c).lower())) for a, b, c in NAMED.findall(attributes))
+        _names_aside(name) for a, b, c in NAMED.findall(attributes) for name in (a or b or c).split())
+
+
+@lru_cache(maxsize=10_000)
+def _names_aside(name: str) -> bool:
+    words = {w.lower() for w in WORD.findall(name)}
+    return BESIDE_WORDS.isdisjoint(words) and (
+        not ASIDE_WORDS.isdisjoint(words) or {"site", "header"} <= words)
 
 
 def parse(html: str) -> Element:

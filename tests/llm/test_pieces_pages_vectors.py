@@ -82,3 +82,11 @@ def test_neighbours(spark, monkeypatch):
     assert hits >= 0.9 * 60 and len(got) == 60
     assert all(r.score == pytest.approx(unit[r.query_id] @ unit[r.vec_id], abs=1e-12) for r in got)
     assert nearest.nearest(vectors.limit(0), vectors).count() == 0
+
+
+def test_names_of_elements_in_any_spelling():
+    # A made-up page.
+    text = "The council agreed on Monday to repair the old bridge before the next winter."
+    page = (f"<body><div class='content-with-sidebar'><p>{text}</p><p>{text}</p></div>"
+            f"<div class='siteFooter'>{text}</div><div id='cookieNotice'>{text}</div></body>")
+    assert page_text.main_text(page) == f"{text}\n\n{text}"
