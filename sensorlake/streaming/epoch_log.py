@@ -2,30 +2,40 @@
 
 Epoch ``N`` of a stream writes its partial result to
 ``parts/gen=G/epoch=N`` (``G = N // compact_every``), overwriting whatever a
-failed earlier attempt of the same epoch left there.  After the last epoch of
-generation ``G`` the log writes ``compact/gen=G``: the merge of
-``compact/gen=G-1`` and every part of ``G``.  A reader therefore touches one
-compacted table and at most ``compact_every`` part folders, however long the
-stream has been running.  ``merge`` must map partial rows to partial rows of
-the same schema (a ``min`` or a ``sum`` per key), so merging in any grouping
-gives the same result.
+failed earlier attempt of the same epoch left there.  Keys belong to slices,
+such as days.  After the last epoch of generation ``G`` the log merges the
+slices that ``G`` touched, and only those, into ``compact/gen=G/slice=S``;
+``index/gen=G`` says for every slice which generation holds its newest rows.
+A reader that names its slices therefore touches their compacted rows and at
+most ``compact_every`` part folders, however long the stream has been running.
+``merge`` must map partial rows to partial rows of the same schema (a ``min``
+or a ``sum`` per key), so merging in any grouping gives the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from sensorlake.sinks.files import write_table
+
 
 class EpochLog:
+    """``slice_sql`` gives a key's slice as a whole number; null counts as slice 0.
+
+    The driver holds one pair of numbers per slice, so slices are stretches of
+    time, not keys that grow with the data.
+    """
+
     def __init__(self, base: str, schema: str, merge: Callable[[DataFrame], DataFrame],
-                 compact_every: int = 100):
+                 slice_sql: str = "0", compact_every: int = 100):
         self.base = base.rstrip("/")
         self.schema = schema
         self.merge = merge
+        self.slice_sql = f"coalesce(cast({slice_sql} as bigint), 0)"
         self.compact_every = compact_every
 
     def _gen(self, epoch: int) -> int:
@@ -43,27 +53,32 @@ class EpochLog:
         except AnalysisException:
             return None
 
-    def _columns(self, spark: SparkSession) -> list[str]:
-        return spark.createDataFrame([], self.schema).columns
-
-    def _view(self, spark: SparkSession, compact_gen: int | None, parts_gen: int,
-              before_epoch: int | None = None) -> DataFrame:
-        cols = self._columns(spark)
-        pieces = []
-        if compact_gen is not None:
-            compacted = self._read(spark, self._compact(compact_gen))
-            if compacted is not None:
-                pieces.append(compacted.select(*cols))
+    def _index(self, spark: SparkSession, gen: int) -> dict[int, int]:
+        """Slice -> generation with its compacted rows, as of the end of ``gen``."""
+        if gen < 0:
+            return {}
+        rows = spark.read.parquet(f"{self.base}/index/gen={gen}").where("slice is not null")
+        return {r["slice"]: r["written"] for r in rows.collect()}
+
+    def slices(self, df: DataFrame) -> set[int]:
+        """The slices that the keys of ``df`` belong to."""
+        return {r[0] for r in df.select(F.expr(self.slice_sql)).distinct().collect()}
+
+    def _view(self, spark: SparkSession, closed: int, parts_gen: int,
+              before_epoch: int | None = None, slices: Iterable[int] | None = None) -> DataFrame:
+        """Rows compacted up to generation ``closed`` and the parts of ``parts_gen``."""
+        index = self._index(spark, closed)
+        wanted = sorted(index if slices is None else index.keys() & set(slices))
+        out = spark.createDataFrame([], self.schema)
+        if wanted:
+            out = spark.read.schema(self.schema).parquet(
+                *[f"{self._compact(index[s])}/slice={s}" for s in wanted])
         parts = self._read(spark, self._parts(parts_gen))
         if parts is not None:
             if before_epoch is not None:
                 parts = parts.where(F.col("epoch") < before_epoch)
-            pieces.append(parts.select(*cols))
-        if not pieces:
-            return spark.createDataFrame([], self.schema)
-        out = pieces[0]
-        for p in pieces[1:]:
-            out = out.unionByName(p)
+            parts = parts.select(*out.columns)
+            out = out.unionByName(parts) if wanted else parts
         return out
 
     def write(self, df: DataFrame, epoch: int) -> None:
@@ -71,29 +86,35 @@ class EpochLog:
         gen = self._gen(epoch)
         df.write.mode("overwrite").parquet(f"{self._parts(gen)}/epoch={epoch}")
         if (epoch + 1) % self.compact_every == 0:
-            spark = df.sparkSession
-            merged = self.merge(self.as_of(spark, epoch))
-            merged.write.mode("overwrite").parquet(self._compact(gen))
-            # A generation may have no rows, so that it is closed is noted apart.
-            spark.range(1).write.mode("overwrite").parquet(f"{self.base}/closed/gen={gen}")
+            self._close(df.sparkSession, gen, epoch)
+
+    def _close(self, spark: SparkSession, gen: int, epoch: int) -> None:
+        touched = self.slices(spark.read.parquet(self._parts(gen)))
+        merged = self.merge(self.as_of(spark, epoch, slices=touched))
+        write_table(merged.withColumn("slice", F.expr(self.slice_sql)), self._compact(gen),
+                    ["slice"], cluster=True)
+        index = self._index(spark, gen - 1) | dict.fromkeys(touched, gen)
+        # The row without a slice notes that the generation is closed, also when it has no rows.
+        rows = [(None, gen), *sorted(index.items())]
+        (spark.createDataFrame(rows, "slice long, written long").coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.base}/index/gen={gen}"))
 
     def epoch(self, spark: SparkSession, epoch: int) -> DataFrame:
         """The partial rows written by one epoch."""
         return spark.read.parquet(f"{self._parts(self._gen(epoch))}/epoch={epoch}")
 
-    def as_of(self, spark: SparkSession, epoch: int, include_epoch: bool = True) -> DataFrame:
-        """All partial rows up to ``epoch`` (or strictly before it)."""
+    def as_of(self, spark: SparkSession, epoch: int, include_epoch: bool = True,
+              slices: Iterable[int] | None = None) -> DataFrame:
+        """All partial rows up to ``epoch`` (or strictly before it).
+
+        With ``slices``, compacted rows of other slices are not read; rows of other
+        slices that are not compacted yet may still be among the result.
+        """
         gen = self._gen(epoch)
-        return self._view(spark, gen - 1 if gen > 0 else None, gen,
-                          None if include_epoch else epoch)
+        return self._view(spark, gen - 1, gen, None if include_epoch else epoch, slices)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """All partial rows written so far (merge them for the result)."""
-        closed = self._read(spark, f"{self.base}/closed")
-        last = None
-        if closed is not None:
-            row = closed.select(F.max("gen")).first()
-            last = None if row is None or row[0] is None else int(row[0])
-        if last is None:
-            return self._view(spark, None, 0)
+        index = self._read(spark, f"{self.base}/index")
+        last = -1 if index is None else index.agg(F.max("gen")).first()[0]
         return self._view(spark, last, last + 1)

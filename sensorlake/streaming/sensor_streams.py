@@ -96,6 +96,8 @@ FIRSTS_SCHEMA = ("batch long, serial string, label string, role string, msg_part
 LIVE_BATCH_SECONDS = 30
 # Epochs per compacted generation of a stream's partial results.
 COMPACT_EVERY = 100
+# Batches whose first readings are stored, read and compacted together.
+BATCHES_PER_SLICE = 1000
 
 
 def merged_first_readings(partials: DataFrame) -> DataFrame:
@@ -139,14 +141,15 @@ def run_live_deltas(spark: SparkSession, source: str, devices: DataFrame, work_d
         finally:
             decoded.unpersist()
         spark_ = batch.sparkSession
-        touched = firsts.epoch(spark_, epoch_id).select("batch").distinct()
+        mine = firsts.epoch(spark_, epoch_id)
+        touched, slices = mine.select("batch").distinct(), firsts.slices(mine)
 
         def payloads(partials: DataFrame) -> DataFrame:
             known = merged_first_readings(partials.join(touched, "batch", "left_semi"))
             return sensors.delta_payloads(sensors.pair_deltas(known, device_rows))
 
-        posted = payloads(firsts.as_of(spark_, epoch_id, include_epoch=False))
-        new = payloads(firsts.as_of(spark_, epoch_id)).join(
+        posted = payloads(firsts.as_of(spark_, epoch_id, include_epoch=False, slices=slices))
+        new = payloads(firsts.as_of(spark_, epoch_id, slices=slices)).join(
             posted, ["batch", "baseline", "compared", "body"], "left_anti")
         deliver(new, "body", ["batch", "baseline", "compared"],
                 transport, epoch_path(f"{work_dir}/deliveries", epoch_id))
@@ -155,7 +158,8 @@ def run_live_deltas(spark: SparkSession, source: str, devices: DataFrame, work_d
 
 
 def _firsts_log(work_dir: str) -> EpochLog:
-    return EpochLog(f"{work_dir}/firsts", FIRSTS_SCHEMA, merged_first_readings, COMPACT_EVERY)
+    return EpochLog(f"{work_dir}/firsts", FIRSTS_SCHEMA, merged_first_readings,
+                    f"batch div {BATCHES_PER_SLICE}", COMPACT_EVERY)
 
 
 def live_deltas_result(spark: SparkSession, work_dir: str, devices: DataFrame,
@@ -175,7 +179,7 @@ WINDOW_PARTIALS_SCHEMA = ("serial string, window_s long, messages long, temp_sum
 
 def _windows_log(work_dir: str) -> EpochLog:
     return EpochLog(f"{work_dir}/partials", WINDOW_PARTIALS_SCHEMA,
-                    sensors.sum_window_partials, COMPACT_EVERY)
+                    sensors.sum_window_partials, "window_s div 86400", COMPACT_EVERY)
 
 
 def run_event_time_windows(spark: SparkSession, source: str, work_dir: str,

@@ -59,7 +59,7 @@ def run_current_weather_stream(spark: SparkSession, source: str, work_dir: str,
             parsed.unpersist()
         s = batch.sparkSession
         mine = log.epoch(s, epoch_id)
-        earlier = log.as_of(s, epoch_id, include_epoch=False)
+        earlier = log.as_of(s, epoch_id, include_epoch=False, slices=log.slices(mine))
         new = mine.join(earlier.select("city", "dt"), ["city", "dt"], "left_anti")
         deliver(_records(new), "body", ["city", "dt"], transport,
                 epoch_path(f"{work_dir}/deliveries", epoch_id))
@@ -69,7 +69,8 @@ def run_current_weather_stream(spark: SparkSession, source: str, work_dir: str,
 
 
 def _log(work_dir: str) -> EpochLog:
-    return EpochLog(f"{work_dir}/partials", PARTIAL_SCHEMA, _best, COMPACT_EVERY)
+    return EpochLog(f"{work_dir}/partials", PARTIAL_SCHEMA, _best, "dt div 86400",
+                    COMPACT_EVERY)
 
 
 def current_weather_result(spark: SparkSession, work_dir: str) -> DataFrame:

@@ -26,3 +26,19 @@ def test_compaction_keeps_results(spark):
                         .collect())
         assert before == [("a", sum(range(5))), ("b", 5)]
     assert results[0] == results[1] == results[2] == [("a", 21), ("b", 7)]
+
+
+def test_a_generation_rewrites_and_reads_only_its_slices(spark):
+    schema = "day long, v long"
+
+    def total(df):
+        return df.groupBy("day").agg(F.sum("v").alias("v"))
+
+    log = EpochLog(scratch_dir("log-"), schema, total, "day", compact_every=2)
+    for epoch, days in enumerate([[1, 2], [2], [2, None], [3], [3], []]):
+        log.write(spark.createDataFrame([(d, 10) for d in days], schema), epoch)
+    rows = {r["day"]: r["v"] for r in total(log.current(spark)).collect()}
+    assert rows == {1: 10, 2: 30, None: 10, 3: 20}
+    assert log._index(spark, 2) == {1: 0, 2: 1, 0: 1, 3: 2}
+    files = log.as_of(spark, 6, include_epoch=False, slices={1, 3}).inputFiles()
+    assert files and all("/slice=1/" in f or "/slice=3/" in f for f in files)
