@@ -3,7 +3,9 @@
     spark-submit --py-files sensorlake.zip -m sensorlake JOB --tables DIR \\
         [--param name=value ...] [--output PATH] [--format parquet|json|csv] [--show N]
 
-``--tables`` is the folder holding one ``<table>.parquet`` per input table.
+``--tables`` is the folder holding one ``<table>.parquet`` per input table.  A table that
+lies elsewhere is given by ``--source TABLE=JSON``, the format, path and options of its
+Spark source: ``--source 'sensor_feed={"format": "kafka", "subscribe": "sensors", ...}'``.
 Parameters are passed to the job by name; values are read as JSON when they
 parse (numbers, lists, booleans), else as text.  Without ``--output`` the first
 rows are shown.  ``python -m sensorlake --list`` prints the jobs.
@@ -16,9 +18,11 @@ import datetime as dt
 import json
 import sys
 
+from sensorlake.context import table_source
 from sensorlake.plans import (
     level_jobs, sensor_jobs, stream_jobs, telemetry_jobs, weather_jobs, weather_report,
 )
+from sensorlake.schemas import TABLES
 
 _MODULES = [telemetry_jobs, level_jobs, weather_report, sensor_jobs, stream_jobs, weather_jobs]
 
@@ -52,6 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="sensorlake", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("--tables")
+    parser.add_argument("--source", action="append", default=[], metavar="TABLE=JSON")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--output")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
@@ -64,12 +69,17 @@ def main(argv: list[str] | None = None) -> int:
             doc = (registry[name].__doc__ or "").strip().splitlines()
             print(f"{name:32s} {doc[0] if doc else ''}")
         return 0
-    if args.job not in registry or not args.tables:
-        parser.error("a known job and --tables are required (see --list)")
+    if args.job not in registry or not (args.tables or args.source):
+        parser.error("a known job and --tables or --source are required (see --list)")
+    tables = args.tables
+    if args.source:
+        tables = {name: table_source(args.tables, name) for name in TABLES} if args.tables else {}
+        for name, _, source in (s.partition("=") for s in args.source):
+            tables[name] = json.loads(source)
     params = dict(p.split("=", 1) for p in args.param)
     from pyspark.sql import SparkSession
     spark = SparkSession.builder.appName(f"sensorlake-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.tables, **{k: _value(v) for k, v in params.items()})
+    result = registry[args.job](spark, tables, **{k: _value(v) for k, v in params.items()})
     if args.output:
         result.write.mode("overwrite").format(args.format).save(args.output)
     else:

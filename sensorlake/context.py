@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,10 @@ from pyspark.sql import functions as F
 # broadcast to every executor; above it the join falls back to a shuffle.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# Where a job finds its tables: a folder with one ``<name>.parquet`` each, or for every
+# table name the ``format``, ``path`` and options of the Spark source that holds it.
+Tables = str | Mapping[str, Mapping[str, str]]
+
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, snapshots and job outputs.
@@ -39,15 +45,20 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/sensorlake/{job}/{uuid.uuid4().hex}"
 
 
-def standing_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """The folder under the shared work root that runs of ``job`` on ``tables_dir`` have in common."""
-    name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+def standing_dir(spark: SparkSession, job: str, tables: Tables) -> str:
+    """The folder under the shared work root that runs of ``job`` on ``tables`` have in common."""
+    text = tables.rstrip("/") if isinstance(tables, str) else json.dumps(tables, sort_keys=True)
+    name = hashlib.sha256(text.encode()).hexdigest()[:16]
     return f"{work_root(spark)}/sensorlake/{job}/{name}"
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    """Location of table ``name`` inside a folder of Parquet tables."""
-    return os.path.join(tables_dir, f"{name}.parquet")
+def table_source(tables: Tables, name: str) -> dict[str, str]:
+    """What the readers need for table ``name``: its path, or its format, options and path."""
+    if isinstance(tables, str):
+        return {"path": os.path.join(tables, f"{name}.parquet")}
+    if name not in tables:
+        raise ValueError(f"no source given for table {name}")
+    return dict(tables[name])
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

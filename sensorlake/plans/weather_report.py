@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.context import new_run_dir, table_path
+from sensorlake.context import new_run_dir, table_source
 from sensorlake.operators import observations as ops
 from sensorlake.sinks import write_jsonl, write_table
 from sensorlake.sources import parse_observation_documents, read_observations, read_tables_dir
@@ -21,7 +21,7 @@ REPORT_MONTH = 5
 
 
 def _obs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_observations(spark, table_path(tables_dir, "observations"), format="parquet")
+    return read_observations(spark, **{"format": "parquet", **table_source(tables_dir, "observations")})
 
 
 def hot_days(spark: SparkSession, tables_dir: str, above: float = ops.HOT_ABOVE) -> DataFrame:
@@ -121,7 +121,10 @@ def extreme_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_weather_report(spark: SparkSession, observations_path: str, year: int = REPORT_YEAR,
                        month: int = REPORT_MONTH, format: str = "json") -> DataFrame:
     """The report pipeline: read observations, publish views, return the one-row summary."""
-    obs = read_observations(spark, observations_path, format=format)
+    return _report(spark, read_observations(spark, observations_path, format=format), year, month)
+
+
+def _report(spark: SparkSession, obs: DataFrame, year: int, month: int) -> DataFrame:
     ops.register_views(spark, obs)
     return ops.weather_report(obs, year, month)
 
@@ -129,8 +132,7 @@ def run_weather_report(spark: SparkSession, observations_path: str, year: int =
 def daily_weather_report(spark: SparkSession, tables_dir: str, year: int = REPORT_YEAR,
                          month: int = REPORT_MONTH) -> DataFrame:
     """One-row weather summary of the stored observations table (see run_weather_report)."""
-    return run_weather_report(spark, table_path(tables_dir, "observations"), year, month,
-                              format="parquet")
+    return _report(spark, _obs(spark, tables_dir), year, month)
 
 
 def run_xml_to_jsonl(spark: SparkSession, docs: DataFrame, output: str,

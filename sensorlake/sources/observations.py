@@ -37,11 +37,12 @@ def parse_observation_lines(lines: DataFrame, col: str = "value") -> DataFrame:
                          for n, _ in _FIELDS])
 
 
-def read_observations(spark: SparkSession, path: str, format: str = "json") -> DataFrame:
-    """Observations from JSON lines (declared schema, no inference) or a table format."""
+def read_observations(spark: SparkSession, path: str | None = None, format: str = "json",
+                      **options) -> DataFrame:
+    """Observations from JSON lines (declared schema, no inference) or a table format with options."""
     if format == "json":
         raw = parse_observation_lines(spark.read.text(path))
     else:
-        raw = spark.read.format(format).load(path).select(
+        raw = spark.read.format(format).options(**options).load(path).select(
             *[F.col(f.name).cast(f.dataType) for f in schemas.OBSERVATIONS.fields])
     return clean_observations(raw)

@@ -19,17 +19,25 @@ from pyspark.sql.types import StructType
 from sensorlake import schemas
 
 
-def read_table_stream(spark: SparkSession, path: str, schema: StructType,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet folder, or one Parquet file, as an append-only stream."""
-    reader = spark.readStream.schema(schema)
+def read_table_stream(spark: SparkSession, path: str | None, schema: StructType,
+                      max_files_per_trigger: int | None = None, format: str = "parquet",
+                      **options) -> DataFrame:
+    """A Parquet folder, or one Parquet file, as an append-only stream.
+
+    Other file formats are read with ``schema`` too.  A source that brings its own schema
+    is named by its ``format`` and options, without a path, and projected to ``schema``.
+    """
+    if path is None:
+        raw = spark.readStream.format(format).options(**options).load()
+        return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    reader = spark.readStream.format(format).options(**options).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not path.endswith("/"):
+    if format == "parquet" and path.endswith(".parquet") and not path.endswith("/"):
         folder, name = os.path.split(path)
         reader = reader.option("pathGlobFilter", name)
         path = folder
-    return reader.parquet(path)
+    return reader.load(path)
 
 
 def read_sensor_stream(spark: SparkSession, path: str | None = None, format: str = "parquet",
@@ -43,4 +51,4 @@ def read_sensor_stream(spark: SparkSession, path: str | None = None, format: str
             F.col("timestamp").alias("msg_time"),
             F.col("key").cast("string").alias("msg_key"),
             F.col("value").cast("string").alias("msg_value"))
-    return read_table_stream(spark, path, schemas.SENSOR_FEED, max_files_per_trigger)
+    return read_table_stream(spark, path, schemas.SENSOR_FEED, max_files_per_trigger, format, **options)

@@ -2,9 +2,9 @@
 
 In production the telemetry and level logs live in a wide-column store and are
 read through its Spark connector (``format`` plus host/keyspace/table options,
-given per read so that two stores can be read in one session).  Here the same
-readers load Parquet.  Either way the schema is declared, so Catalyst prunes
-columns and pushes filters into the scan.
+given per read so that two stores can be read in one session); a folder of
+Parquet tables needs no options.  Either way only the declared columns are
+selected, so Catalyst prunes columns and pushes filters into the scan.
 """
 
 from __future__ import annotations
@@ -12,21 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake import schemas
-from sensorlake.context import table_path
+from sensorlake.context import Tables, table_source
+
+# Text formats, which have no schema of their own.
+SCHEMALESS = ("json", "csv")
 
 
 def read_table(spark: SparkSession, path: str | None = None, *, name: str | None = None,
                format: str = "parquet", **options) -> DataFrame:
     """Scan one table.
 
-    ``name`` selects the declared schema of a known table.  For Parquet the
-    file's own schema is used and then projected to the declared columns; other
-    formats (for example a connector with ``keyspace``/``table`` options) get
-    the declared schema up front.
+    ``name`` selects the declared schema of a known table.  Sources with a schema
+    of their own (Parquet, or a connector with ``keyspace``/``table`` options) are
+    projected to the declared columns; JSON and CSV are parsed with it.
     """
     reader = spark.read.format(format).options(**options)
     schema = schemas.TABLES.get(name) if name else None
-    if format != "parquet" and schema is not None:
+    if format in SCHEMALESS and schema is not None:
         reader = reader.schema(schema)
     df = reader.load(path) if path is not None else reader.load()
     if schema is not None:
@@ -34,6 +36,6 @@ def read_table(spark: SparkSession, path: str | None = None, *, name: str | None
     return df
 
 
-def read_tables_dir(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Table ``name`` from a folder holding one ``<name>.parquet`` per table."""
-    return read_table(spark, table_path(tables_dir, name), name=name)
+def read_tables_dir(spark: SparkSession, tables_dir: Tables, name: str) -> DataFrame:
+    """Table ``name`` from a folder holding one ``<name>.parquet`` per table, or from its own source."""
+    return read_table(spark, name=name, **table_source(tables_dir, name))

@@ -28,7 +28,7 @@ def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 # ---------------------------------------------------------------- live view
 
-def run_live_view(spark: SparkSession, source: str, output: str, checkpoint: str,
+def run_live_view(spark: SparkSession, source: str | None, output: str, checkpoint: str,
                   sql: str = "SELECT * FROM data", run_seconds: float | None = None,
                   **source_options):
     """Expose each batch's well-formed messages as the view ``data`` and store ``sql`` on it.
@@ -47,7 +47,7 @@ def run_live_view(spark: SparkSession, source: str, output: str, checkpoint: str
 
 # ------------------------------------------------------------------ archive
 
-def run_archive(spark: SparkSession, source: str, archive: str, quarantine: str,
+def run_archive(spark: SparkSession, source: str | None, archive: str, quarantine: str,
                 checkpoint: str, run_seconds: float | None = None, **source_options):
     """Append decoded messages to a table partitioned by ``msg_date``; bad ones to quarantine.
 
@@ -108,7 +108,7 @@ def merged_first_readings(partials: DataFrame) -> DataFrame:
             .select(*keys, *[F.col(f"f.{c}").alias(c) for c in cols]))
 
 
-def run_live_deltas(spark: SparkSession, source: str, devices: DataFrame, work_dir: str,
+def run_live_deltas(spark: SparkSession, source: str | None, devices: DataFrame, work_dir: str,
                     transport=None, batch_seconds: int | None = None,
                     run_seconds: float | None = None, **source_options):
     """Per batch: first readings, baseline-minus-compared deltas, posted payloads.
@@ -182,7 +182,7 @@ def _windows_log(work_dir: str) -> EpochLog:
                     sensors.sum_window_partials, "window_s div 86400", COMPACT_EVERY)
 
 
-def run_event_time_windows(spark: SparkSession, source: str, work_dir: str,
+def run_event_time_windows(spark: SparkSession, source: str | None, work_dir: str,
                            width_seconds: int = 600, run_seconds: float | None = None,
                            **source_options):
     """Ten-minute device-clock window sums per batch, stored per epoch.

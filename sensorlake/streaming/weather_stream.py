@@ -40,11 +40,11 @@ def _records(best: DataFrame) -> DataFrame:
         *RESULT_COLUMNS)
 
 
-def run_current_weather_stream(spark: SparkSession, source: str, work_dir: str, transport=None,
+def run_current_weather_stream(spark: SparkSession, source: str | None, work_dir: str, transport=None,
                                run_seconds: float | None = None,
-                               max_files_per_trigger: int | None = None):
+                               max_files_per_trigger: int | None = None, **source_options):
     stream = read_table_stream(spark, source, schemas.WEATHER_API_RESPONSES,
-                               max_files_per_trigger)
+                               max_files_per_trigger, **source_options)
     transport = transport or DryRunTransport()
     log = _log(work_dir)
 
