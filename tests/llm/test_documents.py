@@ -215,6 +215,20 @@ def test_exchange_finds_two_languages():
     assert len(set(of[:10])) == len(set(of[10:])) == 1 and of[0] != of[10]
 
 
+def test_seldom_words_learn_their_neighbours(spark):
+    # Made-up texts in two languages: ten common words each, every one followed by one of 1,500 seldom words.
+    rng = random.Random(6)
+    texts = []
+    for language in "ab":
+        seldom = [f"{language}{k}x" for k in range(1500)] * 8
+        rng.shuffle(seldom)
+        texts += [" ".join(f"{language}{rng.randrange(10)} {w}" for w in seldom[i:i + 20]) for i in range(0, len(seldom), 20)]
+    pure, mixed = (" ".join(f"a{k % 10} {other}{k * 7}x" for k in range(200)) for other in "ab")
+    docs = spark.createDataFrame([*enumerate(texts), (-1, pure), (-2, mixed)], "doc_id long, text string").coalesce(1)
+    score = {r.doc_id: r.score for r in class_model.score_texts(docs, F.col("doc_id") >= 0).where("doc_id < 0").collect()}
+    assert score[-1] > score[-2] + 100   # half a power of ten per seldom word
+
+
 def test_neutral_mentions_stay_clean(spark, nothing):
     # Made-up sentences; the insult is a harmless invented word.
     rng = random.Random(5)
