@@ -3,7 +3,8 @@
 Each table turns unit vectors by a pseudo-random rotation (three rounds of random signs
 and a Hadamard transform) and files them under the nearest signed axis.  A query looks
 not only under its own axis but under the next nearest ones too (multiprobe), and every
-vector found there is compared exactly, in blocks, as one matrix product.
+vector found there is compared exactly, in blocks, as one matrix product.  Queries that
+find too few vectors this way are compared with all of them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.llm.common import checkpoint
+
 TABLES = 4
 # Share of the axes a query looks under, per table.  Right for vectors that hardly
 # cluster, whose neighbours are far away; clustered ones need far fewer.
@@ -87,6 +90,8 @@ def _few_copies(ids: np.ndarray, x: np.ndarray, k: int) -> np.ndarray:
     whole = np.ascontiguousarray(x + 0.0).view(np.dtype((np.void, x.shape[1] * 8))).ravel()
     _, kind = np.unique(whole, return_inverse=True)
     order = np.lexsort((ids, kind))
+    again = (kind[order][1:] == kind[order][:-1]) & (ids[order][1:] == ids[order][:-1])
+    order = order[np.append(True, ~again)]   # a repeated row counts once
     first = np.searchsorted(kind[order], kind[order])
     return np.sort(order[np.arange(len(order)) - first <= k])
 
@@ -102,7 +107,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
     part; nor do those of another length than most.  Rows that share an id count as one,
     with their best score.  Empty tables give no rows.
 
-    Which neighbours are found is a matter of chance: more ``tables`` and ``probes`` (a
+    Every query gets ``k`` rows, or all other vectors if there are fewer.  Which neighbours
+    are found is a matter of chance: more ``tables`` and ``probes`` (a
     share of all axes) find more of them and compare more vectors.
     """
     def ready(df: DataFrame) -> DataFrame:
@@ -112,8 +118,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
     candidates = ready(vectors)
     length = candidates.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     same_length = F.size("vector") == (length["n"] if length else 0)
-    filed = _filed(candidates.where(same_length), tables, None)
-    asked = _filed(ready(queries).where(same_length), tables, probes)
+    candidates, wanted = candidates.where(same_length), ready(queries).where(same_length)
+    filed, asked = _filed(candidates, tables, None), _filed(wanted, tables, probes)
 
     # A full bucket is cut into blocks, and its queries go to each of them.  There are
     # tables x 2 x dimensions buckets, whatever the number of vectors.
@@ -130,26 +136,53 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
             few = _few_copies(ids, x, k)
             ids, x = ids[few], x[few]
             x_norm = np.sqrt((x * x).sum(axis=1))
+            _, name, rows = np.unique(ids, return_inverse=True, return_counts=True)
+            most = k * rows.max()   # so many rows hold k different ids
             every_id, every = q["id"].to_numpy(), _matrix(q["vector"], q.num_rows)
             for at in range(0, len(every), SLICE):
                 own, y = every_id[at:at + SLICE], every[at:at + SLICE]
                 y_norm = np.sqrt((y * y).sum(axis=1))
                 score = (y / y_norm[:, None]) @ (x / x_norm[:, None]).T
                 score[own[:, None] == ids[None, :]] = -np.inf
-                least = np.partition(score, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(own), -2.0)
+                least = np.partition(score, -most, axis=1)[:, -most] if len(ids) > most else np.full(len(own), -2.0)
                 i, j = np.nonzero((score >= least[:, None] - SAME) & np.isfinite(score))
                 exact = (y[i] * x[j]).sum(axis=1) / (y_norm[i] * x_norm[j])
                 order = np.lexsort((ids[j], -exact, i))
                 i, j, exact = i[order], j[order], exact[order]
+                if most > k:
+                    first = np.sort(np.unique(i * len(ids) + name[j], return_index=True)[1])
+                    i, j, exact = i[first], j[first], exact[first]
                 best = np.arange(len(i)) - np.searchsorted(i, i) < k
                 out.append((own[i[best]], ids[j[best]], exact[best]))
         columns = [np.concatenate(c) for c in zip(*out)] or [np.array([], np.int64)] * 2 + [np.array([])]
         return pa.table({"query_id": columns[0], "vec_id": columns[1], "score": columns[2]})
 
     kind = vectors.schema[id_col].dataType.simpleString()
-    found = (asked.groupBy("bucket", "block").cogroup(filed.groupBy("bucket", "block"))
-             .applyInArrow(compare, f"query_id {kind}, vec_id {kind}, score double")
-             .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+
+    def best(asked: DataFrame, filed: DataFrame) -> DataFrame:
+        return (asked.groupBy("bucket", "block").cogroup(filed.groupBy("bucket", "block"))
+                .applyInArrow(compare, f"query_id {kind}, vec_id {kind}, score double")
+                .groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+                .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+                .select("query_id", "rank", "vec_id", "score"))
+
+    found = checkpoint(best(asked, filed))
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = checkpoint(wanted.join(full, "id", "left_anti"))
+    n_short = short.count()
+    if not n_short:
+        return found
+    # Every block of these queries meets every block of vectors.
+    parts, blocks = -(-n_short // BLOCK), max(1, -(-candidates.count() // BLOCK))
+
+    def dealt(n: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+
+    def each(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    completed = best(short.select(dealt(parts).alias("bucket"), each(blocks).alias("block"), "id", "vector"),
+                     candidates.select(each(parts).alias("bucket"), dealt(blocks).alias("block"), "id", "vector"))
+    return found.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").select(
+        "query_id", "rank", "vec_id", "score").unionByName(completed)

@@ -84,6 +84,20 @@ def test_neighbours(spark, monkeypatch):
     assert nearest.nearest(vectors.limit(0), vectors).count() == 0
 
 
+def test_every_query_gets_its_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK", 100)
+    rng = np.random.default_rng(2)
+    cone = rng.normal(size=64) + 0.01 * rng.normal(size=(400, 64))
+    few = rng.normal(size=(5, 64))
+    for x, want in ((np.vstack((-cone[:1], cone)), 5), (few, 4)):   # a query opposite all others; a small table
+        data = [(i, row.tolist()) for i, row in enumerate(x)]
+        vectors = spark.createDataFrame(data + data[1:2] * 9, "vec_id long, embedding array<double>")
+        got = nearest.nearest(vectors, vectors.where("vec_id = 0"), k=5).orderBy("rank").collect()
+        unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+        assert [r.vec_id for r in got] == list(1 + np.argsort(-unit[1:] @ unit[0])[:want])
+        assert [r.rank for r in got] == list(range(1, want + 1))
+
+
 def test_names_of_elements_in_any_spelling():
     # A made-up page.
     text = "The council agreed on Monday to repair the old bridge before the next winter."
