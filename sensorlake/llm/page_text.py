@@ -167,14 +167,17 @@ def choose(root: Element) -> list[Element]:
     elements = _all(root)
     best = max(elements, key=lambda x: (x.sum, x.density))
     threshold = best.density
-    up, way = best, {best}
+    up, way, article = best, {best}, None
     while up.parent is not None:
-        if up.tag == "article":
-            return [up]      # the author's own bounds of the article
+        if up.tag == "article" and article is None:
+            article = up
         up = up.parent
         way.add(up)
         if up.tag not in ("#page", "html"):
             threshold = min(threshold, up.density)
+    if article is not None:   # the author's own bounds; a long text may fill several
+        return [x for x in article.parent.children
+                if x is article or x.tag == "article" and x.density >= threshold]
     chosen, stack = [], [root]
     while stack:
         x = stack.pop()

@@ -98,6 +98,15 @@ def test_every_query_gets_its_neighbours(spark, monkeypatch):
         assert [r.rank for r in got] == list(range(1, want + 1))
 
 
+def test_text_split_over_several_articles():
+    # A made-up page.
+    text = "The council agreed on Monday to repair the old bridge before the next winter."
+    part = "<article>" + 5 * f"<p>{text}</p>" + "</article>"
+    teaser = "<article><a href=1>More</a> <a href=2>News</a></article>"
+    page = f"<body><div><a href=3>Home</a></div><div>{part}{part}{teaser}{part}</div></body>"
+    assert page_text.main_text(page) == "\n\n".join([text] * 15)
+
+
 def test_names_of_elements_in_any_spelling():
     # A made-up page.
     text = "The council agreed on Monday to repair the old bridge before the next winter."
