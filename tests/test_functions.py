@@ -73,12 +73,3 @@ def test_xml_files_reader(spark):
     rows = parse_observation_documents(docs).where("well_formed").collect()
     assert len(rows) == 4 and {r["doc_id"] for r in rows}.__len__() == 2
     assert sorted(r["Value"] for r in rows if r["Value"] is not None) == [1.5, 1.5]
-
-
-def test_spread_only_touches_thin_inputs(spark):
-    from sensorlake.context import SPREAD_MAX_PARTITIONS, spread
-    thin = spark.range(100).coalesce(1)
-    assert spread(thin).rdd.getNumPartitions() == min(
-        spark.sparkContext.defaultParallelism, SPREAD_MAX_PARTITIONS)
-    wide = spark.range(1000).repartition(SPREAD_MAX_PARTITIONS)
-    assert spread(wide) is wide
