@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.context import new_run_dir
 from sensorlake.llm import (
-    class_model, exact_dedup, mixing, near_dedup, nearest, page_text, passages, sentencepieces, sharding,
-    toxicity)
+    class_model, exact_dedup, mixing, near_dedup, nearest, page_text, passages, phrases, sentencepieces,
+    sharding, simhash, toxicity)
 from sensorlake.llm.common import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -99,3 +99,14 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def collocated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"), longest=3, least=10, keep=2000)
+
+
+def alike_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents, their SimHash fingerprints and the family of similar ones each belongs to."""
+    found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), radius=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
