@@ -14,6 +14,7 @@ its last word and the one without its first.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.common import (
-    CHUNK_BYTES, MIN_CHUNKS, checkpoint, mix, power_of_two, split_by_owner, text_bytes)
+    CHUNK_BYTES, MIN_CHUNKS, checkpoint, mix, power_of_two, text_bytes)
 
 BREAKS = re.compile(rb"[.,;:!?\n-\r]+")
 BREAK = b"."          # stands between pieces; no word can be one
@@ -108,7 +109,6 @@ def _words(t: pa.Table) -> tuple[np.ndarray, list[tuple[str, bytes]]]:
     Words of different languages are different.
     """
     known: dict[str, Numbers] = {}
-    texts, keys = [np.array([-1])], [[]]
     parts = []
     for lang, body in zip(t["lang"].to_pylist(), t["body"].to_pylist()):
         numbers = known.setdefault(lang, Numbers({BREAK: 0}))
@@ -119,20 +119,30 @@ def _words(t: pa.Table) -> tuple[np.ndarray, list[tuple[str, bytes]]]:
     place = {lang: np.full(len(numbers), -1) for lang, numbers in known.items()}
     for i, (lang, word) in enumerate(keys):
         place[lang][known[lang][word]] = i
-    return np.concatenate(texts + [place[lang][at] for lang, at in parts]), keys
+    return np.concatenate([place[lang][at] for lang, at in parts]), keys
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers, first all their lowest bytes, then the next: high bytes are alike and compress well."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(sent: bytes) -> np.ndarray:
+    return np.frombuffer(sent, np.uint8).reshape(8, -1).T.ravel().view("<i8")
+
+
+def _by_owner(marks: np.ndarray, n_owners: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted things dealt to owners by their hashes: the new order, and where each owner's begin."""
+    owner = (marks & np.uint64(n_owners - 1)).astype(np.int32)
+    return np.argsort(owner, kind="stable"), np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=n_owners))))
 
 
 def _word_owners(keys: list[tuple[str, bytes]], n_owners: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the words by owner, and where each owner's begin."""
-    marks = np.array([xxhash.xxh64_intdigest(word) for _, word in keys], np.uint64)
-    order = np.argsort(marks, kind="stable")
-    return order, split_by_owner(marks[order], n_owners)
+    return _by_owner(np.array([xxhash.xxh64_intdigest(word) for _, word in keys], np.uint64), n_owners)
 
 
 def _pair_owners(first: np.ndarray, second: np.ndarray, n_owners: int) -> tuple[np.ndarray, np.ndarray]:
-    marks = mix(mix(first.astype(np.uint64)) + second.astype(np.uint64))
-    order = np.argsort(marks, kind="stable")
-    return order, split_by_owner(marks[order], n_owners)
+    return _by_owner(mix(mix(first.astype(np.uint64)) + second.astype(np.uint64)), n_owners)
 
 
 def _replied(replies: pa.Table, level: int, order: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -140,7 +150,7 @@ def _replied(replies: pa.Table, level: int, order: np.ndarray, cuts: np.ndarray)
     numbers = np.zeros(len(order), np.int64)
     for depth, owner, sent in zip(*(replies[c].to_pylist() for c in ("level", "owner", "numbers"))):
         if depth == level:
-            numbers[order[cuts[owner]:cuts[owner + 1]]] = np.frombuffer(sent, np.int64)
+            numbers[order[cuts[owner]:cuts[owner + 1]]] = unpacked(sent)
     return numbers
 
 
@@ -176,15 +186,18 @@ def count_phrases(docs: DataFrame, longest: int, least: int,
         return pa.table({
             "chunk": pa.array(np.full(len(owners), t["chunk"][0].as_py()), pa.int32()),
             "owner": pa.array(owners, pa.int32()),
-            "langs": pa.array([[keys[i][0] for i in m] for m in mine], pa.list_(pa.string())),
-            "words": pa.array([[keys[i][1] for i in m] for m in mine], pa.list_(pa.binary())),
-            "counts": pa.array([counts[m].tobytes() for m in mine], pa.binary())})
+            "langs": pa.array([list(Counter(keys[i][0] for i in m).items()) for m in mine],
+                              pa.map_(pa.string(), pa.int32())),
+            "words": pa.array([b"\n".join([keys[i][1] for i in m]) for m in mine], pa.binary()),
+            "counts": pa.array([packed(counts[m]) for m in mine], pa.binary())})
 
     def count_words(t: pa.Table) -> pa.Table:
         total, every = {}, {}
-        sent = [list(zip(langs, words)) for langs, words in zip(t["langs"].to_pylist(), t["words"].to_pylist())]
+        # Words come sorted by language, with the number of words of each.
+        sent = [list(zip([lang for lang, n in langs for _ in range(n)], words.split(b"\n")))
+                for langs, words in zip(t["langs"].to_pylist(), t["words"].to_pylist())]
         for keys, counts in zip(sent, t["counts"].to_pylist()):
-            for key, n in zip(keys, np.frombuffer(counts, np.int64).tolist()):
+            for key, n in zip(keys, unpacked(counts).tolist()):
                 total[key] = total.get(key, 0) + n
                 every[key[0]] = every.get(key[0], 0) + n
         owner = t["owner"][0].as_py()
@@ -197,7 +210,7 @@ def count_phrases(docs: DataFrame, longest: int, least: int,
         return pa.table({
             "chunk": pa.array([*t["chunk"].to_pylist(), -1], pa.int32()),
             "owner": pa.array([owner] * (len(sent) + 1), pa.int32()),
-            "numbers": pa.array([*(np.array([number.get(k, 0) for k in keys], np.int64).tobytes() for keys in sent), None],
+            "numbers": pa.array([*(packed(np.array([number.get(k, 0) for k in keys])) for keys in sent), None],
                                 pa.binary()),
             "found": pa.array([None] * len(sent) + [found], kind)})
 
@@ -216,13 +229,13 @@ def count_phrases(docs: DataFrame, longest: int, least: int,
             return pa.table({
                 "chunk": pa.array(np.full(len(owners), t["chunk"][0].as_py()), pa.int32()),
                 "owner": pa.array(owners, pa.int32()),
-                **{name: pa.array([values[m].tobytes() for m in mine], pa.binary())
+                **{name: pa.array([packed(values[m]) for m in mine], pa.binary())
                    for name, values in (("first", first), ("second", second), ("counts", counts))}})
         return run
 
     def add_up(t: pa.Table) -> pa.Table:
         first, second, counts = (
-            np.frombuffer(b"".join(t[c].to_pylist()), np.int64) for c in ("first", "second", "counts"))
+            np.concatenate([unpacked(sent) for sent in t[c].to_pylist()]) for c in ("first", "second", "counts"))
         rows, starts, sizes, totals = equal_partitions([first, second], counts, least)
         owner = t["owner"][0].as_py()
         ids = (owner << 40) + np.arange(len(starts)) + 1
@@ -236,11 +249,11 @@ def count_phrases(docs: DataFrame, longest: int, least: int,
         return pa.table({
             "chunk": pa.array([*t["chunk"].to_pylist(), -1], pa.int32()),
             "owner": pa.array([owner] * (t.num_rows + 1), pa.int32()),
-            "numbers": pa.array([*(n.tobytes() for n in np.split(numbers, ends)), None], pa.binary()),
+            "numbers": pa.array([*map(packed, np.split(numbers, ends)), None], pa.binary()),
             "found": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found)})
 
     asked = chunks.groupBy("chunk").applyInArrow(
-        send_words, "chunk int, owner int, langs array<string>, words array<binary>, counts binary")
+        send_words, "chunk int, owner int, langs map<string,int>, words binary, counts binary")
     answers = checkpoint(asked.groupBy("owner").applyInArrow(
         count_words, "chunk int, owner int, numbers binary, "
                      "found array<struct<id: bigint, lang: string, word: string, n: bigint>>"))
