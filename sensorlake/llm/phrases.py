@@ -13,7 +13,7 @@ its last word and the one without its first.
 
 from __future__ import annotations
 
-import re
+import math
 from collections import Counter
 
 import numpy as np
@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from sensorlake.llm.common import (
     CHUNK_BYTES, MIN_CHUNKS, checkpoint, mix, power_of_two, text_bytes)
 
-BREAKS = re.compile(rb"[.,;:!?\n-\r]+")
 BREAK = b"."          # stands between pieces; no word can be one
+BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", BREAK * 9)
 UNKNOWN = "und"
-SMALL = 256           # rows of a partition that are not worth splitting further
+SMALL = 4096          # rows of a partition that are not worth splitting further
 SCALE = 1_000_000
 MESSAGE = "chunk int, owner int, first binary, second binary, counts binary"
 ANSWER = "chunk int, owner int, numbers binary, found array<struct<id: bigint, first: bigint, second: bigint, n: bigint>>"
@@ -50,10 +50,10 @@ def equal_partitions(keys: list[np.ndarray], weights: np.ndarray | None = None,
         ends = np.cumsum(sizes)
         first = ends - sizes
         own = np.concatenate([rows[a:a + n] for a, n in zip(starts.tolist(), sizes.tolist())])
-        pointed = np.repeat(depth, sizes)
         value = keys[0][own]
-        for i in range(1, len(keys)):
-            value = np.where(pointed == i, keys[i][own], value)
+        for i in range(1, depth.max() + 1):
+            deeper = np.repeat(depth == i, sizes)
+            value[deeper] = keys[i][own[deeper]]
         pivot = np.repeat(value[first + sizes // 2], sizes)
         begin, split = starts, []
         for side, deeper in ((value < pivot, 0), (value == pivot, 1), (value > pivot, 0)):
@@ -109,16 +109,18 @@ def _words(t: pa.Table) -> tuple[np.ndarray, list[tuple[str, bytes]]]:
     Words of different languages are different.
     """
     known: dict[str, Numbers] = {}
-    parts = []
+    parts, keys, place = [], [], {}
     for lang, body in zip(t["lang"].to_pylist(), t["body"].to_pylist()):
         numbers = known.setdefault(lang, Numbers({BREAK: 0}))
-        words = BREAKS.sub(b" . ", body.lower()).split()
+        words = body.lower().translate(BREAKS).replace(BREAK, b" . ").split()
         words.append(BREAK)
         parts.append((lang, np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))))
-    keys = sorted((lang, word) for lang, numbers in known.items() for word in numbers if word != BREAK)
-    place = {lang: np.full(len(numbers), -1) for lang, numbers in known.items()}
-    for i, (lang, word) in enumerate(keys):
-        place[lang][known[lang][word]] = i
+    for lang, numbers in sorted(known.items()):
+        del numbers[BREAK]
+        words = sorted(numbers)
+        place[lang] = np.full(len(words) + 1, -1)
+        place[lang][np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))] = np.arange(len(words)) + len(keys)
+        keys += [(lang, word) for word in words]
     return np.concatenate([place[lang][at] for lang, at in parts]), keys
 
 
@@ -324,7 +326,13 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, keep: int =
     weakest = F.element_at(F.filter(cuts, lambda c: c["score"] == F.array_min(F.transform(cuts, lambda x: x["score"]))), 1)
     every = every.select("lang", "phrase", F.col("n").alias("a"), weakest.alias("cut")).select(
         "lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (every.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keep)
+    # The best of each part of a language go on to be ranked together.  With this number of
+    # parts neither a part nor the rest grows faster than the root of the number of phrases.
+    parts = F.lit(max(1, math.isqrt(every.count() // keep)))
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    some = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), parts)).orderBy(*order)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    return (every.withColumn("rank", F.row_number().over(some)).where(F.col("rank") <= keep)
+            .withColumn("rank", rank).where(F.col("rank") <= keep)
             .join(F.broadcast(totals), "lang")
             .select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
