@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,16 @@ def mask_not_below(df: DataFrame, cols: Sequence[str], limit: float) -> DataFram
     return df.withColumns({c: F.when(F.col(c) < limit, F.col(c)) for c in cols})
 
 
+def packed_order(major: Column, minor: Column) -> Column:
+    """Two whole numbers as one that sorts like the pair.
+
+    As a fixed-width value it keeps "first row" aggregates in hash tables; a struct of the
+    two would have every input row sorted.  ``major`` must lie within 18 digits.
+    """
+    return (major.cast("decimal(18,0)") * F.lit(str(2 ** 64)).cast("decimal(20,0)")
+            + (minor.cast("decimal(19,0)") + F.lit(str(2 ** 63)).cast("decimal(19,0)"))).cast("decimal(38,0)")
+
+
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the smallest ``order`` values in each group of ``keys``.
 
@@ -31,6 +41,15 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
             .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in list(order) + rest]))
 
 
+def first_by_place(df: DataFrame, keys: Sequence[str], place: Column) -> DataFrame:
+    """The row with the smallest ``place``, a number, in each group of ``keys``.
+
+    Like ``first_per_group`` but without sorting, for rows whose places are unique or
+    whose rows at the same place are copies of each other.
+    """
+    return df.groupBy(*keys).agg(*[F.min_by(c, place).alias(c) for c in df.columns if c not in keys])
+
+
 def order_by_time(df: DataFrame, col: str, ascending: bool = True) -> DataFrame:
     """Final output order by a time column (sort only results, never inputs)."""
     c = F.col(col)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sensorlake import schemas
 from sensorlake.context import checked_broadcast
 from sensorlake.functions import is_decimal_text, is_json_object
-from sensorlake.operators.frames import first_per_group, with_columns_once
+from sensorlake.operators.frames import first_by_place, packed_order, with_columns_once
 
 POSITION = ["msg_partition", "msg_offset"]
 MEASURES = ["temp", "humidity", "pressure"]
@@ -114,12 +114,12 @@ def arrival_batch(seconds: int = REPLAY_BATCH_SECONDS) -> Column:
 def first_readings(msgs: DataFrame, keys: list[str], batch: Column | None = None) -> DataFrame:
     """Per (batch, keys): the message with the smallest (partition, offset), nulls kept.
 
-    ``first_per_group`` reduces each task's rows map-side before the shuffle,
+    ``first_by_place`` reduces each task's rows map-side before the shuffle,
     so a busy sensor never lands whole on one task.
     """
     batch = arrival_batch() if batch is None else batch
     rows = msgs.select(batch.alias("batch"), *keys, *POSITION, *MEASURES)
-    return first_per_group(rows, ["batch", *keys], POSITION)
+    return first_by_place(rows, ["batch", *keys], packed_order(*map(F.col, POSITION)))
 
 
 def pair_deltas(firsts: DataFrame, devices: DataFrame,
@@ -189,33 +189,41 @@ def hourly_device_means(good: DataFrame) -> DataFrame:
                  *[F.avg(m).alias(m) for m in MEASURES]))
 
 
-def window_partials(good: DataFrame, width_seconds: int = 600) -> DataFrame:
-    """Per serial and device-clock window: count and sums, to be merged across batches."""
+def window_means(good: DataFrame, width_seconds: int = 600) -> DataFrame:
+    """Per serial and device-clock window: messages and mean readings."""
     timed = with_columns_once(good.where(F.col("serial").isNotNull()),
                               {"_t": device_time_seconds(F.col("date"))})
-    start = F.floor(F.col("_t") / F.lit(width_seconds)) * F.lit(width_seconds)
-    aggs = [F.count(F.lit(1)).alias("messages")]
-    for m in MEASURES:
-        aggs += [F.sum(m).alias(f"{m}_sum"), F.count(m).alias(f"{m}_n")]
-    return (timed.where(F.col("_t").isNotNull())
-            .groupBy("serial", start.cast("long").alias("window_s")).agg(*aggs))
-
-
-def sum_window_partials(partials: DataFrame) -> DataFrame:
-    """Partial window rows added up per (serial, window); same columns as the input."""
-    aggs = [F.sum("messages").cast("long").alias("messages")]
-    for m in MEASURES:
-        aggs += [F.sum(f"{m}_sum").alias(f"{m}_sum"), F.sum(f"{m}_n").cast("long").alias(f"{m}_n")]
-    return partials.groupBy("serial", "window_s").agg(*aggs)
-
-
-def merge_window_partials(partials: DataFrame) -> DataFrame:
-    """Window means from any number of partial tables (sums and counts add up)."""
-    merged = sum_window_partials(partials)
-    return merged.select("serial", F.timestamp_seconds("window_s").alias("window_start"),
-                         "messages",
-                         *[F.when(F.col(f"{m}_n") > 0, F.col(f"{m}_sum") / F.col(f"{m}_n"))
-                           .alias(m) for m in MEASURES])
+    start = F.timestamp_seconds(F.floor(F.col("_t") / F.lit(width_seconds)) * F.lit(width_seconds))
+    return (timed.where(F.col("_t").isNotNull()).groupBy("serial", start.alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("messages"), *[F.avg(m).alias(m) for m in MEASURES]))
+
+
+def arrival_spans(decoded: DataFrame, devices: DataFrame, seconds: int) -> DataFrame:
+    """First and last arrival per known sensor and stretch of ``seconds``.
+
+    Messages that are malformed or from unknown serials are kept together under a null
+    serial: they tell how far the topic has come.
+    """
+    known = devices.select(F.col("serial").alias("known"), "label")
+    span = F.expr(f"unix_micros(msg_time) div {seconds * 1_000_000}")
+    return (decoded.join(known, F.col("serial") == F.col("known"), "left")
+            .groupBy(F.col("known").alias("serial"), "label", span.alias("span"))
+            .agg(F.min("msg_time").alias("first_time"), F.max("msg_time").alias("last_time")))
+
+
+def silences(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """Every stretch of more than ``gap_seconds`` without a message of a known sensor.
+
+    A sensor has one row per stretch of time in ``spans``, however much it sends.  A
+    silence that lasts until the topic's last message is open: it has no end.
+    """
+    end = spans.agg(F.max("last_time")).scalar()
+    following = F.lead("first_time").over(Window.partitionBy("serial").orderBy("span"))
+    pauses = spans.where(F.col("serial").isNotNull()).select(
+        "serial", "label", F.col("last_time").alias("silent_from"), following.alias("silent_until"))
+    length = F.unix_micros(F.coalesce("silent_until", end)) - F.unix_micros("silent_from")
+    return pauses.where(length > gap_seconds * 1_000_000).select(
+        "*", F.floor(length / 1_000_000).cast("long").alias("seconds"))
 
 
 def daily_delta_summary(deltas: DataFrame) -> DataFrame:

@@ -3,18 +3,18 @@
 Responses are raw JSON bodies polled repeatedly; calls within a few minutes
 return the same observation (``dt``) again.  They are parsed once with a
 declared schema (``dt``, ``id``, ``main.temp/pressure/humidity``) and reduced to
-one row per (city, dt) by a map-side-combined ``min`` over (fetched_at,
+one row per (city, dt) by a map-side-combined ``min_by`` over (fetched_at,
 response_id), which stays cheap for the most-polled city.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.functions import envelope_body, finite_or_null, format_epoch_seconds, is_json_object, nan_to_null
-from sensorlake.operators.frames import with_columns_once
+from sensorlake.operators.frames import packed_order, with_columns_once
 
 # Local time of the sites: a fixed UTC+3, used only for the date text.
 LOCAL_OFFSET_SECONDS = 10_800
@@ -51,14 +51,15 @@ def telemetry_records(parsed: DataFrame, offset_seconds: int = LOCAL_OFFSET_SECO
             .withColumn("body", envelope_body(F.col("ts"), values)))
 
 
-def dedup_responses(parsed: DataFrame) -> DataFrame:
-    """One row per (city, dt): the earliest call (ties to the smallest id) and the call count."""
-    pick = F.min(F.struct("fetched_at", "response_id", "temp", "pressure", "humidity"))
-    return (parsed.where(F.col("valid") & F.col("city").isNotNull())
-            .groupBy("city", "dt")
-            .agg(pick.alias("p"), F.count(F.lit(1)).alias("responses"))
-            .select("city", "dt", "p.response_id", "p.fetched_at", "p.temp", "p.pressure",
-                    "p.humidity", "responses"))
+def dedup_responses(parsed: DataFrame, *more: Column) -> DataFrame:
+    """One row per (city, dt): the earliest call (ties to the smallest id) and the call count.
+
+    ``more`` are further aggregates over the same responses.
+    """
+    columns = ["response_id", "fetched_at", "temp", "pressure", "humidity"]
+    call = packed_order(F.unix_micros("fetched_at"), F.col("response_id"))
+    return (parsed.where(F.col("valid") & F.col("city").isNotNull()).groupBy("city", "dt")
+            .agg(*[F.min_by(c, call).alias(c) for c in columns], F.count(F.lit(1)).alias("responses"), *more))
 
 
 def hourly_city_temps(deduped: DataFrame) -> DataFrame:

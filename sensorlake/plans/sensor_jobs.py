@@ -17,7 +17,6 @@ from sensorlake.sources import read_tables_dir
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # JSON decoding is per-row CPU work: make sure every core takes part.
     return read_tables_dir(spark, tables_dir, "sensor_feed")
 
 
@@ -220,6 +219,19 @@ SELECT serial, make_timestamp((t // 600) * 600 * 1000000) AS window_start, count
 FROM timed WHERE t IS NOT NULL GROUP BY serial, t // 600
 """
 
+SENSOR_OUTAGES_SQL = _DECODED_SQL + """
+, seen AS (
+  SELECT serial, label, msg_time AS silent_from,
+         lead(msg_time) OVER (PARTITION BY serial ORDER BY msg_time) AS silent_until
+  FROM good JOIN sensor_devices USING (serial)),
+timed AS (
+  SELECT *, epoch_us(coalesce(silent_until, (SELECT max(msg_time) FROM sensor_feed)))
+            - epoch_us(silent_from) AS micros
+  FROM seen)
+SELECT serial, label, silent_from, silent_until, micros // 1000000 AS seconds
+FROM timed WHERE micros > 3600000000
+"""
+
 
 def _json_number(expr: str) -> str:
     return f"coalesce(CAST(round({expr}, 10) AS VARCHAR), 'null')"

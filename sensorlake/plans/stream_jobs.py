@@ -81,3 +81,13 @@ def current_weather_stream(spark: SparkSession, tables_dir: str, transport=None,
     weather_stream.run_current_weather_stream(spark, source, work_dir, transport, run_seconds,
                                               **options)
     return weather_stream.current_weather_result(spark, work_dir)
+
+
+def sensor_outages(spark: SparkSession, tables_dir: str, gap_seconds: int = 3600, work_dir: str | None = None,
+                   run_seconds: float | None = None) -> DataFrame:
+    """Stream the topic and return every silence of a known sensor longer than gap_seconds."""
+    work_dir = work_dir or new_run_dir(spark, "sensor_outages")
+    devices = read_tables_dir(spark, tables_dir, "sensor_devices")
+    source, options = _source(tables_dir, "sensor_feed")
+    sensor_streams.run_outage_watch(spark, source, devices, work_dir, gap_seconds, run_seconds, **options)
+    return sensor_streams.outages_result(spark, work_dir, gap_seconds)

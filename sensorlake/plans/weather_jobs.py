@@ -14,7 +14,6 @@ FEED_COLUMNS = ["response_id", "ts", "date", "humidity", "pressure", "temp", "bo
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # JSON parsing is per-row CPU work: make sure every core takes part.
     raw = read_tables_dir(spark, tables_dir, "weather_api_responses")
     return weather.parse_responses(raw)
 

@@ -1,12 +1,8 @@
 """Structured Streaming jobs.
 
-Each job reads its topic as a stream with a declared schema and handles every
-micro-batch in ``foreachBatch``.  Per-batch results are written to folders
-named after the batch's epoch with overwrite, so a batch replayed after a
-failure replaces its own output instead of adding to it; the stream's
-checkpoint makes a restarted job resume after the last committed batch.
-Results that depend on all data so far (first readings, window means, the
-earliest poll of an observation) are stored as per-epoch partial aggregates
-and merged on read, which keeps them exact however late a message arrives
-without holding that state inside the stream.
+Each job reads its topic as a stream with a declared schema.  What depends on all data so
+far (first readings, window means, the earliest poll of an observation, silences) is a
+streaming aggregate whose state Spark keeps in the checkpoint; every micro-batch publishes
+the rows that changed.  Outputs are stored in folders named after the batch's epoch and
+overwritten when it runs again, so a restart neither loses nor repeats rows.
 """

@@ -1,10 +1,7 @@
-"""Live jobs on the sensor topic: SQL view, archive, comparison and device-clock windows."""
+"""Live jobs on the sensor topic: SQL view, archive, comparison, device-clock windows and outages."""
 
 from __future__ import annotations
 
-import time
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -12,8 +9,8 @@ from pyspark.sql.utils import AnalysisException
 from sensorlake.operators import sensors
 from sensorlake.sinks import DryRunTransport, deliver
 from sensorlake.sources import read_sensor_stream
-from sensorlake.streaming.epoch_log import EpochLog
-from sensorlake.streaming.runner import epoch_path, start
+from sensorlake.streaming.runner import each_batch, epoch_path, run_together, to_files
+from sensorlake.streaming.updates import keep_published, latest, publish, published
 
 VIEW_COLUMNS = ["msg_partition", "msg_offset", "serial", "date", *sensors.MEASURES]
 
@@ -42,7 +39,7 @@ def run_live_view(spark: SparkSession, source: str | None, output: str, checkpoi
         good.createOrReplaceTempView("data")
         good.sparkSession.sql(sql).write.mode("overwrite").parquet(epoch_path(output, epoch_id))
 
-    return start(stream, handle, checkpoint, "live_sensor_view", run_seconds)
+    return run_together([each_batch(stream, handle, checkpoint, "live_sensor_view")], run_seconds)
 
 
 # ------------------------------------------------------------------ archive
@@ -63,144 +60,113 @@ def run_archive(spark: SparkSession, source: str | None, archive: str, quarantin
         *sensors.MEASURES)
     bad = decoded.where(~F.col("good")).select("msg_partition", "msg_offset", "msg_time",
                                                "msg_value")
-    queries = []
-    for df, path, name, parts in [(good, archive, "archive", ["msg_date"]),
-                                  (bad, quarantine, "quarantine", [])]:
-        w = (df.writeStream.format("parquet").option("path", path)
-             .option("checkpointLocation", f"{checkpoint}/{name}").queryName(f"sensor_{name}"))
-        if parts:
-            w = w.partitionBy(*parts)
-        w = w.trigger(availableNow=True) if run_seconds is None else \
-            w.trigger(processingTime="30 seconds")
-        queries.append(w.start())
-    ends = None if run_seconds is None else time.monotonic() + run_seconds
-    try:
-        # Whichever query fails or ends first, the other one is not left behind.
-        while any(q.isActive for q in queries) and not any(q.exception() for q in queries):
-            if ends is not None and time.monotonic() >= ends:
-                break
-            next(q for q in queries if q.isActive).awaitTermination(1)
-    finally:
-        for q in queries:
-            q.stop()
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
-    return queries
+    return run_together([to_files(good, archive, f"{checkpoint}/archive", "sensor_archive", "msg_date"),
+                         to_files(bad, quarantine, f"{checkpoint}/quarantine", "sensor_quarantine")], run_seconds)
 
 
 # --------------------------------------------------------------- comparison
 
 FIRSTS_SCHEMA = ("batch long, serial string, label string, role string, msg_partition int, "
                  "msg_offset long, temp double, humidity double, pressure double")
+FIRSTS_KEYS = ["batch", "serial", "label", "role"]
 LIVE_BATCH_SECONDS = 30
-# Epochs per compacted generation of a stream's partial results.
-COMPACT_EVERY = 100
-# Batches whose first readings are stored, read and compacted together.
+# Batches whose first readings are stored and read together.
 BATCHES_PER_SLICE = 1000
 
 
-def merged_first_readings(partials: DataFrame) -> DataFrame:
-    """First reading per (batch, serial) over all epochs' partial minimums."""
-    keys = ["batch", "serial", "label", "role"]
-    cols = sensors.POSITION + sensors.MEASURES
-    return (partials.groupBy(*keys).agg(F.min(F.struct(*cols)).alias("f"))
-            .select(*keys, *[F.col(f"f.{c}").alias(c) for c in cols]))
-
-
 def run_live_deltas(spark: SparkSession, source: str | None, devices: DataFrame, work_dir: str,
                     transport=None, batch_seconds: int | None = None,
                     run_seconds: float | None = None, **source_options):
     """Per batch: first readings, baseline-minus-compared deltas, posted payloads.
 
     A pair is posted when it first appears and again only if its body changes.  Batches
-    last 30 seconds live (with ``run_seconds``) and an hour in replays by default.
+    last 30 seconds live (with ``run_seconds``) and an hour in replays by default.  Spark
+    keeps each device's first reading per batch, so late messages correct it.
 
-    Layout under ``work_dir``: ``firsts`` (an ``EpochLog`` of partial first
-    readings), ``quarantine/epoch=N`` (malformed messages), ``deliveries/epoch=N``
-    (statuses of the payloads posted for the batches that epoch touched) and
-    ``checkpoint``.
+    Layout under ``work_dir``: ``firsts`` (published first readings), ``quarantine``
+    (malformed messages), ``deliveries/epoch=N`` (statuses of the payloads posted for the
+    batches that epoch touched) and ``checkpoint``.
     """
-    stream = read_sensor_stream(spark, source, **source_options)
+    decoded = sensors.decode_messages(read_sensor_stream(spark, source, **source_options), keep=("msg_value",))
+    good, bad = sensors.split_malformed(decoded)
     if batch_seconds is None:
         batch_seconds = sensors.REPLAY_BATCH_SECONDS if run_seconds is None else LIVE_BATCH_SECONDS
     transport = transport or DryRunTransport()
-    firsts = _firsts_log(work_dir)
     device_rows = sensors.device_dimension(devices)
+    labelled = sensors.label_devices(good, device_rows, checked=True)
+    firsts = sensors.first_readings(labelled, FIRSTS_KEYS[1:], sensors.arrival_batch(batch_seconds))
+    path = f"{work_dir}/firsts"
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        decoded = sensors.decode_messages(batch, keep=("msg_value",)).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        try:
-            good, bad = sensors.split_malformed(decoded)
-            bad.write.mode("overwrite").parquet(epoch_path(f"{work_dir}/quarantine", epoch_id))
-            labelled = sensors.label_devices(good, device_rows, checked=True)
-            partial = sensors.first_readings(labelled, ["serial", "label", "role"],
-                                             sensors.arrival_batch(batch_seconds))
-            firsts.write(partial, epoch_id)
-        finally:
-            decoded.unpersist()
-        spark_ = batch.sparkSession
-        mine = firsts.epoch(spark_, epoch_id)
-        touched, slices = mine.select("batch").distinct(), firsts.slices(mine)
-
-        def payloads(partials: DataFrame) -> DataFrame:
-            known = merged_first_readings(partials.join(touched, "batch", "left_semi"))
-            return sensors.delta_payloads(sensors.pair_deltas(known, device_rows))
-
-        posted = payloads(firsts.as_of(spark_, epoch_id, include_epoch=False, slices=slices))
-        new = payloads(firsts.as_of(spark_, epoch_id, slices=slices)).join(
-            posted, ["batch", "baseline", "compared", "body"], "left_anti")
-        deliver(new, "body", ["batch", "baseline", "compared"],
-                transport, epoch_path(f"{work_dir}/deliveries", epoch_id))
-
-    return start(stream, handle, f"{work_dir}/checkpoint", "live_sensor_deltas", run_seconds)
-
-
-def _firsts_log(work_dir: str) -> EpochLog:
-    return EpochLog(f"{work_dir}/firsts", FIRSTS_SCHEMA, merged_first_readings,
-                    f"batch div {BATCHES_PER_SLICE}", COMPACT_EVERY)
+    def handle(changed: DataFrame, epoch: int) -> None:
+        publish(changed, path, epoch, F.expr(f"batch div {BATCHES_PER_SLICE}"))
+        s = changed.sparkSession
+        mine = published(s, path, FIRSTS_SCHEMA).where(F.col("epoch") == epoch)
+        slices = {r["slice"] for r in mine.select("slice").distinct().collect()}
+        if not slices:
+            return
+        stored = published(s, path, FIRSTS_SCHEMA, slices).join(mine.select("batch").distinct(), "batch", "left_semi")
+
+        def payloads(rows: DataFrame) -> DataFrame:
+            return sensors.delta_payloads(sensors.pair_deltas(latest(rows, FIRSTS_KEYS), device_rows))
+
+        new = payloads(stored.where(F.col("epoch") <= epoch)).join(
+            payloads(stored.where(F.col("epoch") < epoch)), ["batch", "baseline", "compared", "body"], "left_anti")
+        deliver(new, "body", ["batch", "baseline", "compared"], transport, epoch_path(f"{work_dir}/deliveries", epoch))
+
+    return run_together([
+        each_batch(firsts, handle, f"{work_dir}/checkpoint/firsts", "live_sensor_deltas").outputMode("update"),
+        to_files(bad, f"{work_dir}/quarantine", f"{work_dir}/checkpoint/quarantine", "live_sensor_quarantine"),
+    ], run_seconds)
 
 
 def live_deltas_result(spark: SparkSession, work_dir: str, devices: DataFrame,
                        require_all_baselines: bool = False) -> DataFrame:
     """Deltas over everything the stream has committed so far."""
-    partials = _firsts_log(work_dir).current(spark)
-    return sensors.pair_deltas(merged_first_readings(partials),
-                               devices.select("serial", "label", "role"), require_all_baselines)
+    firsts = latest(published(spark, f"{work_dir}/firsts", FIRSTS_SCHEMA), FIRSTS_KEYS)
+    return sensors.pair_deltas(firsts, devices.select("serial", "label", "role"), require_all_baselines)
 
 
 # ------------------------------------------------------- device-clock windows
 
-WINDOW_PARTIALS_SCHEMA = ("serial string, window_s long, messages long, temp_sum double, "
-                          "temp_n long, humidity_sum double, humidity_n long, "
-                          "pressure_sum double, pressure_n long")
-
-
-def _windows_log(work_dir: str) -> EpochLog:
-    return EpochLog(f"{work_dir}/partials", WINDOW_PARTIALS_SCHEMA,
-                    sensors.sum_window_partials, "window_s div 86400", COMPACT_EVERY)
+WINDOWS_SCHEMA = ("serial string, window_start timestamp, messages long, temp double, humidity double, "
+                  "pressure double")
 
 
 def run_event_time_windows(spark: SparkSession, source: str | None, work_dir: str,
                            width_seconds: int = 600, run_seconds: float | None = None,
                            **source_options):
-    """Ten-minute device-clock window sums per batch, stored per epoch.
+    """Ten-minute device-clock means per sensor, corrected whenever a late message arrives."""
+    good = sensors.good_messages(sensors.decode_messages(read_sensor_stream(spark, source, **source_options)))
+    day = F.expr("unix_seconds(window_start) div 86400")
+    return run_together([keep_published(sensors.window_means(good, width_seconds), f"{work_dir}/windows", day,
+                                        f"{work_dir}/checkpoint", "sensor_event_time_windows")], run_seconds)
 
-    Late messages add to their window's partials whenever they arrive, so the
-    merged means always cover every message received.
-    """
-    stream = read_sensor_stream(spark, source, **source_options)
 
-    log = _windows_log(work_dir)
+def event_time_windows_result(spark: SparkSession, work_dir: str) -> DataFrame:
+    return latest(published(spark, f"{work_dir}/windows", WINDOWS_SCHEMA), ["serial", "window_start"])
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        good = sensors.good_messages(sensors.decode_messages(batch))
-        log.write(sensors.window_partials(good, width_seconds), epoch_id)
 
-    return start(stream, handle, f"{work_dir}/checkpoint", "sensor_event_time_windows",
-                 run_seconds)
+# -------------------------------------------------------------------- outages
 
+SPANS_SCHEMA = "serial string, label string, span long, first_time timestamp, last_time timestamp"
 
-def event_time_windows_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    return sensors.merge_window_partials(_windows_log(work_dir).current(spark))
+
+def run_outage_watch(spark: SparkSession, source: str | None, devices: DataFrame, work_dir: str,
+                     gap_seconds: int = 3600, run_seconds: float | None = None, **source_options):
+    """Watch the topic for sensors that send nothing for more than ``gap_seconds``.
+
+    Spark keeps the first and the last arrival of every known sensor in each stretch of
+    ``gap_seconds``.  Within such a stretch no silence can be too long, so these two times
+    are enough, in whatever order messages arrive.
+    """
+    decoded = sensors.decode_messages(read_sensor_stream(spark, source, **source_options))
+    spans = sensors.arrival_spans(decoded, sensors.device_dimension(devices), gap_seconds)
+    day = F.expr(f"span * {gap_seconds} div 86400")
+    return run_together([keep_published(spans, f"{work_dir}/spans", day, f"{work_dir}/checkpoint",
+                                        "sensor_outages")], run_seconds)
+
+
+def outages_result(spark: SparkSession, work_dir: str, gap_seconds: int = 3600) -> DataFrame:
+    """All silences over what the stream has committed so far, open ones included."""
+    spans = latest(published(spark, f"{work_dir}/spans", SPANS_SCHEMA), ["serial", "label", "span"])
+    return sensors.silences(spans, gap_seconds)

@@ -1,16 +1,13 @@
 """Live current-weather feed: one telemetry record per new (city, observation time).
 
-Polls repeat the same observation for several minutes.  Each micro-batch
-stores its best candidate per (city, dt) (earliest call, ties to the smallest
-response id) as a partial; the final record of a key is the best over all
-partials.  A key is posted in the first batch that sees it, so each
-observation is posted once (again only if that batch is replayed after a
-failure), and invalid responses are quarantined per batch.
+Polls repeat the same observation for several minutes.  Spark keeps the best response of
+each (city, dt): the earliest call, ties to the smallest response id.  A key is posted by
+the micro-batch that first sees it, so each observation is posted once (again only if that
+batch runs again after a failure).  Invalid responses go to a quarantine table.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,23 +15,15 @@ from sensorlake import schemas
 from sensorlake.operators import weather
 from sensorlake.sinks import DryRunTransport, deliver
 from sensorlake.sources import read_table_stream
-from sensorlake.streaming.epoch_log import EpochLog
-from sensorlake.streaming.runner import epoch_path, start
+from sensorlake.streaming.runner import each_batch, epoch_path, run_together, to_files
+from sensorlake.streaming.updates import latest, publish, published
 
-PARTIAL_COLUMNS = ["city", "dt", "fetched_at", "response_id", "temp", "pressure", "humidity"]
-PARTIAL_SCHEMA = ("city long, dt long, fetched_at timestamp, response_id long, temp double, "
-                  "pressure double, humidity double")
-COMPACT_EVERY = 100
+BEST_SCHEMA = ("city long, dt long, response_id long, fetched_at timestamp, temp double, pressure double, "
+               "humidity double, responses long, new boolean")
 RESULT_COLUMNS = ["city", "dt", "response_id", "ts", "date", "humidity", "pressure", "temp",
                   "body"]
 
 
-def _best(df: DataFrame) -> DataFrame:
-    pick = F.min(F.struct("fetched_at", "response_id", "temp", "pressure", "humidity"))
-    return df.groupBy("city", "dt").agg(pick.alias("p")).select(
-        "city", "dt", "p.fetched_at", "p.response_id", "p.temp", "p.pressure", "p.humidity")
-
-
 def _records(best: DataFrame) -> DataFrame:
     return weather.telemetry_records(best.withColumn("valid", F.lit(True))).select(
         *RESULT_COLUMNS)
@@ -43,35 +32,27 @@ def _records(best: DataFrame) -> DataFrame:
 def run_current_weather_stream(spark: SparkSession, source: str | None, work_dir: str, transport=None,
                                run_seconds: float | None = None,
                                max_files_per_trigger: int | None = None, **source_options):
-    stream = read_table_stream(spark, source, schemas.WEATHER_API_RESPONSES,
-                               max_files_per_trigger, **source_options)
+    parsed = weather.parse_responses(read_table_stream(
+        spark, source, schemas.WEATHER_API_RESPONSES, max_files_per_trigger, **source_options))
     transport = transport or DryRunTransport()
-    log = _log(work_dir)
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        parsed = weather.parse_responses(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            (parsed.where(~F.col("valid"))
-             .select("response_id", "fetched_at", "city_id", "body")
-             .write.mode("overwrite").parquet(epoch_path(f"{work_dir}/quarantine", epoch_id)))
-            log.write(_best(parsed.where(F.col("valid") & F.col("city").isNotNull())), epoch_id)
-        finally:
-            parsed.unpersist()
-        s = batch.sparkSession
-        mine = log.epoch(s, epoch_id)
-        earlier = log.as_of(s, epoch_id, include_epoch=False, slices=log.slices(mine))
-        new = mine.join(earlier.select("city", "dt"), ["city", "dt"], "left_anti")
-        deliver(_records(new), "body", ["city", "dt"], transport,
-                epoch_path(f"{work_dir}/deliveries", epoch_id))
-
-    return start(stream, handle, f"{work_dir}/checkpoint", "current_weather_stream",
-                 run_seconds)
+    path = f"{work_dir}/best"
+    # The current timestamp is the same in all rows of a micro-batch, also when it runs again:
+    # a key whose first and last rows have the same one was not there before.
+    timed = parsed.withColumn("now", F.current_timestamp())
+    best = weather.dedup_responses(timed, (F.min("now") == F.max("now")).alias("new"))
+    bad = parsed.where(~F.col("valid")).select("response_id", "fetched_at", "city_id", "body")
 
+    def handle(changed: DataFrame, epoch: int) -> None:
+        publish(changed, path, epoch, F.expr("dt div 86400"))
+        mine = published(changed.sparkSession, path, BEST_SCHEMA).where(F.col("epoch") == epoch)
+        deliver(_records(mine.where("new")), "body", ["city", "dt"], transport,
+                epoch_path(f"{work_dir}/deliveries", epoch))
 
-def _log(work_dir: str) -> EpochLog:
-    return EpochLog(f"{work_dir}/partials", PARTIAL_SCHEMA, _best, "dt div 86400",
-                    COMPACT_EVERY)
+    return run_together([
+        each_batch(best, handle, f"{work_dir}/checkpoint/best", "current_weather_stream").outputMode("update"),
+        to_files(bad, f"{work_dir}/quarantine", f"{work_dir}/checkpoint/quarantine", "current_weather_quarantine"),
+    ], run_seconds)
 
 
 def current_weather_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    return _records(_best(_log(work_dir).current(spark)))
+    return _records(latest(published(spark, f"{work_dir}/best", BEST_SCHEMA), ["city", "dt"]))

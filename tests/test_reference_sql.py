@@ -51,6 +51,7 @@ CASES = {
     "sensor_feed_archive": (ST.sensor_feed_archive, S.SENSOR_FEED_ARCHIVE_SQL),
     "sensor_event_time_windows": (ST.sensor_event_time_windows,
                                   S.SENSOR_EVENT_TIME_WINDOWS_SQL),
+    "sensor_outages": (ST.sensor_outages, S.SENSOR_OUTAGES_SQL),
     "current_weather_feed": (W.current_weather_feed, W.CURRENT_WEATHER_FEED_SQL),
     "current_weather_stream": (ST.current_weather_stream, W.CURRENT_WEATHER_STREAM_SQL),
     "weather_api_hourly_city_temps": (W.weather_api_hourly_city_temps,

@@ -14,7 +14,6 @@ from sensorlake.sinks.files import write_table
 from sensorlake.sinks.latest import merge_latest
 from sensorlake.sources.observations import read_observations
 from sensorlake.streaming import sensor_streams
-from sensorlake.streaming.epoch_log import EpochLog
 from tests.helpers import scratch_dir
 
 TELEMETRY = "entity_id string, entity_type string, key string, ts long, dbl_v double, long_v long"
@@ -43,14 +42,6 @@ def test_unmarked_versions_are_an_error_not_an_empty_table(spark):
         merge_latest(spark.createDataFrame([("b", "D", "k", 1, 2.0, None)], TELEMETRY), path)
 
 
-def test_rows_after_an_empty_first_generation_are_found(spark):
-    schema = "k string, v long"
-    log = EpochLog(scratch_dir("log-"), schema, lambda df: df.groupBy("k").agg(F.sum("v").alias("v")), compact_every=2)
-    for epoch, rows in enumerate([[], [], [("a", 5)]]):
-        log.write(spark.createDataFrame(rows, schema), epoch)
-    assert [tuple(r) for r in log.current(spark).collect()] == [("a", 5)]
-
-
 @pytest.mark.parametrize("text, good", [
     ('{"temp":1}', True), (' {"temp":1} \n', True), ('{"temp":"1.5","x":{"y":[1]}}', True), ('{}', True),
     ('{"temp":1} junk', False), ('{"temp":1}}', False), ('{"temp":1}{"temp":2}', False), ("{'temp':1}", False),

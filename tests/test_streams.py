@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -48,6 +49,34 @@ def _add_segment(folder: str, staged: str, p: int) -> None:
             os.symlink(os.path.join(part, f), os.path.join(staged, f"p{p}-{f}"))
 
 
+def plain_outages(feed, devices, gap):
+    """Silences by a loop over all messages in time order."""
+    labels = {d.serial: d.label for d in devices.collect()}
+    end = feed.agg(F.max("msg_time")).first()[0]
+    last, out = {}, []
+    for m in sensors.good_messages(sensors.decode_messages(feed)).orderBy("msg_time").collect():
+        if m.serial in labels:
+            if m.serial in last and (m.msg_time - last[m.serial]).total_seconds() > gap:
+                out.append((m.serial, last[m.serial], m.msg_time))
+            last[m.serial] = m.msg_time
+    out += [(s, t, None) for s, t in last.items() if (end - t).total_seconds() > gap]
+    return sorted(((s, labels[s], a, b, int(((b or end) - a).total_seconds())) for s, a, b in out), key=str)
+
+
+@pytest.mark.parametrize("gap", [3600, 900])
+def test_outages_in_shuffled_order_and_over_a_restart(spark, gap):
+    folder = _split_feed(spark, "sensor_feed", [F.xxhash64("msg_offset")])
+    devices = read_tables_dir(spark, tables_dir("sf0.01"), "sensor_devices")
+    work, staged = scratch_dir("outages-"), _stage(folder, 1)
+    sensor_streams.run_outage_watch(spark, staged, devices, work, gap, max_files_per_trigger=1)
+    for p in range(2, PARTS + 1):
+        _add_segment(folder, staged, p)
+    sensor_streams.run_outage_watch(spark, staged, devices, work, gap, max_files_per_trigger=1)
+    got = sorted(map(tuple, sensor_streams.outages_result(spark, work, gap).collect()), key=str)
+    feed = read_tables_dir(spark, tables_dir("sf0.01"), "sensor_feed")
+    assert got == plain_outages(feed, devices, gap) and got
+
+
 class _Rows:
     """Adapter giving DuckDB-style rows to ``assert_same_rows`` from a Spark frame."""
 
@@ -59,9 +88,7 @@ class _Rows:
         return self._rows
 
 
-def test_live_deltas_restart_equals_batch(spark, monkeypatch):
-    # Compact every two epochs so that the replay also crosses compactions.
-    monkeypatch.setattr(sensor_streams, "COMPACT_EVERY", 2)
+def test_live_deltas_restart_equals_batch(spark):
     folder = _split_feed(spark, "sensor_feed", ["msg_partition", "msg_offset"])
     devices = read_tables_dir(spark, tables_dir("sf0.01"), "sensor_devices")
     staged = _stage(folder, 1)
@@ -106,12 +133,11 @@ def test_event_time_windows_equal_batch(spark):
     got = sensor_streams.event_time_windows_result(spark, work)
     feed = read_tables_dir(spark, tables_dir("sf0.01"), "sensor_feed")
     good = sensors.good_messages(sensors.decode_messages(feed))
-    want = sensors.merge_window_partials(sensors.window_partials(good))
+    want = sensors.window_means(good)
     assert_same_rows(got, _Rows(want), rel=1e-9)
 
 
-def test_weather_stream_posts_each_observation_once(spark, monkeypatch):
-    monkeypatch.setattr(weather_stream, "COMPACT_EVERY", 2)
+def test_weather_stream_posts_each_observation_once(spark):
     # Segments in reverse call order: later polls arrive first.
     folder = _split_feed(spark, "weather_api_responses", [F.col("response_id").desc()])
     work = scratch_dir("weather-")
