@@ -50,10 +50,10 @@ def first_by_place(df: DataFrame, keys: Sequence[str], place: Column) -> DataFra
     return df.groupBy(*keys).agg(*[F.min_by(c, place).alias(c) for c in df.columns if c not in keys])
 
 
-def order_by_time(df: DataFrame, col: str, ascending: bool = True) -> DataFrame:
-    """Final output order by a time column (sort only results, never inputs)."""
+def order_by_time(df: DataFrame, col: str, ascending: bool = True, within: Sequence[str] = ()) -> DataFrame:
+    """Final output order by a time column, ``within`` other ones (sort only results, never inputs)."""
     c = F.col(col)
-    return df.orderBy(c.asc_nulls_last() if ascending else c.desc_nulls_last())
+    return df.orderBy(*within, c.asc_nulls_last() if ascending else c.desc_nulls_last())
 
 
 def with_columns_once(df: DataFrame, exprs: dict) -> DataFrame:

@@ -20,6 +20,8 @@ from sensorlake.operators.frames import packed_order, with_columns_once
 LOCAL_OFFSET_SECONDS = 10_800
 # Epoch seconds whose date has a year of four digits, in any time zone.
 DATED = (-62_135_500_000, 253_402_200_000)
+# What a weather station reads when it is switched on.
+GLITCH = 85.0
 DATE_TEXT = "dd.MM.yyyy HH:mm:ss"
 
 
@@ -77,3 +79,14 @@ def station_hourly_means(readings: DataFrame) -> DataFrame:
             .groupBy("station", "hour_start")
             .agg(F.count(F.lit(1)).alias("readings"), F.avg("v").alias("mean"),
                  F.min("v").alias("min_value"), F.max("v").alias("max_value")))
+
+
+def outdoor_readings(readings: DataFrame) -> DataFrame:
+    """Temperature readings with a value, without power-on glitches."""
+    return readings.select("station", "time", nan_to_null("value").alias("value")).where(F.col("value") != GLITCH)
+
+
+def wind_readings(telemetry: DataFrame) -> DataFrame:
+    """Wind speeds of all devices, with their time in milliseconds."""
+    return (telemetry.where(F.col("key") == "windspeedms").select("ts", nan_to_null("dbl_v").alias("value"))
+            .where(F.col("value").isNotNull()))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.context import Tables, new_run_dir, table_source
 from sensorlake.sources import read_tables_dir
-from sensorlake.streaming import sensor_streams, weather_stream
+from sensorlake.streaming import annoyance_board, sensor_streams, weather_stream
 
 ARCHIVE_SCHEMA = ("msg_partition int, msg_offset bigint, msg_time timestamp, serial string, "
                   "date string, temp double, humidity double, pressure double, msg_date date")
@@ -91,3 +91,12 @@ def sensor_outages(spark: SparkSession, tables_dir: str, gap_seconds: int = 3600
     source, options = _source(tables_dir, "sensor_feed")
     sensor_streams.run_outage_watch(spark, source, devices, work_dir, gap_seconds, run_seconds, **options)
     return sensor_streams.outages_result(spark, work_dir, gap_seconds)
+
+
+def live_annoyance_board(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                         run_seconds: float | None = None) -> DataFrame:
+    """Per endpoint and ten minutes: presses, their mean level and the last hour's temperature."""
+    work_dir = work_dir or new_run_dir(spark, "annoyance_board")
+    annoyance_board.run_board(spark, table_source(tables_dir, "level_logs"), table_source(tables_dir, "temp_readings"),
+                              work_dir, run_seconds)
+    return annoyance_board.board(spark, work_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.context import new_run_dir
 from sensorlake.operators import weather
+from sensorlake.operators.timelines import filled_hours, known_hours
 from sensorlake.sinks import DryRunTransport, deliver, write_table
 from sensorlake.sources import read_tables_dir
 
@@ -54,6 +55,14 @@ def station_hourly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.station_hourly_means(read_tables_dir(spark, tables_dir, "temp_readings"))
 
 
+def filled_station_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hour of each station's record, missing ones on the line between their neighbours."""
+    readings = weather.outdoor_readings(read_tables_dir(spark, tables_dir, "temp_readings"))
+    hours = filled_hours(known_hours(readings, ["station"]), ["station"])
+    return hours.select("station", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "measured",
+                        F.col("value").alias("temperature"))
+
+
 def telemetry_delivery(spark: SparkSession, tables_dir: str, transport=None,
                        status_path: str | None = None, max_attempts: int = 3) -> DataFrame:
     """Post every telemetry body the jobs produce and return one status per body.
@@ -149,3 +158,16 @@ SELECT response_id,""" + _RECORD_COLUMNS + "FROM valid"
 CURRENT_WEATHER_STREAM_SQL = """
 WITH d AS (""" + WEATHER_RESPONSE_DEDUP_SQL.strip() + """)
 SELECT city, dt, response_id,""" + _RECORD_COLUMNS + "FROM d"
+
+FILLED_STATION_HOURS_SQL = """
+WITH known AS (
+  SELECT station, time // 3600 AS h, avg(value) AS a FROM temp_readings
+  WHERE value IS NOT NULL AND NOT isnan(value) AND value <> 85 GROUP BY ALL),
+spans AS (
+  SELECT *, coalesce(lead(h) OVER w, h + 1) AS h2, lead(a) OVER w AS b
+  FROM known WINDOW w AS (PARTITION BY station ORDER BY h)),
+hours AS (SELECT *, unnest(range(h, h2)) AS x FROM spans)
+SELECT station, make_timestamp(x * 3600000000) AS hour_start, x = h AS measured,
+       CASE WHEN x = h THEN a ELSE (a * (h2 - x) + b * (x - h)) / (h2 - h) END AS temperature
+FROM hours
+"""

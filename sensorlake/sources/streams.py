@@ -33,8 +33,10 @@ def read_table_stream(spark: SparkSession, path: str | None, schema: StructType,
     reader = spark.readStream.format(format).options(**options).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if format == "parquet" and path.endswith(".parquet") and not path.endswith("/"):
-        folder, name = os.path.split(path)
+    folder, name = os.path.split(path)
+    # A stream reads folders; a table that is one file is picked out of its folder.
+    if format == "parquet" and name.endswith(".parquet") and any(
+            f.endswith(f"/{name}") for f in spark.read.schema(schema).parquet(path).inputFiles()):
         reader = reader.option("pathGlobFilter", name)
         path = folder
     return reader.load(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from sensorlake.plans import annoyance_jobs as A
 from sensorlake.plans import level_jobs as L
 from sensorlake.plans import sensor_jobs as S
 from sensorlake.plans import stream_jobs as ST
@@ -52,6 +53,12 @@ CASES = {
     "sensor_event_time_windows": (ST.sensor_event_time_windows,
                                   S.SENSOR_EVENT_TIME_WINDOWS_SQL),
     "sensor_outages": (ST.sensor_outages, S.SENSOR_OUTAGES_SQL),
+    "level_press_bursts": (A.level_press_bursts, A.LEVEL_PRESS_BURSTS_SQL),
+    "press_weather": (A.press_weather, A.PRESS_WEATHER_SQL),
+    "heat_effect": (A.heat_effect, A.HEAT_EFFECT_SQL),
+    "daily_levels_and_weather": (A.daily_levels_and_weather, A.DAILY_LEVELS_AND_WEATHER_SQL),
+    "live_annoyance_board": (ST.live_annoyance_board, A.LIVE_ANNOYANCE_BOARD_SQL),
+    "filled_station_hours": (W.filled_station_hours, W.FILLED_STATION_HOURS_SQL),
     "current_weather_feed": (W.current_weather_feed, W.CURRENT_WEATHER_FEED_SQL),
     "current_weather_stream": (ST.current_weather_stream, W.CURRENT_WEATHER_STREAM_SQL),
     "weather_api_hourly_city_temps": (W.weather_api_hourly_city_temps,
