@@ -155,3 +155,17 @@ def daily_value_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
               F.percentile_approx("v", [0.5, 0.95], accuracy).alias("q")))
     return q.select("entity_id", "key", "day", "n_values",
                     F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
+
+
+def mended(df: DataFrame) -> DataFrame:
+    """Telemetry with its known faults put right: entity_id, metric, time (ms) and value.
+
+    Metric names lose capitals and surrounding white space, times written in seconds become
+    milliseconds, and the value is the real number, else the whole one.  Rows without a
+    value are left out.
+    """
+    metric = F.trim(F.lower("key"), F.lit(" \t\n\r\x0b\f"))
+    time = F.when(F.col("ts") < MIN_VALID_TS, F.col("ts") * 1000).otherwise(F.col("ts"))
+    value = F.coalesce(nan_to_null("dbl_v"), F.col("long_v").cast("double"))
+    return df.select("entity_id", metric.alias("metric"), time.alias("time"), value.alias("value")).where(
+        F.col("value").isNotNull())
