@@ -20,11 +20,11 @@ import sys
 
 from sensorlake.context import table_source
 from sensorlake.plans import (
-    annoyance_jobs, fleet_jobs, level_jobs, sensor_jobs, stream_jobs, telemetry_jobs, weather_jobs, weather_report,
+    annoyance_jobs, fleet_jobs, import_jobs, level_jobs, sensor_jobs, stream_jobs, telemetry_jobs, weather_jobs, weather_report,
 )
 from sensorlake.schemas import TABLES
 
-_MODULES = [telemetry_jobs, level_jobs, annoyance_jobs, fleet_jobs, weather_report, sensor_jobs, stream_jobs, weather_jobs]
+_MODULES = [telemetry_jobs, level_jobs, annoyance_jobs, fleet_jobs, import_jobs, weather_report, sensor_jobs, stream_jobs, weather_jobs]
 
 
 def jobs() -> dict:

@@ -8,12 +8,13 @@ tables in Parquet use the same readers with ``format="parquet"``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.context import new_run_dir, table_source
+from sensorlake.context import new_run_dir, standing_dir, table_source
 from sensorlake.operators import observations as ops
 from sensorlake.sinks import write_jsonl, write_table
+from sensorlake.sinks.latest import MergeRule, merge_ranked
 from sensorlake.sources import parse_observation_documents, read_observations, read_tables_dir
 
 REPORT_YEAR = 2015
@@ -153,6 +154,37 @@ def run_xml_to_jsonl(spark: SparkSession, docs: DataFrame, output: str,
     return rows
 
 
+def _newest_download() -> Column:
+    return F.struct("fetched_at", "doc_id")
+
+
+MERGED_OBSERVATIONS = MergeRule(
+    "place string, time string, type string, value double, doc_id bigint, fetched_at timestamp",
+    ("place", "time", "type"), _newest_download)
+
+
+def merged_xml_observations(spark: SparkSession, tables_dir: str, table: str | None = None,
+                            bad_documents: str | None = None) -> DataFrame:
+    """Merge downloaded XML documents into a table of current observations and return it.
+
+    Each place, time and type keeps the value of the newest download that has one.  By
+    default the table belongs to the folder of tables, so a second run builds on the first.
+    Documents that are not well-formed XML are reported under ``bad_documents``.
+    """
+    docs = read_tables_dir(spark, tables_dir, "obs_xml")
+    work = new_run_dir(spark, "merged_observations")
+    write_table(parse_observation_documents(docs).join(docs.select("doc_id", "fetched_at"), "doc_id"), f"{work}/parsed")
+    parsed = spark.read.parquet(f"{work}/parsed")
+    write_table(parsed.where("not well_formed").select("doc_id", "fetched_at", "error"),
+                bad_documents or f"{work}/bad_documents")
+    whole = F.col("Time").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z")
+    usable = parsed.where(whole & F.col("place").isNotNull() & F.col("Type").isNotNull() & F.col("Value").isNotNull())
+    newest = F.max(F.struct("fetched_at", "doc_id", "position", F.col("Value").alias("value")))
+    best = usable.groupBy("place", F.col("Time").alias("time"), F.col("Type").alias("type")).agg(newest.alias("best"))
+    return merge_ranked(best.select("place", "time", "type", "best.value", "best.doc_id", "best.fetched_at"),
+                        table or standing_dir(spark, "merged_observations", tables_dir), MERGED_OBSERVATIONS)
+
+
 def xml_observations_to_jsonl(spark: SparkSession, tables_dir: str,
                               work_dir: str | None = None) -> DataFrame:
     """XML observation documents as Time, Type, Value rows, written as JSON lines."""

@@ -1,4 +1,6 @@
-"""A table of each (entity_id, key)'s latest telemetry value, merged run by run.
+"""Tables that keep the highest-ranked row of each key, merged run by run.
+
+Examples are each series' latest telemetry value and each observation's newest download.
 
 The table is stored as immutable versions (``<path>/version=N``).  A merge
 ranks each key's best incoming row against the stored one and keeps only
@@ -11,16 +13,28 @@ sequence gives the same table as merging it whole.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from sensorlake.operators.telemetry import latest_rank, latest_values
 
-KEYS = ["entity_id", "key"]
-COLUMNS = ["entity_id", "key", "ts", "dbl_v", "long_v"]
-SCHEMA = "entity_id string, key string, ts bigint, dbl_v double, long_v bigint"
+
+@dataclass(frozen=True)
+class MergeRule:
+    """What a merged table holds: its columns, its keys and how rows of a key are ranked."""
+
+    schema: str
+    keys: tuple[str, ...]
+    rank: Callable[[], Column]
+
+
+LATEST_TELEMETRY = MergeRule("entity_id string, key string, ts bigint, dbl_v double, long_v bigint",
+                             ("entity_id", "key"), latest_rank)
 
 
 def _committed(spark: SparkSession, path: str, version: int) -> bool:
@@ -47,7 +61,7 @@ def current_version(spark: SparkSession, path: str) -> int | None:
     error.
     """
     try:
-        versions = [r[0] for r in spark.read.schema(SCHEMA + ", version int").parquet(path)
+        versions = [r[0] for r in spark.read.schema("version int").parquet(path)
                     .select("version").distinct().orderBy(F.desc("version")).collect()]
     except AnalysisException:
         return None
@@ -59,38 +73,42 @@ def current_version(spark: SparkSession, path: str) -> int | None:
     return None
 
 
-def _version(spark: SparkSession, path: str, version: int) -> DataFrame:
-    return spark.read.schema(SCHEMA).parquet(f"{path}/version={version}").select(*COLUMNS)
+def _version(spark: SparkSession, path: str, version: int, rule: MergeRule) -> DataFrame:
+    return spark.read.schema(rule.schema).parquet(f"{path}/version={version}")
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
+def read_latest(spark: SparkSession, path: str, rule: MergeRule = LATEST_TELEMETRY) -> DataFrame:
     """The newest version of the table (no rows when nothing was stored yet)."""
     version = current_version(spark, path)
     if version is None:
-        return spark.createDataFrame([], SCHEMA)
-    return _version(spark, path, version)
+        return spark.createDataFrame([], rule.schema)
+    return _version(spark, path, version, rule)
 
 
 def merge_latest(telemetry_rows: DataFrame, path: str) -> DataFrame:
     """Merge new telemetry into the latest-values table at ``path``; returns the table."""
-    spark = telemetry_rows.sparkSession
-    incoming = latest_values(telemetry_rows)
+    return merge_ranked(latest_values(telemetry_rows), path, LATEST_TELEMETRY)
+
+
+def merge_ranked(incoming: DataFrame, path: str, rule: MergeRule) -> DataFrame:
+    """Merge rows, one per key, into the table at ``path``; returns the table."""
+    spark, keys = incoming.sparkSession, list(rule.keys)
     version = current_version(spark, path)
     if version is None:
         # Overwrite: an earlier empty or failed first version holds no rows.
         _write(incoming, f"{path}/version=1")
-        return _version(spark, path, 1)
-    stored = _version(spark, path, version)
-    old = stored.select(*KEYS, latest_rank().alias("old_rank"))
-    upgrades = (incoming.join(old, KEYS, "left")
-                .where(F.col("old_rank").isNull() | (latest_rank() > F.col("old_rank")))
-                .select(*COLUMNS)
+        return _version(spark, path, 1, rule)
+    stored = _version(spark, path, version, rule)
+    old = stored.select(*keys, rule.rank().alias("old_rank"))
+    upgrades = (incoming.join(old, keys, "left")
+                .where(F.col("old_rank").isNull() | (rule.rank() > F.col("old_rank")))
+                .select(*stored.columns)
                 .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         if upgrades.limit(1).count() == 0:
             return stored
-        merged = stored.join(upgrades.select(*KEYS), KEYS, "left_anti").unionByName(upgrades)
+        merged = stored.join(upgrades.select(*keys), keys, "left_anti").unionByName(upgrades)
         _write(merged, f"{path}/version={version + 1}")
     finally:
         upgrades.unpersist()
-    return _version(spark, path, version + 1)
+    return _version(spark, path, version + 1, rule)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PARSED_SCHEMA = ("doc_id long, position int, Time string, Type string, Value double, "
-                 "well_formed boolean, error string")
+                 "well_formed boolean, error string, place string")
 
 # A plain decimal number, after surrounding white space is removed.
 _DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -52,19 +52,20 @@ def parse_document(doc_id: int, body: str | None) -> list[tuple]:
     try:
         root = ET.fromstring(body or "")
     except ET.ParseError as exc:
-        return [(doc_id, None, None, None, None, False, str(exc))]
+        return [(doc_id, None, None, None, None, False, str(exc), None)]
     rows = []
     for position, member in enumerate(list(root), start=1):
         children = list(member)
         fields = list(children[0]) if children else []
         value_text = _element_text(fields, 3)
         rows.append((doc_id, position, _element_text(fields, 1), _element_text(fields, 2),
-                     _number(value_text) if value_text is not None else None, True, None))
+                     _number(value_text) if value_text is not None else None, True, None,
+                     _element_text(fields, 0) or None))
     return rows
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["doc_id", "position", "Time", "Type", "Value", "well_formed", "error"]
+    columns = ["doc_id", "position", "Time", "Type", "Value", "well_formed", "error", "place"]
     for batch in batches:
         rows = []
         for doc_id, body in zip(batch["doc_id"], batch["body"]):

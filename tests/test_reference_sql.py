@@ -6,6 +6,7 @@ import pytest
 
 from sensorlake.plans import annoyance_jobs as A
 from sensorlake.plans import fleet_jobs as FL
+from sensorlake.plans import import_jobs as I
 from sensorlake.plans import level_jobs as L
 from sensorlake.plans import sensor_jobs as S
 from sensorlake.plans import stream_jobs as ST
@@ -62,6 +63,7 @@ CASES = {
     "filled_station_hours": (W.filled_station_hours, W.FILLED_STATION_HOURS_SQL),
     "clean_device_hours": (FL.clean_device_hours, FL.CLEAN_DEVICE_HOURS_SQL),
     "telemetry_spikes": (FL.telemetry_spikes, FL.TELEMETRY_SPIKES_SQL),
+    "store_import": (I.store_import, I.STORE_IMPORT_SQL),
     "current_weather_feed": (W.current_weather_feed, W.CURRENT_WEATHER_FEED_SQL),
     "current_weather_stream": (ST.current_weather_stream, W.CURRENT_WEATHER_STREAM_SQL),
     "weather_api_hourly_city_temps": (W.weather_api_hourly_city_temps,
