@@ -13,6 +13,7 @@ out before densities are computed.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -37,9 +38,11 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words in class, id or role that mark such elements.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disqus footer menu modal nav navbar navigation newsletter notice notices paywall popup promo promoted "
-    "related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary "
-    "contentinfo search masthead topbar".split())
+    "cookies disqus footer modal nav navbar navigation newsletter paywall popup promo promoted replies sidebar "
+    "sponsor sponsored subscribe toolbar widget complementary contentinfo masthead topbar".split())
+# Words that do so alone.  Next to others ("related-posts", "related-work") they leave it open,
+# as sites also make names from an article's own headings; then the density decides.
+OPEN_WORDS = frozenset("menu notice notices related search share sharing social".split())
 # With one of these, a name tells what an element stands beside: "content-with-sidebar".
 BESIDE_WORDS = frozenset("has with no without".split())
 # A start tag closes open elements of these kinds, up to the given ancestors.
@@ -48,43 +51,59 @@ CLOSES = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl
 CLOSES = {tag: (frozenset(kinds.split()), frozenset(upto.split())) for tag, (kinds, upto) in CLOSES.items()}
 CLOSES_P = BLOCKS - {"html", "body", "td", "th", "tr", "tbody", "thead", "tfoot", "li", "dt", "dd"}
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S)
+# A quote opens a value only after an equals sign; anywhere else it is an ordinary character.
+TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>|<[!?/][^>]*>""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "parts", "skip", "chars", "tags", "link_chars", "link_tags",
-                 "density", "sum")
+    __slots__ = ("tag", "parent", "children", "parts", "skip", "doubtful", "chars", "tags", "link_chars", "link_tags",
+                 "density", "sum", "top")
 
-    def __init__(self, tag: str, parent: Element | None, skip: bool):
-        self.tag, self.parent, self.skip = tag, parent, skip
+    def __init__(self, tag: str, parent: Element | None, aside: float):
+        self.tag, self.parent, self.skip, self.doubtful = tag, parent, aside == 1, aside == 0.5
         self.children: list[Element] = []
         self.parts: list[str | Element] = []
 
 
-def _is_aside(tag: str, attributes: str, parent: Element) -> bool:
+def _aside(tag: str, attributes: str, parent: Element, in_article: bool) -> float:
+    """1 for an element that is no article text, 0.5 for one that may be none, else 0."""
     if parent.skip or tag in ASIDE:
-        return True
+        return 1
     if tag == "header":
-        while parent is not None and parent.tag not in ("article", "main"):
-            parent = parent.parent
-        return parent is None   # a page's header, not an article's
-    return tag not in ("html", "body", "article", "main") and "=" in attributes and any(
-        _names_aside(name) for a, b, c in NAMED.findall(attributes) for name in (a or b or c).split())
+        return float(not in_article)   # a page's header, not an article's
+    if tag in ("html", "body", "article", "main") or tag in HEADINGS or "=" not in attributes:
+        return 0
+    return max((_names_aside(name) for a, b, c in NAMED.findall(attributes) for name in (a or b or c).split()),
+               default=0)
 
 
 @lru_cache(maxsize=10_000)
-def _names_aside(name: str) -> bool:
+def _names_aside(name: str) -> float:
     words = {w.lower() for w in WORD.findall(name)}
-    return BESIDE_WORDS.isdisjoint(words) and (
-        not ASIDE_WORDS.isdisjoint(words) or {"site", "header"} <= words)
+    if not words or not BESIDE_WORDS.isdisjoint(words):
+        return 0
+    if not ASIDE_WORDS.isdisjoint(words) or {"site", "header"} <= words or words <= OPEN_WORDS:
+        return 1
+    return 0 if OPEN_WORDS.isdisjoint(words) else 0.5
 
 
 def parse(html: str) -> Element:
     """The page as a tree; missing end tags are made up for, stray ones ignored."""
-    root = here = Element("#page", None, False)
+    root = here = Element("#page", None, 0)
+    still_open: Counter[str] = Counter()   # saves looking for elements that are not there
     at, end = 0, len(html)
+
+    def leave(element: Element) -> Element:
+        """Close everything up to and with ``element``."""
+        x = here
+        while x is not element.parent:
+            still_open[x.tag] -= 1
+            x = x.parent
+        return x
+
     while at < end:
         m = TAG.search(html, at)
         text = html[at:m.start() if m else end]
@@ -98,32 +117,35 @@ def parse(html: str) -> Element:
             continue
         tag = tag.lower()
         if m[1]:
-            up = here
-            while up is not None and up.tag != tag:
-                up = up.parent
-            if up is not None and up.parent is not None:
-                here = up.parent
+            if still_open[tag] > 0:
+                up = here
+                while up.tag != tag:
+                    up = up.parent
+                here = leave(up)
             continue
         kinds, upto = CLOSES.get(tag, (frozenset(), frozenset()))
         if tag in CLOSES_P:
             kinds, upto = kinds | {"p"}, upto | {"td", "th", "button"}
-        if kinds:
-            up = here
-            while up is not None and up.tag not in upto:
+        left = sum(still_open[k] for k in kinds)
+        if left:
+            up, last = here, None
+            while left and up.tag not in upto:
                 if up.tag in kinds:
-                    here = up.parent
+                    last = up
+                    left -= 1
                 up = up.parent
-        element = Element(tag, here, _is_aside(tag, m[3], here))
+            if last is not None:
+                here = leave(last)
+        element = Element(tag, here, _aside(tag, m[3], here, still_open["article"] > 0 or still_open["main"] > 0))
         if not element.skip:
             here.children.append(element)
             here.parts.append(element)
         if tag in RAW:
             close = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(html, at)
             at = close.end() if close else end
-        elif tag not in EMPTY and not m[3].endswith("/"):
+        elif tag not in EMPTY and (tag in BLOCKS or not m[3].endswith("/")):   # a slash does not close an HTML block
             here = element
-        elif tag not in EMPTY and tag in BLOCKS:
-            here = element   # a slash does not close an HTML block
+            still_open[tag] += 1
     return root
 
 
@@ -137,7 +159,7 @@ def _all(root: Element) -> list[Element]:
 
 
 def weigh(root: Element) -> None:
-    """Set every element's composite density and the sum of its children's."""
+    """Set every element's composite density the sum of its children's, and the best of its subtree."""
     elements = _all(root)
     for x in elements:
         x.chars = sum(len("".join(p.split())) for p in x.parts if p.__class__ is str)
@@ -157,15 +179,29 @@ def weigh(root: Element) -> None:
         base = log(x.chars / plain * x.link_chars + share * x.chars + e)
         ratio = x.chars / max(1, x.link_chars) * x.tags / max(1, x.link_tags)
         x.density = x.chars / x.tags * log(max(ratio, 1.0) + e - 1) / log(base + e - 1) if x.chars else 0.0
-    for x in elements:
-        x.sum = sum(c.density for c in x.children)
+    for x in reversed(elements):
+        x.sum, x.top = sum(c.density for c in x.children), x
+        for c in x.children:
+            if (c.top.sum, c.top.density) > (x.top.sum, x.top.density):
+                x.top = c.top
+
+
+def drop_doubtful(root: Element) -> None:
+    """Leave out elements that may be no article text by name and are less than half as dense as what they stand in."""
+    elements = _all(root)
+    if any(x.doubtful for x in elements):
+        weigh(root)
+        thin = {x for x in elements if x.doubtful and 2 * x.density < x.parent.density}
+        for x in {x.parent for x in thin}:
+            x.children = [c for c in x.children if c not in thin]
+            x.parts = [p for p in x.parts if p not in thin]
 
 
 def choose(root: Element) -> list[Element]:
     """The subtrees that hold the article, in page order."""
+    drop_doubtful(root)
     weigh(root)
-    elements = _all(root)
-    best = max(elements, key=lambda x: (x.sum, x.density))
+    best = root.top
     threshold = best.density
     up, way, article = best, {best}, None
     while up.parent is not None:
@@ -184,8 +220,7 @@ def choose(root: Element) -> list[Element]:
         title = x.tag in HEADINGS and x.parent in way   # short, but it belongs to what follows
         if x.density < threshold and x.parent is not None and not title:
             continue
-        top = max(_all(x), key=lambda y: (y.sum, y.density))
-        if top is x or any(p.__class__ is str and p.strip() for p in x.parts):
+        if x.top is x or any(p.__class__ is str and p.strip() for p in x.parts):
             chosen.append(x)
         else:
             stack.extend(reversed(x.children))

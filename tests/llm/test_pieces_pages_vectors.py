@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -113,3 +115,25 @@ def test_names_of_elements_in_any_spelling():
     page = (f"<body><div class='content-with-sidebar'><p>{text}</p><p>{text}</p></div>"
             f"<div class='siteFooter'>{text}</div><div id='cookieNotice'>{text}</div></body>")
     assert page_text.main_text(page) == f"{text}\n\n{text}"
+
+
+@pytest.mark.parametrize("part, kept", [
+    ('<h2 id="related-work">Related work</h2>', True), ('<h2 id="social-history">Social history</h2>', True),
+    ('<section class="share-prices"><p>{text}</p></section>', True), ("<p class=it's>{text}</p>", True),
+    ('<p title="5" tall">{text}</p>', True), ('<p title="a > b">{text}</p>', True),
+    ('<div class="share-buttons"><a href=1>Post</a> <a href=2>Mail</a></div>', False),
+    ('<ul class="related-posts"><li><a href=1>Older news</a></li></ul>', False), ('<div class="notice">{text}</div>', False),
+    ('<div class="comments"><p>{text}</p></div>', False)])
+def test_parts_of_an_article(part, kept):
+    # A made-up page.
+    text = "Plain words, one after another, that go on for quite a while. " * 4
+    inside = part.format(text="Something else was said here, at some length. " * 5)
+    page = f"<body><nav>Home</nav><article><h1>Title</h1><p>{text}</p>{inside}<p>{text}</p></article></body>"
+    shown = " ".join(re.sub(r"<(?:=\s*\"[^\"]*\"|[^>])*>", " ", inside).split())
+    assert page_text.main_text(page) == "\n\n".join(["Title", text.strip(), *[shown] * kept, text.strip()])
+
+
+def test_deeply_nested_pages_take_linear_time():
+    start = time.process_time()
+    assert page_text.main_text("<div><p>x" * 30_000 + "</div>" * 30_000).count("x") == 30_000
+    assert time.process_time() - start < 10
