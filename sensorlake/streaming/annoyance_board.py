@@ -13,7 +13,7 @@ from sensorlake import schemas
 from sensorlake.functions import nan_to_null
 from sensorlake.sources import read_table_stream
 from sensorlake.streaming.runner import run_together
-from sensorlake.streaming.updates import keep_published, latest, published
+from sensorlake.streaming.updates import SLICE_SECONDS, keep_published, latest, published
 
 WINDOW_S = 600
 # Windows whose readings count for one row: the hour that ends with it.
@@ -33,10 +33,10 @@ def run_board(spark: SparkSession, presses: dict, readings: dict, work_dir: str,
     value = nan_to_null("value")
     warmth = read.groupBy(F.floor(F.col("time") / WINDOW_S).alias("window")).agg(
         F.sum(value).alias("total"), F.count(value).alias("n"))
-    day = F.expr(f"window div {86_400 // WINDOW_S}")
+    slice_ = F.expr(f"window div {SLICE_SECONDS // WINDOW_S}")
     return run_together([
-        keep_published(counted, f"{work_dir}/presses", day, f"{work_dir}/checkpoint/presses", "board_presses"),
-        keep_published(warmth, f"{work_dir}/warmth", day, f"{work_dir}/checkpoint/warmth", "board_warmth"),
+        keep_published(counted, f"{work_dir}/presses", slice_, f"{work_dir}/checkpoint/presses", "board_presses"),
+        keep_published(warmth, f"{work_dir}/warmth", slice_, f"{work_dir}/checkpoint/warmth", "board_warmth"),
     ], run_seconds)
 
 

@@ -10,7 +10,7 @@ from sensorlake.operators import sensors
 from sensorlake.sinks import DryRunTransport, deliver
 from sensorlake.sources import read_sensor_stream
 from sensorlake.streaming.runner import each_batch, epoch_path, run_together, to_files
-from sensorlake.streaming.updates import keep_published, latest, publish, published
+from sensorlake.streaming.updates import SLICE_SECONDS, keep_published, latest, publish, published
 
 VIEW_COLUMNS = ["msg_partition", "msg_offset", "serial", "date", *sensors.MEASURES]
 
@@ -137,8 +137,8 @@ def run_event_time_windows(spark: SparkSession, source: str | None, work_dir: st
                            **source_options):
     """Ten-minute device-clock means per sensor, corrected whenever a late message arrives."""
     good = sensors.good_messages(sensors.decode_messages(read_sensor_stream(spark, source, **source_options)))
-    day = F.expr("unix_seconds(window_start) div 86400")
-    return run_together([keep_published(sensors.window_means(good, width_seconds), f"{work_dir}/windows", day,
+    slice_ = F.expr(f"unix_seconds(window_start) div {SLICE_SECONDS}")
+    return run_together([keep_published(sensors.window_means(good, width_seconds), f"{work_dir}/windows", slice_,
                                         f"{work_dir}/checkpoint", "sensor_event_time_windows")], run_seconds)
 
 
@@ -161,8 +161,8 @@ def run_outage_watch(spark: SparkSession, source: str | None, devices: DataFrame
     """
     decoded = sensors.decode_messages(read_sensor_stream(spark, source, **source_options))
     spans = sensors.arrival_spans(decoded, sensors.device_dimension(devices), gap_seconds)
-    day = F.expr(f"span * {gap_seconds} div 86400")
-    return run_together([keep_published(spans, f"{work_dir}/spans", day, f"{work_dir}/checkpoint",
+    slice_ = F.expr(f"span * {gap_seconds} div {SLICE_SECONDS}")
+    return run_together([keep_published(spans, f"{work_dir}/spans", slice_, f"{work_dir}/checkpoint",
                                         "sensor_outages")], run_seconds)
 
 

@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.utils import AnalysisException
 
+# Usual length of a slice: 30 days, so that even a replay of years writes few folders.
+SLICE_SECONDS = 2_592_000
+
 
 def publish(changed: DataFrame, path: str, epoch: int, slice_: Column) -> None:
     """Store the changed rows of one epoch."""
     rows = changed.withColumns({"slice": F.coalesce(slice_.cast("long"), F.lit(0)), "epoch": F.lit(epoch).cast("long")})
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Each slice's rows come together first, so that an epoch writes few files.
+    (rows.hint("rebalance", "slice").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("slice", "epoch").parquet(path))
 
 

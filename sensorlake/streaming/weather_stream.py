@@ -16,7 +16,7 @@ from sensorlake.operators import weather
 from sensorlake.sinks import DryRunTransport, deliver
 from sensorlake.sources import read_table_stream
 from sensorlake.streaming.runner import each_batch, epoch_path, run_together, to_files
-from sensorlake.streaming.updates import latest, publish, published
+from sensorlake.streaming.updates import SLICE_SECONDS, latest, publish, published
 
 BEST_SCHEMA = ("city long, dt long, response_id long, fetched_at timestamp, temp double, pressure double, "
                "humidity double, responses long, new boolean")
@@ -43,7 +43,7 @@ def run_current_weather_stream(spark: SparkSession, source: str | None, work_dir
     bad = parsed.where(~F.col("valid")).select("response_id", "fetched_at", "city_id", "body")
 
     def handle(changed: DataFrame, epoch: int) -> None:
-        publish(changed, path, epoch, F.expr("dt div 86400"))
+        publish(changed, path, epoch, F.expr(f"dt div {SLICE_SECONDS}"))
         mine = published(changed.sparkSession, path, BEST_SCHEMA).where(F.col("epoch") == epoch)
         deliver(_records(mine.where("new")), "body", ["city", "dt"], transport,
                 epoch_path(f"{work_dir}/deliveries", epoch))
