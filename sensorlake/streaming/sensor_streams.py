@@ -39,7 +39,8 @@ def run_live_view(spark: SparkSession, source: str | None, output: str, checkpoi
         good.createOrReplaceTempView("data")
         good.sparkSession.sql(sql).write.mode("overwrite").parquet(epoch_path(output, epoch_id))
 
-    return run_together([each_batch(stream, handle, checkpoint, "live_sensor_view")], run_seconds)
+    (query,) = run_together([each_batch(stream, handle, checkpoint, "live_sensor_view")], run_seconds)
+    return query
 
 
 # ------------------------------------------------------------------ archive
