@@ -1,13 +1,14 @@
-"""Jobs over the telemetry of the whole fleet: clean hours, weekly overview, spikes."""
+"""Jobs over the telemetry of the whole fleet: clean hours, weekly overview, spikes, retention."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from sensorlake.context import new_run_dir
 from sensorlake.functions import finite_or_null
-from sensorlake.operators import history
+from sensorlake.operators import history, retention
 from sensorlake.operators.telemetry import TELEMETRY_COLUMNS, mended
 from sensorlake.sinks import write_snapshot, write_table
 from sensorlake.sources import read_tables_dir
@@ -19,6 +20,8 @@ HOUR_MS = 3_600_000
 QUANTILE_K = 400
 DEVICES_LG_K = 13
 TRACKED_DEVICES = 4000
+# 2017-08-01 00:00 UTC: readings from here on stay as they are.
+RETENTION_CUT_MS = 1_501_545_600_000
 
 
 def clean_device_hours(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -88,6 +91,32 @@ def telemetry_spikes(spark: SparkSession, tables_dir: str, output: str | None =
     return marked.where("spike").select(*history.SERIES, "ts", F.col("dbl_v").alias("value"), "median", "spread")
 
 
+def telemetry_retention(spark: SparkSession, tables_dir: str, store: str | None = None,
+                        cut_ms: int = RETENTION_CUT_MS) -> DataFrame:
+    """The telemetry store with every hour before ``cut_ms`` summarised; later readings stay.
+
+    ``store`` (a new run folder by default) holds one table per cut, and a list of the cuts
+    that were finished.  The first run reads the telemetry table; later ones go on from the
+    newest finished table and summarise only what lies between its cut and the new one.  A
+    run whose cut is not newer writes nothing.  A run that broke off is never read and is
+    simply repeated.  Tables of earlier cuts are left to the storage's own expiry rules.
+    """
+    store = store or new_run_dir(spark, "telemetry_retention")
+    try:
+        done = spark.read.schema("cut_ms bigint").parquet(f"{store}/finished").agg(F.max("cut_ms")).first()[0]
+    except AnalysisException:   # nothing stored yet
+        done = None
+    if done is None:
+        rows = retention.as_readings(read_tables_dir(spark, tables_dir, "telemetry"))
+    else:
+        rows = spark.read.schema(retention.SCHEMA).parquet(f"{store}/cut={done}")
+        if done >= cut_ms:
+            return rows
+    write_table(retention.thin(rows, cut_ms, done), f"{store}/cut={cut_ms}")
+    write_table(spark.createDataFrame([(cut_ms,)], "cut_ms bigint"), f"{store}/finished", mode="append")
+    return spark.read.schema(retention.SCHEMA).parquet(f"{store}/cut={cut_ms}")
+
+
 CLEAN_DEVICE_HOURS_SQL = """
 WITH mended AS (
   SELECT DISTINCT entity_id, trim(lower(key), E' \\t\\n\\r\\x0b\\f') AS metric,
@@ -116,3 +145,17 @@ limits AS (
 SELECT entity_id, key, ts, value, median, spread
 FROM finite JOIN limits USING (entity_id, key, day) WHERE abs(value - median) > 7.413 * spread
 """
+
+TELEMETRY_RETENTION_SQL = f"""
+WITH readings AS (
+  SELECT entity_id, entity_type, key, ts,
+         CASE WHEN dbl_v IS NULL OR isnan(dbl_v) THEN long_v::DOUBLE ELSE dbl_v END AS value
+  FROM telemetry)
+SELECT entity_id, entity_type, key, ts, 1 AS readings, value AS min_value, value AS max_value, value AS mean_value
+FROM readings WHERE value IS NOT NULL AND ts >= {RETENTION_CUT_MS}
+UNION ALL
+SELECT entity_id, entity_type, key, ts - (ts % 3600000 + 3600000) % 3600000 AS ts, count(*) AS readings,
+       min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
+FROM readings WHERE value IS NOT NULL AND ts < {RETENTION_CUT_MS}
+GROUP BY 1, 2, 3, 4
+"""

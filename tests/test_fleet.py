@@ -1,4 +1,4 @@
-"""The fleet's weekly overview within its error bounds, and spikes in made-up series."""
+"""The fleet's weekly overview within its error bounds, spikes in made-up series, retention."""
 
 from __future__ import annotations
 
@@ -69,3 +69,37 @@ def test_planted_spikes_are_found_and_blanked(spark):
     stored = spark.read.parquet(f"{output}/telemetry")
     assert stored.count() == len(rows) + 8
     assert stored.where("dbl_v is null").count() == 5
+
+
+def test_store_is_thinned_the_same_in_one_step_or_several(spark):
+    hour = 3_600_000
+    cuts = (416_000 * hour, 416_500 * hour, fleet_jobs.RETENTION_CUT_MS)
+
+    def contents(df):
+        return sorted((tuple(map(str, r[:7])), round(r.mean_value, 6)) for r in df.collect())
+
+    folder, store = tables_dir("odd"), scratch_dir("store-")
+    once = fleet_jobs.telemetry_retention(spark, folder)
+    for cut in cuts:
+        stepwise = fleet_jobs.telemetry_retention(spark, folder, store, cut)
+    assert contents(stepwise) == contents(once)
+    files = sorted(stepwise.inputFiles())
+    for cut in (cuts[2], cuts[0]):
+        again = fleet_jobs.telemetry_retention(spark, folder, store, cut)
+        assert sorted(again.inputFiles()) == files
+    assert sorted(r.cut_ms for r in spark.read.parquet(f"{store}/finished").collect()) == sorted(cuts)
+    with pytest.raises(ValueError):
+        fleet_jobs.telemetry_retention(spark, folder, scratch_dir("store-"), hour + 1)
+
+
+def test_old_readings_become_hours(spark):
+    cut = 10 * 3_600_000
+    rows = [("a", "D", "t", -1, 1.0, None), ("a", "D", "t", 5, float("nan"), 2), ("a", "D", "t", 5, float("nan"), 2),
+            ("a", "D", "t", 3_599_999, 8.0, 1), ("a", "D", "t", 6, None, None), ("a", None, "t", 7, 3.0, None),
+            ("a", "D", "t", cut, 4.0, None), ("a", "D", "t", cut, 4.0, None)]
+    folder = write_tables(spark, {"telemetry": rows})
+    found = fleet_jobs.telemetry_retention(spark, folder, cut_ms=cut).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([
+        ("a", "D", "t", -3_600_000, 1, 1.0, 1.0, 1.0), ("a", "D", "t", 0, 3, 2.0, 8.0, 4.0),
+        ("a", None, "t", 0, 1, 3.0, 3.0, 3.0), ("a", "D", "t", cut, 1, 4.0, 4.0, 4.0),
+        ("a", "D", "t", cut, 1, 4.0, 4.0, 4.0)], key=str)

@@ -62,6 +62,7 @@ CASES = {
     "live_annoyance_board": (ST.live_annoyance_board, A.LIVE_ANNOYANCE_BOARD_SQL),
     "filled_station_hours": (W.filled_station_hours, W.FILLED_STATION_HOURS_SQL),
     "clean_device_hours": (FL.clean_device_hours, FL.CLEAN_DEVICE_HOURS_SQL),
+    "telemetry_retention": (FL.telemetry_retention, FL.TELEMETRY_RETENTION_SQL),
     "telemetry_spikes": (FL.telemetry_spikes, FL.TELEMETRY_SPIKES_SQL),
     "store_import": (I.store_import, I.STORE_IMPORT_SQL),
     "current_weather_feed": (W.current_weather_feed, W.CURRENT_WEATHER_FEED_SQL),
