@@ -86,6 +86,14 @@ def split_by_owner(values: np.ndarray, n_owners: int) -> np.ndarray:
     return np.concatenate(([0], np.searchsorted(values, starts), [len(values)]))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder of tables."""
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm import golomb
 from sensorlake.llm.common import (
-    CHUNK_BYTES, MIN_CHUNKS, checkpoint, chunked, power_of_two, split_by_owner, text_bytes)
+    CHUNK_BYTES, MIN_CHUNKS, checkpoint, chunked, free_name, power_of_two, split_by_owner, text_bytes)
 
 WHITE = b" \t\n\x0b\x0c\r"
-# Fingerprints are small: one owner serves many chunks' worth of them.
-CHUNKS_PER_OWNER = 4
+# Owners serve about so many fingerprints each.  The fewer there are, the more fingerprints
+# a chunk has for each of them, and the better these compress.
+OWNER_ROWS = 1 << 20
+MIN_OWNERS = 32
 
 
 def _digests(bodies: list[bytes]) -> tuple[list[bytes], list[bytes], np.ndarray]:
@@ -53,7 +55,7 @@ def find_copies(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     n_chunks = max(MIN_CHUNKS, -(-text_bytes(docs) // chunk_bytes))
-    n_owners = power_of_two(n_chunks / CHUNKS_PER_OWNER)
+    n_owners = power_of_two(max(MIN_OWNERS, docs.count() / OWNER_ROWS))
     chunks = chunked(docs, n_chunks)
 
     def ask(t: pa.Table) -> pa.Table:
@@ -121,7 +123,9 @@ def _mark(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each text, with all its columns."""
-    keys = find_copies(docs).where("kept").select(F.col("row_key").alias("copy_key"))
-    # Rows repeated whole share a key; the join has already brought them together.
-    return (docs.join(keys, F.xxhash64("doc_id", "text") == F.col("copy_key"))
-            .dropDuplicates(["copy_key"]).select(*docs.columns))
+    key, doc_id = free_name(docs, "copy_key"), free_name(docs, "copy_id")
+    keys = find_copies(docs).where("kept").select(F.col("row_key").alias(key), F.col("doc_id").alias(doc_id))
+    # The id is compared too, as hashes of different rows can be equal.  Rows repeated
+    # whole share both; the join has already brought them together.
+    same = (F.xxhash64("doc_id", "text") == F.col(key)) & F.col("doc_id").eqNullSafe(F.col(doc_id))
+    return docs.join(keys, same).dropDuplicates([key, doc_id]).select(*docs.columns)

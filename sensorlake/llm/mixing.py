@@ -2,7 +2,8 @@
 
 Every source gets a target number of words.  A document's expected number of copies
 is its source's target over its source's size; whole copies are certain and the
-fractional rest is an inclusion probability.  The cube method turns these
+fractional rest is an inclusion probability.  Repeated rows count as one document with
+their copies added up, so that all of them together leave one fraction to decide.  The cube method turns these
 probabilities into a yes or no for each document while holding two totals, words
 and documents: it moves the probabilities of three documents at a time along the
 one direction that changes neither total, until one of them reaches 0 or 1.
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import checkpoint
+from sensorlake.llm.common import checkpoint, free_name
 
 WEIGHTS = (3, 1, 2)   # of the sources in code-point order, repeating
 SHARE = 1.5           # words taken, as a share of all words
@@ -121,15 +122,12 @@ def land(p: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.round(p)
 
 
-def choose_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
-                  most: float = MOST) -> DataFrame:
-    """How often the mix takes each row of ``docs`` (doc_id, source, text, ...).
+def settled_rows(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
+                 most: float = MOST) -> DataFrame:
+    """How often the mix takes each distinct row: one row per doc_id, source and text.
 
-    Returns one row per input row: doc_id, source, row_key, size (words), source_size,
-    target (both its source's) and copies (0 to ``most``).  Nulls: a null text has no
-    words; a null source is a source of its own, last in order.  Rows equal in id,
-    source and text are taken alike.  Runs agree, as draws are hashes of the rows.  An
-    empty table gives no rows.  Other columns are ignored.
+    Columns doc_id, source, row_key, size (words), rows (how often the row occurs),
+    source_size, target and taken (copies of all its occurrences together).
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     units = checkpoint(word_counts(docs).groupBy("doc_id", "source", "row_key", "size")
@@ -142,7 +140,8 @@ def choose_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: fl
     named = per_source.select(F.col("source").alias("name"), "source_size", "target", "n",
                               expected.alias("expected"))
     ready = (units.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-             .withColumn("whole", F.floor(F.col("expected") + EPS).cast("int"))
+             .withColumn("expected", F.col("expected") * F.col("rows"))
+             .withColumn("whole", F.floor(F.col("expected") + EPS))
              .withColumn("p", F.greatest(F.lit(0.0), F.col("expected") - F.col("whole")))
              .withColumn("block", F.pmod("row_key", F.ceil(F.col("n") / BLOCK)))
              .drop("expected", "n"))
@@ -151,7 +150,7 @@ def choose_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: fl
         def run(t: pa.Table) -> pa.Table:
             # Long documents first: those left open at the end are then short ones.
             t = t.sort_by([("size", "descending"), ("row_key", "ascending"), ("doc_id", "ascending")])
-            size = t["size"].to_numpy() * t["rows"].to_numpy()
+            size = t["size"].to_numpy()
             key = t["row_key"].to_numpy().view(np.uint64)
             draw = (key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(11)) / float(1 << 53)
             p = fly(t["p"].to_numpy(), size, draw)
@@ -161,24 +160,42 @@ def choose_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: fl
         return run
 
     schema = (f"doc_id {kind}, source string, row_key bigint, size bigint, rows bigint, "
-              "source_size bigint, target double, whole int, p double, block bigint")
+              "source_size bigint, target double, whole bigint, p double, block bigint")
     columns = [c.split()[0] for c in schema.split(", ")]
     flown = checkpoint(ready.select(columns).groupBy("source", "block").applyInArrow(settle(False), schema))
     is_open = (F.col("p") > EPS) & (F.col("p") < 1 - EPS)
     # Two rows per block at most.
     landed = flown.where(is_open).groupBy("source").applyInArrow(settle(True), schema)
-    return (flown.where(~is_open).unionByName(landed)
-            .withColumn("copies", (F.col("whole") + F.round("p")).cast("int"))
-            .withColumn("each", F.explode(F.sequence(F.lit(1), F.col("rows"))))
-            .select("doc_id", "source", "row_key", "size", "source_size", "target", "copies"))
+    return flown.where(~is_open).unionByName(landed).select(
+        "doc_id", "source", "row_key", "size", "rows", "source_size", "target",
+        (F.col("whole") + F.round("p").cast("bigint")).alias("taken"))
+
+
+def choose_copies(docs: DataFrame, **options) -> DataFrame:
+    """How often the mix takes each row of ``docs`` (doc_id, source, text, ...).
+
+    Returns one row per input row: doc_id, source, row_key, size (words), source_size,
+    target (both its source's) and copies (0 to ``most``).  Nulls: a null text has no
+    words; a null source is a source of its own, last in order.  Rows equal in id,
+    source and text share their copies as evenly as whole numbers can.  Runs agree, as
+    draws are hashes of the rows.  An empty table gives no rows.  Other columns are
+    ignored.  ``options`` are those of ``settled_rows``.
+    """
+    each = settled_rows(docs, **options).withColumn("nth", F.explode(F.sequence(F.lit(1), F.col("rows"))))
+    extra = (F.col("nth") <= F.col("taken") % F.col("rows")).cast("int")
+    return each.select("doc_id", "source", "row_key", "size", "source_size", "target",
+                       (F.floor(F.col("taken") / F.col("rows")).cast("int") + extra).alias("copies"))
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with every row repeated as often as ``choose_copies`` says, or left out."""
-    copies = (choose_copies(docs, **options).where("copies > 0")
-              .select(F.col("row_key").alias("mix_key"), F.col("copies").alias("mix_copies")).distinct())
-    names = [F.col(f"d.{c}") for c in docs.columns]
-    return (docs.withColumn("mix_row", row_key()).alias("d")
-            .join(copies, F.col("mix_row") == F.col("mix_key"))
-            .withColumn("mix_nth", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
-            .select(*names))
+    """``docs`` with every row repeated as often as the mix takes it, or left out.
+
+    Of rows equal in id, source and text, one stands for all.
+    """
+    key, doc_id, taken, nth = (free_name(docs, f"mix_{n}") for n in ("key", "id", "taken", "nth"))
+    wanted = settled_rows(docs, **options).where("taken > 0").select(
+        F.col("row_key").alias(key), F.col("doc_id").alias(doc_id), F.col("taken").alias(taken))
+    # The id is compared too, as hashes of different rows can be equal.
+    same = (row_key() == F.col(key)) & F.col("doc_id").eqNullSafe(F.col(doc_id))
+    return (docs.join(wanted, same).dropDuplicates([key, doc_id])
+            .withColumn(nth, F.explode(F.sequence(F.lit(1), F.col(taken)))).select(*docs.columns))

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import WordHashes, checkpoint, mix
+from sensorlake.llm.common import WordHashes, checkpoint, free_name, mix
 from sensorlake.llm.components import connected_components
 
 WORDS = 5
@@ -259,5 +259,9 @@ def _with_roots(components: DataFrame) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame, percent: int = 85) -> DataFrame:
     """``docs`` without the near-duplicates of another row; columns stay as they are."""
-    gone = near_duplicates(docs, percent).where("not kept").select(F.col("row_key").alias("near_key")).distinct()
-    return docs.join(gone, F.xxhash64("doc_id", "text") == F.col("near_key"), "left_anti")
+    key, doc_id = free_name(docs, "near_key"), free_name(docs, "near_id")
+    gone = near_duplicates(docs, percent).where("not kept").select(
+        F.col("row_key").alias(key), F.col("doc_id").alias(doc_id)).distinct()
+    # The id is compared too, as hashes of different rows can be equal.
+    same = (F.xxhash64("doc_id", "text") == F.col(key)) & F.col("doc_id").eqNullSafe(F.col(doc_id))
+    return docs.join(gone, same, "left_anti")

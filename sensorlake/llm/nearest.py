@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.common import checkpoint
 
-TABLES = 4
+TABLES = 6
 # Share of the axes a query looks under, per table.  Right for vectors that hardly
-# cluster, whose neighbours are far away; clustered ones need far fewer.
-PROBES = 0.3
+# cluster, whose neighbours are far away; clustered ones need far fewer.  All tables
+# together compare TABLES * PROBES of what comparing everything would.
+PROBES = 0.15
 BLOCK = 4096     # vectors compared at once
 SLICE = 256      # queries compared at once
 SAME = 1e-12     # scores closer than this are decided by the exact measure

@@ -66,6 +66,10 @@ def test_golomb_code_round_trip():
         values = np.sort(rng.integers(0, 1 << 64, n, dtype=np.uint64))
         assert golomb.decode(golomb.encode(values)).tolist() == values.tolist()
     assert golomb.decode(golomb.encode(np.array([0, 0, 5, 5], np.uint64))).tolist() == [0, 0, 5, 5]
+    # Values of a narrow range far from zero need little more than the logarithm of their mean gap.
+    high = np.sort(rng.integers((1 << 64) - (1 << 54), 1 << 64, 1000, dtype=np.uint64))
+    assert golomb.decode(golomb.encode(high)).tolist() == high.tolist()
+    assert len(golomb.encode(high)) * 8 / 1000 < 54 - np.log2(1000) + 2.5
 
 
 def test_exact_copies_equal_grouping_by_text(docs, made, nothing):
@@ -177,13 +181,40 @@ def test_mix_meets_targets(docs, made, nothing):
             break
         full |= more
     assert target == pytest.approx(want)
-    assert all(abs(taken[s] - target[s]) <= 3 * longest[s] for s in names)   # three rows are alike and move together
+    assert all(abs(taken[s] - target[s]) <= longest[s] for s in names)
     assert sorted(map(str, got)) == sorted(map(str, mixing.choose_copies(docs.repartition(7)).collect()))
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in got)
     assert mixing.choose_copies(nothing).count() == 0
 
 
+def test_repeated_rows_share_their_copies(spark):
+    texts = [(0, "a b c d e f g", "s")] * 3001 + [(i, "word " * (i % 9), "s") for i in range(1, 500)]
+    docs = spark.createDataFrame(texts + [(i, "other " * 50, "t") for i in range(600, 1600)],
+                                 "doc_id long, text string, source string")
+    got = mixing.choose_copies(docs).collect()
+    for name in "st":
+        own = [r for r in got if r.source == name]
+        assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= 50
+    copies = [r.copies for r in got if r.doc_id == 0]
+    assert len(copies) == 3001 and max(copies) - min(copies) <= 1 and max(copies) <= 2
+    assert Counter(r.doc_id for r in mixing.mix_documents(docs).collect())[0] == sum(copies)
+
+
+def test_columns_named_like_helpers_survive(spark):
+    names = ["near_key", "near_id", "copy_key", "copy_id", "mix_key", "mix_id", "mix_taken", "Mix_Nth", "row_key"]
+    text = " ".join(f"w{k}" for k in range(200))
+    texts = [(1, text), (2, text), (3, text + " end"), (4, "something else altogether, yes"), (None, None)]
+    docs = spark.createDataFrame([(i, t, "s", *["kept"] * len(names)) for i, t in texts],
+                                 "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    for stage, ids in ((exact_dedup.drop_copies, {1, 3, 4, None}), (near_dedup.keep_one_of_each, {1, 4, None}),
+                       (lambda d: mixing.mix_documents(d, share=1.0), {1, 2, 3, 4, None})):
+        left = stage(docs)
+        assert left.columns == docs.columns
+        found = left.collect()
+        assert {r.doc_id for r in found} == ids and {r[n] for r in found for n in names} == {"kept"}
+
+
 def test_flight_keeps_both_totals():
     rng = np.random.default_rng(3)
     p, size = rng.random(500), rng.integers(0, 900, 500).astype(float)

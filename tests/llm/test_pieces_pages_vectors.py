@@ -137,3 +137,16 @@ def test_deeply_nested_pages_take_linear_time():
     start = time.process_time()
     assert page_text.main_text("<div><p>x" * 30_000 + "</div>" * 30_000).count("x") == 30_000
     assert time.process_time() - start < 10
+
+
+def test_neighbours_are_found_with_fewer_comparisons_than_there_are_pairs():
+    x = np.random.default_rng(3).normal(size=(5000, 64))   # no clusters, which is the hardest case
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    queries = x[::50]
+    met = np.zeros((len(queries), len(x)), int)
+    for table in range(nearest.TABLES):
+        own, asked = nearest.axes(x, table, 1)[:, 0], nearest.axes(queries, table, round(nearest.PROBES * 128))
+        met += (asked[:, :, None] == own[None, None, :]).any(axis=1)
+    best = np.argsort(-(queries @ x.T), axis=1)[:, 1:6]
+    assert np.take_along_axis(met > 0, best, axis=1).mean() >= 0.93
+    assert met.sum() < 0.95 * met.size
