@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sensorlake.llm.common import (
     CHUNK_BYTES, MIN_CHUNKS, WORD_CACHE, WordHashes, checkpoint, power_of_two, split_by_owner)
 
-SHARE = 2e-4         # of all tokens, from which on a word takes part in the start: 5,000 words at most
+SHARE = 1e-3         # of all tokens, from which on a word takes part in the start: 1,000 words at most
 CLASSES = 64
 SWEEPS = 6           # of the start
 WORD_SWEEPS = 2      # over all words
