@@ -26,14 +26,25 @@ def weighted_median(values: np.ndarray, counts: np.ndarray) -> float:
     return low if low == high else low / 2 + high / 2
 
 
+def series_numbers(telemetry: DataFrame) -> DataFrame:
+    """A number (``series``) for every entity_id and key.  Store it: another run may number them otherwise."""
+    return telemetry.select(*SERIES).distinct().withColumn("series", F.monotonically_increasing_id())
+
+
+def numbered(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``rows`` with the number of their series in place of entity_id and key, which are long to shuffle."""
+    same = [rows[c].eqNullSafe(numbers[c]) for c in SERIES]
+    return rows.join(numbers, same).select("series", *(c for c in rows.columns if c not in SERIES))
+
+
 def daily_limits(readings: DataFrame, days: int = HISTORY_DAYS, least: int = LEAST_VALUES) -> DataFrame:
     """Median and median deviation of each series' values over the ``days`` dates before a day.
 
-    ``readings`` has entity_id, key, ts (ms) and value.  Days whose history has fewer than
+    ``readings`` has series (a number), ts (ms) and value.  Days whose history has fewer than
     ``least`` values give no row.  A task gets one series' values of twice ``days`` dates,
     each value once per date with its count.
     """
-    counted = (readings.groupBy(*SERIES, F.floor(F.col("ts") / DAY_MS).alias("day"), "value")
+    counted = (readings.groupBy("series", F.floor(F.col("ts") / DAY_MS).alias("day"), "value")
                .agg(F.count(F.lit(1)).alias("n")))
     own = F.floor(F.col("day") / days)
     blocks = counted.withColumn("block", F.explode(F.array(own, own + 1)))
@@ -47,17 +58,21 @@ def daily_limits(readings: DataFrame, days: int = HISTORY_DAYS, least: int = LEA
                 middle = weighted_median(value[past], n[past])
                 found.append((d, middle, weighted_median(np.abs(value[past] - middle), n[past])))
         day, median, spread = zip(*found) if found else ((), (), ())
-        return pa.table({"entity_id": pa.array([t["entity_id"][0].as_py()] * len(day), pa.string()),
-                         "key": pa.array([t["key"][0].as_py()] * len(day), pa.string()), "day": pa.array(day, pa.int64()),
+        return pa.table({"series": pa.array([t["series"][0].as_py()] * len(day), pa.int64()),
+                         "day": pa.array(day, pa.int64()),
                          "median": pa.array(median, pa.float64()), "spread": pa.array(spread, pa.float64())})
 
-    return blocks.groupBy(*SERIES, "block").applyInArrow(
-        limits, "entity_id string, key string, day bigint, median double, spread double")
+    return blocks.groupBy("series", "block").applyInArrow(
+        limits, "series bigint, day bigint, median double, spread double")
 
 
 def with_limits(telemetry: DataFrame, limits: DataFrame) -> DataFrame:
-    """Every telemetry row with its day's ``median`` and ``spread`` and whether it is a ``spike``."""
+    """Every telemetry row and whether it is a ``spike``; those have their day's ``median`` and ``spread``.
+
+    Both tables have ``series`` in place of entity_id and key.
+    """
     value = finite_or_null("dbl_v")
     spike = F.abs(value - F.col("median")) > F.col("spread") * SPIKE_SPREADS
-    return (telemetry.withColumn("day", F.floor(F.col("ts") / DAY_MS)).join(limits, [*SERIES, "day"], "left")
-            .withColumn("spike", F.coalesce(spike, F.lit(False))))
+    return (telemetry.withColumn("day", F.floor(F.col("ts") / DAY_MS)).join(limits, ["series", "day"], "left")
+            .withColumn("spike", F.coalesce(spike, F.lit(False)))
+            .withColumns({c: F.when(F.col("spike"), F.col(c)) for c in ("median", "spread")}))

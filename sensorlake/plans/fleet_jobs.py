@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from sensorlake.context import new_run_dir
+from sensorlake.context import checked_broadcast, new_run_dir
 from sensorlake.functions import finite_or_null
 from sensorlake.operators import history, retention
 from sensorlake.operators.telemetry import TELEMETRY_COLUMNS, mended
@@ -79,13 +79,20 @@ def telemetry_spikes(spark: SparkSession, tables_dir: str, output: str | None =
     """Readings far outside their series' last 28 days; the telemetry is stored with them blanked.
 
     ``output`` (a new run folder by default) gets ``limits`` (median and spread per series
-    and day) and ``telemetry`` (every row, spikes without their ``dbl_v``).
+    and day) and ``telemetry`` (every row, spikes without their ``dbl_v``).  ``series`` and
+    ``marked`` beside them are the steps in between: the series' numbers, and every row with
+    its mark, stored so that rows and limits are joined once only.
     """
     output = output or new_run_dir(spark, "telemetry_spikes")
-    telemetry = read_tables_dir(spark, tables_dir, "telemetry")
-    finite = telemetry.select(*history.SERIES, "ts", finite_or_null("dbl_v").alias("value")).where("value is not null")
-    limits = write_snapshot(history.daily_limits(finite), f"{output}/limits")
-    marked = history.with_limits(telemetry, limits)
+    telemetry = read_tables_dir(spark, tables_dir, "telemetry").select(*TELEMETRY_COLUMNS)
+    numbers = checked_broadcast(write_snapshot(history.series_numbers(telemetry), f"{output}/series"))
+    finite = (telemetry.select(*history.SERIES, "ts", finite_or_null("dbl_v").alias("value"))
+              .dropna(subset=[*history.SERIES, "value"]))
+    limits = history.daily_limits(history.numbered(finite, numbers)).join(numbers, "series").drop("series")
+    limits = write_snapshot(limits.select(*history.SERIES, "day", "median", "spread"), f"{output}/limits")
+    marked = history.with_limits(history.numbered(telemetry, numbers), history.numbered(limits, numbers))
+    marked = write_snapshot(marked.join(numbers, "series").select(*TELEMETRY_COLUMNS, "spike", "median", "spread"),
+                            f"{output}/marked")
     write_table(marked.withColumn("dbl_v", F.when(~F.col("spike"), F.col("dbl_v"))).select(*TELEMETRY_COLUMNS),
                 f"{output}/telemetry")
     return marked.where("spike").select(*history.SERIES, "ts", F.col("dbl_v").alias("value"), "median", "spread")

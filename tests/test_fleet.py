@@ -71,6 +71,19 @@ def test_planted_spikes_are_found_and_blanked(spark):
     assert stored.where("dbl_v is null").count() == 5
 
 
+def test_spikes_are_read_from_the_stored_rows(spark):
+    rows = [("a", "D", "t", day * DAY + n, float(n), None) for day in range(4) for n in range(6)]
+    nameless = [(None, *r[1:]) for r in rows]
+    spikes = [("a", "D", "t", 3 * DAY + 9, 90.0, None), (None, "D", "t", 3 * DAY + 9, 90.0, None)]
+    folder, output = write_tables(spark, {"telemetry": rows + nameless + spikes}), scratch_dir("spikes-")
+    found = fleet_jobs.telemetry_spikes(spark, folder, output)
+    assert [tuple(r) for r in found.collect()] == [("a", "t", 3 * DAY + 9, 90.0, 2.5, 1.5)]
+    assert all(f"{output}/" in file for file in found.inputFiles())
+    stored = spark.read.parquet(f"{output}/telemetry")
+    assert stored.count() == len(rows) * 2 + 2
+    assert [r.entity_id for r in stored.where("dbl_v is null").collect()] == ["a"]
+
+
 def test_store_is_thinned_the_same_in_one_step_or_several(spark):
     hour = 3_600_000
     cuts = (416_000 * hour, 416_500 * hour, fleet_jobs.RETENTION_CUT_MS)
