@@ -1,9 +1,9 @@
 """Device telemetry in long form: one reading per row (entity, key, ts ms, value).
 
 The table is the largest input and one gateway sends about a tenth of all
-rows, so every grouping here aggregates map-side first (partial aggregates per
-task, then a shuffle of one row per group and task) and no step gathers a
-device's rows into one task.
+rows, so groupings aggregate map-side first (partial aggregates per task, then
+a shuffle of one row per group and task), except in the search for repeated
+rows, and no step gathers a device's rows into one task.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from sensorlake.functions import nan_to_null, utc_date_of_millis
 TELEMETRY_COLUMNS = ["entity_id", "entity_type", "key", "ts", "dbl_v", "long_v"]
 # 2000-01-01 00:00 UTC in epoch ms; earlier times are seconds written as ms.
 MIN_VALID_TS = 946_684_800_000
+# Rows whose repeats one task looks for: it keeps each distinct one in memory.
+ROWS_PER_TASK = 2_000_000
 
 
 def busiest_value(df: DataFrame, column: str) -> str | None:
@@ -72,9 +74,18 @@ def daily_rollup(df: DataFrame) -> DataFrame:
                  F.avg("v").alias("mean_value")))
 
 
+def gathered(rows: DataFrame, n_rows: int, *columns: str) -> DataFrame:
+    """``rows`` (``n_rows`` at most) with those equal in ``columns`` in one task, before repeats are looked for.
+
+    Few readings are repeated, so tasks that looked for repeats in what they read would hold
+    nearly all of it in memory and still send it on.  The number of tasks follows the rows.
+    """
+    return rows.repartition(max(1, -(-n_rows // ROWS_PER_TASK)), *columns)
+
+
 def dedup(df: DataFrame) -> DataFrame:
     """Exact duplicates removed (nulls equal nulls, NaN equals NaN)."""
-    return df.dropDuplicates(TELEMETRY_COLUMNS)
+    return gathered(df, df.count(), "entity_id", "key", "ts").dropDuplicates(TELEMETRY_COLUMNS)
 
 
 def rule_flags(df: DataFrame) -> DataFrame:
@@ -96,7 +107,8 @@ def validation_counts(df: DataFrame) -> DataFrame:
     distinct count; the per-row rules depend only on those columns, so they are
     evaluated once per distinct row after the shuffle and weighted by its count.
     """
-    per_row = rule_flags(df.groupBy(*TELEMETRY_COLUMNS).agg(F.count(F.lit(1)).alias("c")))
+    rows = gathered(df, df.count(), "entity_id", "key", "ts")
+    per_row = rule_flags(rows.groupBy(*TELEMETRY_COLUMNS).agg(F.count(F.lit(1)).alias("c")))
 
     def rows_if(flag):
         return F.coalesce(F.sum(F.when(F.col(flag), F.col("c"))), F.lit(0)).cast("long")

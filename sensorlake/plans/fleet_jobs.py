@@ -9,7 +9,7 @@ from pyspark.sql.utils import AnalysisException
 from sensorlake.context import checked_broadcast, new_run_dir
 from sensorlake.functions import finite_or_null
 from sensorlake.operators import history, retention
-from sensorlake.operators.telemetry import TELEMETRY_COLUMNS, mended
+from sensorlake.operators.telemetry import TELEMETRY_COLUMNS, gathered, mended
 from sensorlake.sinks import write_snapshot, write_table
 from sensorlake.sources import read_tables_dir
 
@@ -26,8 +26,9 @@ RETENTION_CUT_MS = 1_501_545_600_000
 
 def clean_device_hours(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """One row per device and hour with the mean of each metric, after mending known faults."""
-    rows = mended(read_tables_dir(spark, tables_dir, "telemetry")).where(F.col("metric").isin(*METRICS))
-    once = rows.select("entity_id", "metric", "time", "value").distinct()
+    telemetry = read_tables_dir(spark, tables_dir, "telemetry")
+    rows = mended(telemetry).where(F.col("metric").isin(*METRICS)).select("entity_id", "metric", "time", "value")
+    once = gathered(rows, telemetry.count(), "entity_id", "metric", "time").distinct()
     hour = F.timestamp_millis((F.floor(F.col("time") / HOUR_MS) * HOUR_MS))
     means = [F.avg(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in METRICS]
     hours = once.groupBy("entity_id", hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("readings"), *means)

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake.operators import telemetry as telemetry_ops
 from sensorlake.operators.telemetry import mended
 from sensorlake.plans import fleet_jobs
 from sensorlake.sources import read_tables_dir
@@ -84,6 +85,15 @@ def test_spikes_are_read_from_the_stored_rows(spark):
     assert [r.entity_id for r in stored.where("dbl_v is null").collect()] == ["a"]
 
 
+def test_search_for_repeats_is_spread_by_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(telemetry_ops, "ROWS_PER_TASK", 100)
+    rows = [("a", "D", "t", n % 1900, float("nan"), None) for n in range(2000)]
+    telemetry = read_tables_dir(spark, write_tables(spark, {"telemetry": rows}), "telemetry")
+    sizes = [r["count"] for r in telemetry_ops.dedup(telemetry).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1900
+    assert len(sizes) == 20 and max(sizes) < 200
+
+
 def test_store_is_thinned_the_same_in_one_step_or_several(spark):
     hour = 3_600_000
     cuts = (416_000 * hour, 416_500 * hour, fleet_jobs.RETENTION_CUT_MS)
