@@ -394,17 +394,34 @@ def coded_texts(chunks: DataFrame, replies: DataFrame, groups: np.ndarray, kind:
 
 
 def next_messages(chunks: DataFrame, replies: DataFrame, groups: np.ndarray, n_owners: int) -> DataFrame:
-    """What stands beside the words of every chunk, by the classes last chosen."""
+    """What stands beside the words of every chunk, by the classes last chosen.
+
+    One more row per chunk, with no owner, has how often class follows class (times).
+    """
     def again(t: pa.Table, replies: pa.Table) -> pa.Table:
         c = Chunk(t)
-        return neighbours(c, classes_of(c, replies, groups)[0], n_owners, t["chunk"][0].as_py())
+        of, chunk = classes_of(c, replies, groups)[0], t["chunk"][0].as_py()
+        before, after = (of[x].astype(np.int64) for x in c.pairs())
+        steps = np.bincount(before * CLASSES + after, minlength=CLASSES * CLASSES)
+        sent = neighbours(c, of, n_owners, chunk)
+        own = {"chunk": chunk, "times": pack(steps)}
+        return pa.concat_tables([sent, pa.Table.from_pylist([own], sent.schema)])
+
+    return checkpoint(chunks.groupBy("chunk").cogroup(replies.where("chunk is not null").groupBy("chunk"))
+                      .applyInArrow(again, MESSAGE))
+
+
+def class_steps(messages: DataFrame) -> np.ndarray:
+    """How often class follows class, from the rows of ``next_messages`` without an owner."""
+    def count(b: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]:
+        n = unpack(b["times"][i].as_py(), np.int64)
+        return np.flatnonzero(n), n[n > 0]
 
-    return (chunks.groupBy("chunk").cogroup(replies.where("chunk is not null").groupBy("chunk"))
-            .applyInArrow(again, MESSAGE))
+    key, n = summed(messages.where("owner is null").select("times"), count)
+    return np.bincount(key, weights=n, minlength=CLASSES * CLASSES).reshape(CLASSES, CLASSES)
 
 
-def sweep_words(chunks: DataFrame, frequent: np.ndarray, kind: str,
-                sweeps: int = WORD_SWEEPS) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+def sweep_words(chunks: DataFrame, frequent: np.ndarray, sweeps: int = WORD_SWEEPS) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """The owners' last answers, the neighbours of the groups of rare words, and their classes."""
     n_owners = power_of_two(max(MIN_CHUNKS, chunks.count()))
     of, table = start(chunks, frequent)
@@ -423,8 +440,8 @@ def sweep_words(chunks: DataFrame, frequent: np.ndarray, kind: str,
         groups = choose(np.where(beside.any(axis=1, keepdims=True), beside, beside.sum(axis=0)), table)
         groups = groups.reshape(RARE, ENDINGS)
         if left:
-            table = class_table(coded_texts(chunks, replies, groups, kind))
-            messages = next_messages(chunks, replies, groups, n_owners)
+            sent = next_messages(chunks, replies, groups, n_owners)
+            table, messages = class_steps(sent), sent.where("owner is not null")
     return replies, beside, groups
 
 
@@ -457,7 +474,7 @@ def score_texts(docs: DataFrame, learn: Column, chunk_bytes: int = CHUNK_BYTES)
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     chunks = read_chunks(docs, learn, chunk_bytes)
-    replies, beside, groups = sweep_words(chunks, frequent_words(chunks), kind)
+    replies, beside, groups = sweep_words(chunks, frequent_words(chunks))
     types = replies.agg(F.sum("types")).first()[0] or 0
     coded = checkpoint(coded_texts(chunks, replies, groups, kind))
     table = class_table(coded)

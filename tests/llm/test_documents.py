@@ -246,6 +246,18 @@ def test_exchange_finds_two_languages():
     assert len(set(of[:10])) == len(set(of[10:])) == 1 and of[0] != of[10]
 
 
+def test_steps_between_classes_come_with_the_messages(spark):
+    # Made-up texts of invented words.
+    rng = random.Random(8)
+    texts = [(i, " ".join(f"w{int(rng.expovariate(0.05))}" for _ in range(i % 40))) for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    chunks = class_model.read_chunks(docs, F.col("doc_id") % 3 > 0, 500)
+    replies, _, groups = class_model.sweep_words(chunks, class_model.frequent_words(chunks), sweeps=1)
+    steps = class_model.class_steps(class_model.next_messages(chunks, replies, groups, 128))
+    assert steps.sum() == sum(i % 40 + 1 for i, _ in texts if i % 3)
+    assert (steps == class_model.class_table(class_model.coded_texts(chunks, replies, groups, "bigint"))).all()
+
+
 def test_seldom_words_learn_their_neighbours(spark):
     # Made-up texts in two languages: ten common words each, every one followed by one of 1,500 seldom words.
     rng = random.Random(6)
