@@ -24,10 +24,11 @@ def run_together(writers: list[DataStreamWriter], run_seconds: float | None = No
         for writer in writers:
             paced = writer.trigger(availableNow=True) if ends is None else writer.trigger(processingTime=trigger)
             queries.append(paced.start())
-        while any(q.isActive for q in queries) and not any(q.exception() for q in queries):
-            if ends is not None and time.monotonic() >= ends:
+        while not any(q.exception() for q in queries):
+            active = [q for q in queries if q.isActive]
+            if not active or ends is not None and time.monotonic() >= ends:
                 break
-            next(q for q in queries if q.isActive).awaitTermination(1)
+            active[0].awaitTermination(1)
     finally:
         for query in queries:
             query.stop()

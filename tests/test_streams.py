@@ -14,6 +14,7 @@ from sensorlake.operators import sensors, weather
 from sensorlake.plans import sensor_jobs
 from sensorlake.sources import read_tables_dir
 from sensorlake.streaming import sensor_streams, weather_stream
+from sensorlake.streaming.runner import run_together
 from tests.conftest import assert_same_rows, tables_dir
 from tests.helpers import scratch_dir
 
@@ -172,3 +173,31 @@ def test_live_view_passes_bad_and_empty_batches(spark):
     sensor_streams.run_live_view(spark, staged, f"{work}/view", f"{work}/ck",
                                  max_files_per_trigger=1)
     assert spark.read.parquet(f"{work}/view").count() == 0
+
+
+def test_query_may_end_while_it_is_looked_at():
+    class Query:
+        looks = 0
+
+        @property
+        def isActive(self):
+            self.looks += 1
+            return self.looks == 1
+
+        def exception(self):
+            return None
+
+        def stop(self):
+            pass
+
+        def awaitTermination(self, seconds):
+            return True
+
+    class Writer:
+        def trigger(self, **_):
+            return self
+
+        def start(self):
+            return Query()
+
+    assert len(run_together([Writer()])) == 1
