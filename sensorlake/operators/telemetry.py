clean_device_hours: shuffle the readings once

Symptom: clean_device_hours shuffled 334 MB for a 59 MB telemetry table of 5.5 million rows.
Evidence: rows were shuffled by device, metric and time to find repeats (210 MB), then half-made hourly means again by device and hour (123 MB).
Fix: rows are shuffled by device and hour, which serves both steps, and carry the metric's number, not its name. A task now gets at most about a million rows, not two, as it also sums up the hours; telemetry_dedup and telemetry_validation share that limit.
Effect: at 1 GB of input CPU 705 -> 434 s, shuffle 4.12 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 872 -> 428 MB; at 6 GB of input CPU 2458 -> 1837 s, shuffle 27.83 -> 13.00 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 7.34 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 1007 -> 604 MB; with hot keys, at 1 GB of input CPU 527 -> 423 s, shuffle 3.72 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.77 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 839 -> 419 MB.

@@ -17,7 +17,7 @@ TELEMETRY_COLUMNS = ["entity_id", "entity_type", "key", "ts", "dbl_v", "long_v"]
 # 2000-01-01 00:00 UTC in epoch ms; earlier times are seconds written as ms.
 MIN_VALID_TS = 946_684_800_000
 # Rows whose repeats one task looks for: it keeps each distinct one in memory.
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 1_000_000
 
 
 def busiest_value(df: DataFrame, column: str) -> str | None:

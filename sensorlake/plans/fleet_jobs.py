@@ -24,14 +24,24 @@ TRACKED_DEVICES = 4000
 RETENTION_CUT_MS = 1_501_545_600_000
 
 
+def device_hours(telemetry: DataFrame) -> DataFrame:
+    """One row per device and hour: the readings of ``METRICS`` and each one's mean, repeats counted once.
+
+    Repeats and means both need a device's hour in one task, so rows are shuffled once, and
+    with their metric's number, which is shorter than its name.
+    """
+    number = F.array_position(F.array(*[F.lit(m) for m in METRICS]), F.col("metric"))
+    rows = mended(telemetry).where(F.col("metric").isin(*METRICS)).select(
+        "entity_id", number.cast("int").alias("metric"), F.floor(F.col("time") / HOUR_MS).alias("hour"), "time", "value")
+    once = gathered(rows, telemetry.count(), "entity_id", "hour").distinct()
+    means = [F.avg(F.when(F.col("metric") == n, F.col("value"))).alias(m) for n, m in enumerate(METRICS, 1)]
+    hours = once.groupBy("entity_id", "hour").agg(F.count(F.lit(1)).alias("readings"), *means)
+    return hours.select("entity_id", F.timestamp_millis(F.col("hour") * HOUR_MS).alias("hour_start"), "readings", *METRICS)
+
+
 def clean_device_hours(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """One row per device and hour with the mean of each metric, after mending known faults."""
-    telemetry = read_tables_dir(spark, tables_dir, "telemetry")
-    rows = mended(telemetry).where(F.col("metric").isin(*METRICS)).select("entity_id", "metric", "time", "value")
-    once = gathered(rows, telemetry.count(), "entity_id", "metric", "time").distinct()
-    hour = F.timestamp_millis((F.floor(F.col("time") / HOUR_MS) * HOUR_MS))
-    means = [F.avg(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in METRICS]
-    hours = once.groupBy("entity_id", hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("readings"), *means)
+    hours = device_hours(read_tables_dir(spark, tables_dir, "telemetry"))
     return write_snapshot(hours, output or new_run_dir(spark, "clean_device_hours"))
 
 

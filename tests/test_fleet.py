@@ -94,6 +94,26 @@ def test_search_for_repeats_is_spread_by_the_number_of_rows(spark, monkeypatch):
     assert len(sizes) == 20 and max(sizes) < 200
 
 
+def test_device_hours_shuffle_rows_once_and_keep_odd_ones(spark):
+    # Made-up readings: repeats, values in either column, times in seconds, rows without device or time.
+    hour, nan = 417_000 * 3_600_000, float("nan")
+    rows = [("a", "D", "co2", hour, 1.0, None), ("a", "D", " CO2 ", hour, 1.0, None), ("a", None, "co2", hour, nan, 1),
+            ("a", "D", "co2", hour, 4.0, None), ("a", "D", "rssi", hour // 1000 + 3599, None, -7),
+            ("a", "D", "rssi", hour + 3_600_000, -0.0, None), ("a", "D", "rssi", hour + 3_600_000, 0.0, None),
+            ("A", "D", "co2", hour, 2.0, None), (None, "D", "co2", hour, 3.0, None), (None, "D", "co2", hour, 3.0, None),
+            ("a", "D", "co2", None, 5.0, None), ("a", "D", None, hour, 6.0, None), ("a", "D", "other", hour, 6.0, None),
+            ("b", "D", "co2", hour, nan, None)]
+    telemetry = read_tables_dir(spark, write_tables(spark, {"telemetry": rows}), "telemetry")
+    hours = fleet_jobs.device_hours(telemetry)
+    assert hours._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    at = dt.datetime(2017, 7, 28)
+    found = sorted(((r.entity_id, r.hour_start, r.readings, r.co2, r.rssi) for r in hours.collect()), key=str)
+    assert found == sorted([
+        ("a", at, 3, 2.5, -7.0), ("a", at + dt.timedelta(hours=1), 1, None, 0.0), ("A", at, 1, 2.0, None),
+        (None, at, 1, 3.0, None), ("a", None, 1, 5.0, None)], key=str)
+    assert fleet_jobs.device_hours(telemetry.limit(0)).count() == 0
+
+
 def test_store_is_thinned_the_same_in_one_step_or_several(spark):
     hour = 3_600_000
     cuts = (416_000 * hour, 416_500 * hour, fleet_jobs.RETENTION_CUT_MS)
