@@ -96,15 +96,13 @@ def find_copies(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     judged = checkpoint(chunks.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(
         judge, f"chunk int, nth int, doc_id {kind}, row_key bigint, points bigint, sha binary, suspect binary"))
 
-    # Grouping by the text itself is the comparison of bytes.  Copies merge before the
-    # shuffle, in two steps, so a text with very many copies sends one row per chunk.
+    # Grouping by the text itself is the comparison of bytes.  Copies merge in each task
+    # before the shuffle, so a text with very many copies sends one row per task.
     best = F.min(F.struct((-F.col("points")).alias("order"), F.col("doc_id").isNull().alias("no_id"),
                           "doc_id", "chunk", "nth"))
-    local = (judged.where(F.col("suspect").isNotNull()).groupBy("chunk", "suspect")
-             .agg(best.alias("best"), F.count("*").alias("n"), F.first("sha").alias("sha")))
-    groups = (local.groupBy("suspect").agg(
-        F.min("best").alias("best"), F.sum("n").alias("group_size"), F.first("sha").alias("sha"),
-        F.collect_list("chunk").alias("chunks"))
+    groups = (judged.where(F.col("suspect").isNotNull()).groupBy("suspect").agg(
+        best.alias("best"), F.count("*").alias("group_size"), F.first("sha").alias("sha"),
+        F.collect_set("chunk").alias("chunks"))
         .where("group_size > 1").select("best", "group_size", "sha", F.explode("chunks").alias("chunk")))
     return _mark(judged.drop("suspect"), groups)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -88,6 +89,16 @@ def test_exact_copies_equal_grouping_by_text(docs, made, nothing):
     assert exact_dedup.find_copies(nothing).count() == 0
 
 
+def test_suspected_texts_are_shuffled_once(spark):
+    rows = [*((n, "same  text") for n in range(300)), *((n, "same text") for n in range(300)), (None, "same text"),
+            (7, "alone"), (8, None), (8, None), (None, " ")]
+    found = exact_dedup.find_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*suspect#", plan)) == 1
+    groups = Counter((r.keep_id, r.group_size, r.kept) for r in found.collect())
+    assert groups == {(0, 601, True): 1, (0, 601, False): 600, (7, 1, True): 1, (None, 3, True): 1, (None, 3, False): 2}
+
+
 @pytest.mark.parametrize("window", [3, 35])
 def test_repeated_windows_equal_a_search(docs, made, nothing, window):
     texts = [(i, (t or "").split()) for i, t, *_ in made]
